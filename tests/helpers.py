@@ -11,8 +11,10 @@ from decimal import Decimal
 import duckdb
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, setup: tuple[str, ...] = ()) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    for statement in setup:
+        con.execute(statement)
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
