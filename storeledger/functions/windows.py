@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 LEDGER_BUCKET_ROWS = 4096  # ledger numbers per bucket when the order is by ledger number alone
 
 
+def _by_key(keys: list[str]):
+    """Window over the per-bucket table: per key, or over all buckets when there is no key (the per-bucket
+    table is small, so one ordered partition of it is cheap)."""
+    return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+
+
 def _bucketed(df: DataFrame, order: list[str], bucket: Column | None) -> tuple[DataFrame, str]:
     if bucket is None:
         return df, order[0]
@@ -34,7 +40,7 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], value: str
     v = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
     df = df.withColumn("_value", v)
     per_bucket = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_v"))
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by_key(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *keys, b,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
@@ -54,7 +60,7 @@ def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out
     (null for the first row).  Bucketing as in ``running_totals``."""
     df, b = _bucketed(df, order, bucket)
     per_bucket = df.groupBy(*keys, b).agg(F.max(value).alias("_m"))
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by_key(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, b, F.max("_m").over(earlier).alias("_m_before"))
     within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = df.join(offsets, [*keys, b], "inner")
