@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeledger.functions import bounded_broadcast
+from storeledger.session import ensure_checkpoint_dir
 
 MAX_LEVELS = 20  # recipe paths deeper than this count as cycles
 PATH_QTY = DecimalType(27, 18)  # product of recipe quantities along a path; x decimal(10,4) stays within 38 digits
@@ -71,6 +72,7 @@ def multi_level_bom(item: DataFrame, item_component: DataFrame, max_levels: int
     its top item.  Each step's frontier is checkpointed, so the plan and the recomputation stay bounded.
     Result per (item, leaf): summed path quantity (8 decimals), deepest level, and the item's cycle flag.
     """
+    ensure_checkpoint_dir(item.sparkSession)
     recipes, edges = recipe_graph(item, item_component)
     rset = recipes.select(F.col("item_id").alias("_r"))
     frontier = recipes.join(edges, recipes["item_id"] == edges["parent"], "inner").select(

@@ -38,17 +38,26 @@ def build_session(app_name: str = "storeledger", master: str | None = None,
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, stream state and snapshots.
 
-    It is the session's ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``).  Jobs never fall
-    back to a machine-local folder: on a cluster every executor must see the same path.
+    It is the session's ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``).  Only a
+    single-machine session (``local`` master) without one gets a fresh temporary folder; on a cluster a
+    machine-local folder would not be seen by the executors, so the setting is required there.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storeledger-"))
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder: the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_folder(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
