@@ -116,3 +116,19 @@ def deactivate(item: DataFrame, ids: DataFrame) -> DataFrame:
     out = item.join(bounded_broadcast(t), item["item_id"] == F.col("_t"), "left")
     return (out.withColumn("active", F.when(F.col("_t").isNotNull(), F.lit(False)).otherwise(F.col("active")))
             .select(*item.columns))
+
+
+REPORT_COLUMNS = ["row_no", "item_id", "barcode", "description", "category", "modified_at", "selling_price",
+                  "sale_lines", "stock_rows"]
+
+
+def export_temp_items(report: DataFrame, item: DataFrame, folder: str, name: str = "temp_items",
+                      rows_per_workbook: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """(manifest, next catalog).  Writes the review report as workbooks of at most ``rows_per_workbook`` rows
+    (``<name>.xlsx``, then ``<name>-2.xlsx`` ...; an existing name gets a ``-n`` suffix), a header row then the
+    rows in ``row_no`` order; the exported items are marked inactive in the returned catalog."""
+    from storeledger.sources.workbooks import write_workbooks
+    part = F.floor((F.col("row_no") - 1) / rows_per_workbook)
+    book = F.when(part == 0, F.lit(name)).otherwise(F.concat(F.lit(f"{name}-"), (part + 1).cast("string")))
+    manifest = write_workbooks(report.withColumn("_book", book), "_book", ["row_no"], REPORT_COLUMNS, folder)
+    return manifest, deactivate(item, report.select("item_id"))

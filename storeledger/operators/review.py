@@ -34,7 +34,8 @@ def clean_key_mapping(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     or when the new id is a temporary id.  Short name = first 14 characters of the new description; a
     3-character category gets a leading '0'; a price that is not a number reads as 0.
     """
-    body = rows.filter(F.col("row_no") > F.min("row_no").over(Window.partitionBy("path")))
+    first = rows.groupBy("path").agg(F.min("row_no").alias("_header"))
+    body = rows.join(first, "path").filter(F.col("row_no") > F.col("_header"))
     cols = [F.trim(F.get("cells", i)).alias(name) for i, name in enumerate(MAPPING_COLUMNS)]
     m = body.select("path", "row_no", *cols)
     reason = (F.when(F.coalesce(F.col("old_barcode").contains(DELETION_MARK), F.lit(False)), F.lit("deletion"))

@@ -54,6 +54,16 @@ def temp_item_report(spark: SparkSession, folder: str) -> DataFrame:
     return K.temp_item_report(t.item, K.reference_counts(t.item, _dependents(t)))
 
 
+def temp_item_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The review report of active temporary items, exported as a workbook to a new run folder."""
+    from storeledger.session import new_run_folder
+    t = Tables(spark, folder)
+    report = K.temp_item_report(t.item, K.reference_counts(t.item, _dependents(t))).persist()
+    manifest, _next_item = K.export_temp_items(report, t.item, new_run_folder(spark, "temp-item-export"))
+    manifest.collect()
+    return report
+
+
 def temp_item_deactivation(spark: SparkSession, folder: str) -> DataFrame:
     """Temporary items the review report exports, to be marked inactive."""
     return K.temp_items(Tables(spark, folder).item).select("item_id", F.lit(False).alias("new_active"))
