@@ -50,3 +50,16 @@ def upload_catalog(item: DataFrame, transport: Transport, run_folder: str) -> Up
     docs = D.catalog_documents(item)
     responses = deliver_documents(docs, "item_id", transport, os.path.join(run_folder, "responses"))
     return UploadRun(docs, responses, responses.select("item_id"))
+
+
+def upload_deliveries(delivery: DataFrame, sale: DataFrame, ar_ledger: DataFrame, transport: Transport,
+                      run_folder: str) -> UploadRun:
+    """Send every unsent delivery (newest first within each partition) with its source sale and receivables
+    ledger rows, and flag acknowledged ones sent."""
+    unsent = delivery.filter(F.col("sent") == F.lit(False))
+    docs = D.delivery_documents(unsent, sale, ar_ledger)
+    ordered = docs.join(unsent.select("delivery_no", "stamped_at"), "delivery_no").sortWithinPartitions(
+        F.col("stamped_at").desc()).drop("stamped_at")
+    responses = deliver_documents(ordered, "delivery_no", transport, os.path.join(run_folder, "responses"))
+    acked = D.apply_acknowledgements(unsent, responses, "delivery_no", "sent")
+    return UploadRun(docs, responses, acked)

@@ -63,16 +63,17 @@ def _exclusive(folder: str, name: str) -> tuple[str, object]:
 
 
 def write_workbooks(rows: DataFrame, by: str, order: list[str], header: list[str], folder: str,
-                    sheet_name: str = "Sheet1") -> DataFrame:
-    """One workbook per value of ``by`` (named ``<value>.xlsx``): a header row, then the group's rows in
-    ``order`` with the columns of ``header``.  Returns a manifest (workbook, path, rows)."""
+                    sheet_name: str = "Sheet1", with_header: bool = True) -> DataFrame:
+    """One workbook per value of ``by`` (named ``<value>.xlsx``): a header row (unless ``with_header`` is
+    false), then the group's rows in ``order`` with the columns of ``header``.  Returns a manifest
+    (workbook, path, rows)."""
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         os.makedirs(folder, exist_ok=True)
         pdf = pdf.sort_values(order, kind="mergesort")
         body = [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in r]
                 for r in pdf[header].astype(object).itertuples(index=False, name=None)]
-        data = xlsx.write_workbook([(sheet_name, [list(header)] + body)])
+        data = xlsx.write_workbook([(sheet_name, ([list(header)] if with_header else []) + body)])
         key = str(pdf[by].iloc[0])
         path, fh = _exclusive(folder, f"{key}.xlsx")
         with fh:
