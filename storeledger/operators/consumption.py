@@ -136,16 +136,37 @@ def direct_sale_movements(totals: DataFrame, branch_stock: DataFrame) -> DataFra
     )
 
 
-def consumption_rows(totals: DataFrame, exploded: DataFrame) -> DataFrame:
-    """What each sale consumes: non-recipe items themselves (``kind`` 'direct') and usable recipe rows
-    (``kind`` 'bom', the component).  ``quantity`` is exact (8 decimals); round after summing."""
+def consumption_map(item: DataFrame, item_component: DataFrame) -> DataFrame:
+    """What one unit of each catalog item consumes: a non-recipe item consumes itself (factor 1, 'direct'); a
+    recipe item consumes each usable recipe row (its component and quantity, 'bom'), or nothing ('none') when it
+    has no usable row.  Bounded by the catalog and its recipes, and broadcast after a size check."""
+    flags = item.select("item_id", F.coalesce(F.col("has_bom"), F.lit(False)).alias("has_bom"))
+    direct = flags.filter(~F.col("has_bom")).select(
+        "item_id", F.col("item_id").alias("consumed_id"), F.lit(1).cast(Q18).alias("factor"),
+        F.lit("direct").alias("kind"))
+    rows = recipe_rows(item_component, item).filter("usable")
+    bom = rows.join(flags.filter("has_bom").select("item_id"), "item_id", "left_semi").select(
+        "item_id", F.col("component_id").alias("consumed_id"), F.col("recipe_qty").cast(Q18).alias("factor"),
+        F.lit("bom").alias("kind"))
+    none = flags.filter("has_bom").join(rows.select("item_id"), "item_id", "left_anti").select(
+        "item_id", F.lit(None).cast("string").alias("consumed_id"), F.lit(None).cast(Q18).alias("factor"),
+        F.lit("none").alias("kind"))
+    return bounded_broadcast(direct.unionByName(bom).unionByName(none))
+
+
+def consumption_rows(totals: DataFrame, item: DataFrame, item_component: DataFrame) -> DataFrame:
+    """What each sale consumes, in one pass over the per-(sale, item) totals: non-recipe items themselves
+    (``kind`` 'direct', items missing from the catalog included) and usable recipe rows (``kind`` 'bom', the
+    component).  ``quantity`` is exact (8 decimals); round after summing."""
     keep = [c for c in totals.columns if c not in ("item_id", "quantity", "has_bom", "lines")]
-    direct = totals.filter(~F.col("has_bom")).select(
-        *keep, "item_id", F.lit("direct").alias("kind"), F.col("quantity").cast(EXACT).alias("quantity"))
-    bom = exploded.filter(F.col("status") == "ok").select(
-        *keep, F.col("component_id").alias("item_id"), F.lit("bom").alias("kind"),
-        F.col("exact_qty").alias("quantity"))
-    return direct.unionByName(bom)
+    joined = totals.select(*keep, "item_id", "quantity").join(consumption_map(item, item_component), "item_id",
+                                                              "left")
+    joined = joined.filter(F.coalesce(F.col("kind"), F.lit("direct")) != "none")
+    return joined.select(
+        *keep, F.coalesce(F.col("consumed_id"), F.col("item_id")).alias("item_id"),
+        F.coalesce(F.col("kind"), F.lit("direct")).alias("kind"),
+        (F.col("quantity").cast(Q18) * F.coalesce(F.col("factor"), F.lit(1).cast(Q18))).cast(EXACT)
+        .alias("quantity"))
 
 
 class ConsumptionBasis(NamedTuple):
@@ -159,7 +180,7 @@ def consumption_basis(sales: DataFrame, sale_line: DataFrame, item: DataFrame,
     """Totals, recipe expansion and consumption rows for the given (already selected) sales."""
     totals = sale_item_totals(sales, sale_line, item)
     exploded = explode_bom(totals, item_component, item)
-    return ConsumptionBasis(totals, exploded, consumption_rows(totals, exploded))
+    return ConsumptionBasis(totals, exploded, consumption_rows(totals, item, item_component))
 
 
 def branch_item_consumption(consumption: DataFrame) -> DataFrame:

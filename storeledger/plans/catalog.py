@@ -11,7 +11,7 @@ from storeledger.sources.tables import Tables
 
 def _dependents(t: Tables) -> dict[str, DataFrame]:
     """The tables that refer to catalog items, keyed by the count column they feed."""
-    return {"sale_lines": t.clean("sale_line").select("item_id"), "stock_rows": t.branch_stock.select("item_id")}
+    return {"sale_lines": t.clean("sale_line", "item_id").select("item_id"), "stock_rows": t.branch_stock.select("item_id")}
 
 
 def reference_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def cascade_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Rows repointed per dependent table and old id."""
     t = Tables(spark, folder)
     mapping = K.key_map(K.quarantine_keys(t.item))
-    deps = {"sale_line": t.clean("sale_line").select("item_id"), "branch_stock": t.branch_stock.select("item_id")}
+    deps = {"sale_line": t.clean("sale_line", "item_id").select("item_id"), "branch_stock": t.branch_stock.select("item_id")}
     return K.rekey_counts(deps, mapping)
 
 
@@ -39,7 +39,7 @@ def temp_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     q = K.quarantine_keys(t.item)
     mapping = K.key_map(q)
     counts = K.rekey_counts(
-        {"sale_lines": t.clean("sale_line").select("item_id"), "stock_rows": t.branch_stock.select("item_id")},
+        {"sale_lines": t.clean("sale_line", "item_id").select("item_id"), "stock_rows": t.branch_stock.select("item_id")},
         mapping)
     wide = counts.groupBy("item_id").agg(
         *[F.sum(F.when(F.col("table_name") == n, F.col("rows"))).alias(n) for n in ("sale_lines", "stock_rows")])

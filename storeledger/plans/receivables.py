@@ -16,14 +16,14 @@ APPROVED_ON = "2025-01-01"
 def unbilled_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Unbilled charge invoices of non-cancelled sales in the billing range, with their net amount."""
     t = Tables(spark, folder)
-    sales = t.clean("sale").select("sale_no", "txn_date", "status")
+    sales = t.clean("sale", "txn_date", "status")
     return R.unbilled_charges(t.charge_invoice, sales, BILLING_START, BILLING_END).drop("source_no")
 
 
 def charge_invoices_to_advances(spark: SparkSession, folder: str) -> DataFrame:
     """Salary advances billed from the unbilled charges with a net amount."""
     t = Tables(spark, folder)
-    sales = t.clean("sale").select("sale_no", "txn_date", "status")
+    sales = t.clean("sale", "txn_date", "status")
     charges = R.unbilled_charges(t.charge_invoice, sales, BILLING_START, BILLING_END)
     advances, _rejects = R.charges_to_advances(charges, ADVANCE_YEAR, APPROVED_ON)
     return advances

@@ -55,7 +55,7 @@ def z_reading_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def register_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Register sales against recorded completed sales per terminal and day."""
     t = Tables(spark, folder)
-    sales = t.clean("sale").select("sale_no", "terminal_id", "txn_date", "status", "total")
+    sales = t.clean("sale", "terminal_id", "txn_date", "status", "total")
     return Z.register_sales_reconciliation(t.shift_summary, sales)
 
 

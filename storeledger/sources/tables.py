@@ -30,15 +30,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop resent copies of ``name``'s rows, keeping one per copy key."""
+    """Drop resent copies of ``name``'s rows.
+
+    Copies are identical rows, so an exact ``distinct`` over a projection that keeps the copy key removes them
+    and nothing else; it plans as a hash aggregate with map-side partial de-duplication (a key-only
+    ``dropDuplicates`` would carry ``first()`` of every other column and fall back to a sort aggregate).
+    """
     keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df
+    if not keys:
+        return df
+    missing = set(keys) - set(df.columns)
+    if missing:
+        raise ValueError(f"de-duplicating {name} needs its copy key columns {sorted(missing)}")
+    return df.distinct()
 
 
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, folder).sale``.
 
-    ``clean(name)`` returns the table without resent copies.
+    ``clean(name, *columns)`` returns the table without resent copies.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,8 +58,14 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def clean(self, name: str) -> DataFrame:
-        return distinct_rows(self.raw(name), name)
+    def clean(self, name: str, *columns: str) -> DataFrame:
+        """The table without resent copies, projected first to ``columns`` plus the copy key (all columns
+        when none are given), so the de-duplicating shuffle carries only what the job reads."""
+        df = self.raw(name)
+        if columns:
+            keep = list(dict.fromkeys([*COPY_KEYS.get(name, []), *columns]))
+            df = df.select(*keep)
+        return distinct_rows(df, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
