@@ -20,16 +20,23 @@ POSTED, CANCELLED, VOID, UNUSED, OPEN = "2", "3", "4", "5", "0"
 NOT_USED = " NOT USED"  # appended to the remark of a cancelled stale order
 
 
-def stock_on_hand(item: DataFrame, branch_stock: DataFrame, item_types: list[str] | None = None) -> DataFrame:
+def stock_on_hand(item: DataFrame, branch_stock: DataFrame, item_types: list[str] | None = None,
+                  lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Stock rows with positive on-hand whose item is in the catalog (optionally of the listed types), with
-    the item's catalog attributes.  A null ledger number reads as 0."""
+    the item's catalog attributes.  A null ledger number reads as 0.  ``lookups`` maps an attribute column
+    (``brand_id``, ``model_id``, ``item_type``, ``measure_id``) to a (code, name) table; each adds
+    ``<column>_name``."""
     cat = item.select("item_id", "barcode", "description", "brand_id", "model_id", "item_type", "measure_id")
     if item_types:
         cat = cat.filter(F.col("item_type").isin(list(item_types)))
     stock = branch_stock.filter(F.col("on_hand") > 0)
-    return stock.join(bounded_broadcast(cat), "item_id", "inner").select(
+    out = stock.join(bounded_broadcast(cat), "item_id", "inner").select(
         "branch_code", "item_id", "on_hand", F.coalesce("ledger_no", F.lit(0)).cast("bigint").alias("ledger_no"),
         "barcode", "description", "brand_id", "model_id", "item_type", "measure_id")
+    for col, table in (lookups or {}).items():
+        names = bounded_broadcast(table.select(F.col("code").alias(col), F.col("name").alias(f"{col}_name")))
+        out = out.join(names, col, "left")
+    return out
 
 
 def warehouse_routes(branch: DataFrame, warehouse_prefix: str = "W", store_prefix: str = "B") -> DataFrame:

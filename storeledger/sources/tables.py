@@ -71,3 +71,35 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.raw(name)
+
+
+def scan_table(spark: SparkSession, source: str, schema=None, jdbc: dict | None = None,
+               partitioning: dict | None = None) -> DataFrame:
+    """Typed scan of one table.
+
+    ``source`` is a Parquet path, or with ``jdbc`` (``url`` plus connection properties) a database table.
+    ``partitioning`` (``column``, ``lowerBound``, ``upperBound``, ``numPartitions``) splits a JDBC read into
+    parallel range queries.  With ``schema``, the declared columns are selected and cast to their types, so a
+    loosely typed source (flags as '0'/'1', numbers as text) arrives typed; a value that does not convert is
+    null rather than a failed run.
+    """
+    if jdbc:
+        props = {k: str(v) for k, v in jdbc.items() if k != "url"}
+        reader = spark.read.format("jdbc").option("url", jdbc["url"]).option("dbtable", source).options(**props)
+        if partitioning:
+            reader = reader.options(**{k: str(v) for k, v in partitioning.items()})
+        df = reader.load()
+    else:
+        df = spark.read.parquet(source)
+    if schema is None:
+        return df
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import BooleanType
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, BooleanType) and dict(df.dtypes).get(field.name) == "string":
+            c = F.when(F.trim(c) == "1", F.lit(True)).when(F.trim(c) == "0", F.lit(False))
+        cols.append(F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})").alias(field.name)
+                    if not isinstance(field.dataType, BooleanType) else c.cast("boolean").alias(field.name))
+    return df.select(*cols)

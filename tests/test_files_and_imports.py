@@ -85,3 +85,27 @@ def test_decrypt_round_trip(spark):
                                          StructType([StructField("employee_id", StringType())]))
     assert [(r.response_no, r.employee_id) for r in records.collect()] == [("r1", "E1")]
     assert [(r.response_no, r.message) for r in failures.collect()] == [("r2", "not found")]
+
+
+def test_scan_table_types_loose_columns(spark, scratch_dir):
+    from pyspark.sql.types import BooleanType, DecimalType, StringType, StructField, StructType
+    from storeledger.sources.tables import scan_table
+    path = os.path.join(scratch_dir, "loose")
+    spark.createDataFrame([("A", "1", "12.50"), ("B", "0", "x")], "item_id string, active string, price string") \
+        .write.parquet(path)
+    schema = StructType([StructField("item_id", StringType()), StructField("active", BooleanType()),
+                         StructField("price", DecimalType(18, 2))])
+    got = sorted(tuple(r) for r in scan_table(spark, path, schema).collect())
+    assert got == [("A", True, D("12.50")), ("B", False, None)]
+
+
+def test_stock_on_hand_names_from_lookups(spark):
+    from storeledger.operators.transfers import stock_on_hand
+    item = spark.createDataFrame([("I1", "b", "d", "BR1", "M1", "RM", "PC")],
+                                 "item_id string, barcode string, description string, brand_id string, "
+                                 "model_id string, item_type string, measure_id string")
+    stock = spark.createDataFrame([("B001", "I1", D("2"), None), ("B002", "I1", D("0"), 3)],
+                                  "branch_code string, item_id string, on_hand decimal(18,4), ledger_no bigint")
+    brands = spark.createDataFrame([("BR1", "Acme")], "code string, name string")
+    rows = stock_on_hand(item, stock, lookups={"brand_id": brands}).collect()
+    assert [(r.branch_code, r.ledger_no, r.brand_id_name) for r in rows] == [("B001", 0, "Acme")]
