@@ -7,17 +7,19 @@ size-checked broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeledger.functions import bounded_broadcast, round_money
+from storeledger.functions.windows import running_totals
 from storeledger.operators.ledger import post_movements
 
 Q18 = DecimalType(18, 4)
 M18 = DecimalType(18, 2)
 POSTED, CANCELLED, VOID, UNUSED, OPEN = "2", "3", "4", "5", "0"
 NOT_USED = " NOT USED"  # appended to the remark of a cancelled stale order
+ITEM_BUCKET_CHARS = 4  # leading item-id characters that bucket a warehouse's lines for numbering
 
 
 def stock_on_hand(item: DataFrame, branch_stock: DataFrame, item_types: list[str] | None = None,
@@ -40,24 +42,25 @@ def stock_on_hand(item: DataFrame, branch_stock: DataFrame, item_types: list[str
 
 
 def warehouse_routes(branch: DataFrame, warehouse_prefix: str = "W", store_prefix: str = "B") -> DataFrame:
-    """Each warehouse sends to the active store with the smallest code."""
+    """Each warehouse sends to the active store with the smallest code.  The store is one scalar (a scalar
+    subquery computed once), so no join is needed to attach it; with no active store there are no routes."""
     first_store = (branch.filter(F.col("branch_code").startswith(store_prefix) & (F.col("active") == F.lit(True)))
-                   .agg(F.min("branch_code").alias("destination"))
-                   .filter(F.col("destination").isNotNull())
-                   .withColumn("_one", F.lit(1)))
+                   .select(F.min("branch_code")).scalar())
     houses = branch.filter(F.col("branch_code").startswith(warehouse_prefix)).select(
-        F.col("branch_code").alias("origin"), F.lit(1).alias("_one"))
-    return houses.join(F.broadcast(first_store), "_one", "inner").drop("_one")
+        F.col("branch_code").alias("origin"), first_store.alias("destination"))
+    return houses.filter(F.col("destination").isNotNull())
 
 
 def transfer_all_stock(on_hand: DataFrame, routes: DataFrame) -> DataFrame:
     """Lines of one unposted transfer per routed warehouse with stock: every positive on-hand item, numbered
-    from 1 in item order.  A warehouse's lines are bounded by the catalog size."""
-    lines = on_hand.join(routes, on_hand["branch_code"] == routes["origin"], "inner")
-    w = Window.partitionBy("origin").orderBy("item_id")
-    return lines.select("origin", "destination", F.lit(OPEN).alias("status"),
-                        F.row_number().over(w).cast("bigint").alias("line_no"), "item_id",
-                        F.col("on_hand").cast(Q18).alias("quantity"))
+    from 1 in item order.  The numbering is a running count bucketed by the item id's leading characters, so
+    a warehouse stocking most of the catalog is still numbered by many tasks."""
+    lines = on_hand.join(bounded_broadcast(routes), on_hand["branch_code"] == routes["origin"], "inner")
+    numbered = running_totals(lines, ["origin"], ["item_id"], F.lit(0), number_col="line_no",
+                              total_col="_unused", bucket=F.substring("item_id", 1, ITEM_BUCKET_CHARS))
+    return numbered.select("origin", "destination", F.lit(OPEN).alias("status"),
+                           F.col("line_no").cast("bigint"), "item_id",
+                           F.col("on_hand").cast(Q18).alias("quantity"))
 
 
 def pending_transfers(transfer: DataFrame) -> DataFrame:

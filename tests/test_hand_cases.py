@@ -104,6 +104,27 @@ def test_recost_skips_unknown_items(spark, schemas):
     assert (total.new_total, total.known_lines) == (D("20.00"), 1)
 
 
+def test_warehouse_empties_into_first_active_store(spark, schemas):
+    branch = frame(spark, schemas, "branch", [
+        {"branch_code": "B001", "active": False}, {"branch_code": "B002", "active": True},
+        {"branch_code": "B003", "active": True}, {"branch_code": "W001"}, {"branch_code": "W002"}])
+    item = frame(spark, schemas, "item", [{"item_id": i} for i in ("A0001", "A0002", "Z9999", "ZZZZ1")])
+    stock = frame(spark, schemas, "branch_stock", [
+        {"branch_code": "W001", "item_id": "ZZZZ1", "on_hand": D("1")},
+        {"branch_code": "W001", "item_id": "A0002", "on_hand": D("2.5")},
+        {"branch_code": "W001", "item_id": "Z9999", "on_hand": D("3")},
+        {"branch_code": "W001", "item_id": "A0001", "on_hand": D("0")},
+        {"branch_code": "W001", "item_id": "UNLISTED", "on_hand": D("9")},
+        {"branch_code": "W002", "item_id": "A0001", "on_hand": D("-1")},
+        {"branch_code": "B003", "item_id": "A0001", "on_hand": D("5")}])
+    lines = T.transfer_all_stock(T.stock_on_hand(item, stock), T.warehouse_routes(branch))
+    assert [(r.origin, r.destination, r.line_no, r.item_id, r.quantity) for r in lines.orderBy("line_no").collect()] == [
+        ("W001", "B002", 1, "A0002", D("2.5000")), ("W001", "B002", 2, "Z9999", D("3.0000")),
+        ("W001", "B002", 3, "ZZZZ1", D("1.0000"))]
+    no_store = branch.filter(~F.col("branch_code").startswith("B"))
+    assert T.transfer_all_stock(T.stock_on_hand(item, stock), T.warehouse_routes(no_store)).count() == 0
+
+
 def test_quarantine_rejects_colliding_ids(spark, schemas):
     item = frame(spark, schemas, "item", [{"item_id": i, "barcode": i} for i in
                                           ["OLD001000001", "OLD001100001", "ABC", "POS000000001"]])
