@@ -27,6 +27,15 @@ def _bucketed(df: DataFrame, order: list[str], bucket: Column | None) -> tuple[D
     return df.withColumn("_bucket", bucket), "_bucket"
 
 
+def _join_offsets(df: DataFrame, offsets: DataFrame, on: list[str]) -> DataFrame:
+    """Join each row to its (key, bucket) offsets, matching nulls to nulls so that a row with a null key or
+    bucket keeps its place instead of being dropped."""
+    renamed = offsets.select(*[F.col(c).alias(f"_on{i}") for i, c in enumerate(on)],
+                             *[c for c in offsets.columns if c not in on])
+    cond = [F.col(c).eqNullSafe(F.col(f"_on{i}")) for i, c in enumerate(on)]
+    return df.join(renamed, cond, "inner").drop(*[f"_on{i}" for i in range(len(on))])
+
+
 def running_totals(df: DataFrame, keys: list[str], order: list[str], value: str | Column,
                    number_col: str = "seq", total_col: str = "running",
                    bucket: Column | None = None) -> DataFrame:
@@ -48,7 +57,7 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], value: str
     )
     within = Window.partitionBy(*keys, b).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.join(offsets, [*keys, b], "inner")
+    out = _join_offsets(df, offsets, [*keys, b])
     out = (out.withColumn(number_col, F.row_number().over(within) + F.col("_n_before"))
               .withColumn(total_col, F.sum("_value").over(running) + F.col("_v_before")))
     return out.drop("_n_before", "_v_before", "_value", "_bucket")
@@ -63,7 +72,7 @@ def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out
     earlier = _by_key(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, b, F.max("_m").over(earlier).alias("_m_before"))
     within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = df.join(offsets, [*keys, b], "inner")
+    out = _join_offsets(df, offsets, [*keys, b])
     out = out.withColumn(out_col, F.greatest(F.max(value).over(within), F.col("_m_before")))
     return out.drop("_m_before", "_bucket")
 

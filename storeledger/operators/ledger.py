@@ -12,11 +12,11 @@ key's partition because the stock side holds a single row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from storeledger.functions import bounded_broadcast
+from storeledger.functions import bounded_broadcast, round_money
 from storeledger.functions.windows import ledger_bucket, max_before, running_totals
 
 KEY = ["branch_code", "item_id"]
@@ -35,16 +35,18 @@ def last_positions(stock_ledger: DataFrame) -> DataFrame:
         F.max_by("on_hand", "ledger_no").alias("last_on_hand"))
 
 
-def post_movements(movements: DataFrame, stock_ledger: DataFrame) -> DataFrame:
+def post_movements(movements: DataFrame, stock_ledger: DataFrame,
+                   order: tuple[str, ...] = ("txn_date", "source_no")) -> DataFrame:
     """Append movements to the ledger.
 
-    ``movements`` has branch_code, item_id, txn_date, source_no, qty_in, qty_out.  A movement whose source
-    document is already posted to that key is skipped.  The rest are numbered per key in (date, source) order
-    after the key's highest ledger number, and carry the running balance from the on-hand of that last row.
+    ``movements`` has branch_code, item_id, txn_date, source_no, qty_in, qty_out and the ``order`` columns.
+    A movement whose source document is already posted to that key is skipped.  The rest are numbered per key
+    in ``order`` (a total order within a key) after the key's highest ledger number, and carry the running
+    balance from the on-hand of that last row.
     """
     posted = stock_ledger.select(*KEY, "source_no").filter(F.col("source_no").isNotNull())
     fresh = movements.join(posted, [*KEY, "source_no"], "left_anti")
-    numbered = running_totals(fresh, KEY, ["txn_date", "source_no"], _net(), number_col="seq", total_col="delta")
+    numbered = running_totals(fresh, KEY, list(order), _net(), number_col="seq", total_col="delta")
     return (numbered.join(last_positions(stock_ledger), KEY, "left")
             .withColumn("ledger_no", (F.coalesce("last_no", F.lit(0)) + F.col("seq")).cast("bigint"))
             .withColumn("on_hand", (F.coalesce("last_on_hand", F.lit(0)) + F.col("delta")).cast(Q18))
@@ -78,11 +80,43 @@ def recalculated_on_hand(branch_stock: DataFrame, stock_ledger: DataFrame) -> Da
 
 def rebalanced_ledger(branch_stock: DataFrame, stock_ledger: DataFrame) -> DataFrame:
     """Counted ledger rows with ``on_hand`` rewritten to opening quantity + running (in - out) in
-    (date, ledger number) order."""
-    counted = counted_rows(branch_stock, stock_ledger)
-    out = running_totals(counted, KEY, ["txn_date", "ledger_no"], _net(), total_col="_delta")
+    (date, ledger number) order; rows alike in both are taken by source number, quantities and old on-hand,
+    so the result does not depend on how the rows were stored."""
+    counted = counted_rows(branch_stock, stock_ledger).withColumn("_old", F.col("on_hand"))
+    out = running_totals(counted, KEY, ["txn_date", "ledger_no", "source_no", "qty_in", "qty_out", "_old"], _net(),
+                         total_col="_delta")
     return (out.withColumn("on_hand", (F.coalesce("begin_qty", F.lit(0)) + F.col("_delta")).cast(Q18))
-            .drop("_delta", "seq", "begin_date", "begin_qty"))
+            .drop("_delta", "_old", "seq", "begin_date", "begin_qty"))
+
+
+def month_end_positions(branch_stock: DataFrame, stock_ledger: DataFrame, item: DataFrame) -> DataFrame:
+    """On-hand of every stock key at each month end, valued at the item's unit price.
+
+    A key is listed from the month of its beginning date (or, with none, of its first counted ledger row)
+    through the month of the latest ledger date.  On-hand at a month end is the opening quantity plus in - out
+    of the counted rows dated up to it; value = on-hand x unit price rounded half up to cents (null for an item
+    missing from the catalog).  Counted rows without a date cannot be placed in a month and are left out.  The
+    ledger is first summed per (key, month), so the running sum sees one row per key and month however busy
+    the key is, and a key's window holds only its months.
+    """
+    counted = counted_rows(branch_stock, stock_ledger).filter(F.col("txn_date").isNotNull())
+    monthly = counted.groupBy(*KEY, F.trunc("txn_date", "month").alias("month")).agg(F.sum(_net()).alias("net"))
+    first = monthly.groupBy(*KEY).agg(F.min("month").alias("_first"))
+    last = stock_ledger.select(F.max(F.trunc("txn_date", "month"))).scalar()
+    opening = branch_stock.groupBy(*KEY).agg(F.sum(F.coalesce("begin_qty", F.lit(0))).alias("begin_qty"),
+                                             F.min(F.trunc("begin_date", "month")).alias("_begin"))
+    starts = (opening.join(first, KEY, "left")
+              .withColumn("_start", F.coalesce("_begin", "_first"))
+              .filter(F.col("_start") <= last))
+    months = starts.select(*KEY, "begin_qty",
+                           F.explode(F.sequence("_start", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    upto = Window.partitionBy(*KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prices = bounded_broadcast(item.select("item_id", "unit_price"))
+    out = (months.join(monthly, [*KEY, "month"], "left")
+           .withColumn("on_hand", (F.col("begin_qty") + F.coalesce(F.sum("net").over(upto), F.lit(0))).cast(Q18))
+           .join(prices, "item_id", "left"))
+    return out.select(*KEY, F.last_day("month").alias("month_end"), "on_hand", "unit_price",
+                      round_money(F.col("on_hand") * F.col("unit_price")).alias("value"))
 
 
 def restarted_keys(branch_stock: DataFrame, stock_ledger: DataFrame, as_of: str) -> DataFrame:

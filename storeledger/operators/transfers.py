@@ -82,17 +82,21 @@ def post_pending_transfers(transfer: DataFrame, transfer_line: DataFrame) -> Dat
 
 
 def inbound_movements(posted: DataFrame, transfer_line: DataFrame) -> DataFrame:
-    """Stock added at the destination for each line of the posted transfers, dated as the transfer."""
-    heads = posted.filter(F.col("new_status") == POSTED).select("transfer_no", "destination", "txn_date")
-    return heads.join(transfer_line, "transfer_no", "inner").select(
+    """Stock added at the destination for each line of the posted transfers, dated as the transfer.  Lines
+    without an item and transfers without a destination have no ledger to go to and are left out."""
+    heads = posted.filter((F.col("new_status") == POSTED) & F.col("destination").isNotNull()).select(
+        "transfer_no", "destination", "txn_date")
+    lines = transfer_line.filter(F.col("item_id").isNotNull())
+    return heads.join(lines, "transfer_no", "inner").select(
         F.col("destination").alias("branch_code"), "item_id", "txn_date",
-        F.col("transfer_no").alias("source_no"), F.col("quantity").cast(Q18).alias("qty_in"),
+        F.col("transfer_no").alias("source_no"), "entry_no", F.col("quantity").cast(Q18).alias("qty_in"),
         F.lit(0).cast(Q18).alias("qty_out"))
 
 
 def post_transfers_to_ledger(posted: DataFrame, transfer_line: DataFrame, stock_ledger: DataFrame) -> DataFrame:
-    """New destination ledger rows, in (date, transfer number) order per key."""
-    return post_movements(inbound_movements(posted, transfer_line), stock_ledger)
+    """New destination ledger rows, numbered per key in (date, transfer number, line number) order."""
+    return post_movements(inbound_movements(posted, transfer_line), stock_ledger,
+                          order=("txn_date", "source_no", "entry_no", "qty_in"))
 
 
 def selected_for_recosting(transfer: DataFrame, branch: DataFrame, since: str,

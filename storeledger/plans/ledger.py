@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.operators import ledger as L
 from storeledger.sources.tables import Tables
@@ -18,6 +19,21 @@ def on_hand_recalculation(spark: SparkSession, folder: str) -> DataFrame:
     return L.recalculated_on_hand(t.branch_stock, t.stock_ledger)
 
 
+def ledger_running_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counted ledger row with its stored on-hand and the running on-hand recomputed from the opening
+    quantity: the per-row output of the recalculation."""
+    t = Tables(spark, folder)
+    ledger = t.stock_ledger.withColumn("old_on_hand", F.col("on_hand").cast(L.Q18))
+    return L.rebalanced_ledger(t.branch_stock, ledger).select(
+        *L.KEY, "ledger_no", "txn_date", "source_no", "qty_in", "qty_out", "old_on_hand", "on_hand")
+
+
+def monthly_stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing on-hand per branch and item at each month end, valued at the item's unit price."""
+    t = Tables(spark, folder)
+    return L.month_end_positions(t.branch_stock, t.stock_ledger, t.item)
+
+
 def on_hand_realignment(spark: SparkSession, folder: str) -> DataFrame:
     """Recomputed on-hand for the keys whose ledger restarted on the realignment day."""
     t = Tables(spark, folder)
@@ -91,6 +107,47 @@ SELECT bs.branch_code, bs.item_id, bs.on_hand AS old_on_hand,
 FROM branch_stock bs
 """
 
+RUNNING_BALANCES_SQL = """
+SELECT sl.branch_code, sl.item_id, sl.ledger_no, sl.txn_date, sl.source_no, sl.qty_in, sl.qty_out,
+       sl.on_hand AS old_on_hand,
+       (coalesce(bs.begin_qty, 0) + sum(coalesce(sl.qty_in, 0) - coalesce(sl.qty_out, 0)) OVER (
+          PARTITION BY sl.branch_code, sl.item_id
+          ORDER BY sl.txn_date NULLS FIRST, sl.ledger_no NULLS FIRST, sl.source_no NULLS FIRST,
+                   sl.qty_in NULLS FIRST, sl.qty_out NULLS FIRST, sl.on_hand NULLS FIRST
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(18,4) AS on_hand
+FROM stock_ledger sl JOIN branch_stock bs ON bs.branch_code = sl.branch_code AND bs.item_id = sl.item_id
+WHERE bs.begin_date IS NULL OR sl.txn_date > bs.begin_date
+"""
+
+MONTH_END_VALUATION_SQL = """
+WITH counted AS (
+  SELECT sl.branch_code, sl.item_id, date_trunc('month', sl.txn_date)::DATE AS month,
+         coalesce(sl.qty_in, 0) - coalesce(sl.qty_out, 0) AS net
+  FROM stock_ledger sl JOIN branch_stock bs ON bs.branch_code = sl.branch_code AND bs.item_id = sl.item_id
+  WHERE (bs.begin_date IS NULL OR sl.txn_date > bs.begin_date) AND sl.txn_date IS NOT NULL
+),
+last AS (SELECT date_trunc('month', max(txn_date))::DATE AS m FROM stock_ledger),
+starts AS (
+  SELECT bs.branch_code, bs.item_id, coalesce(bs.begin_qty, 0) AS begin_qty,
+         coalesce(date_trunc('month', bs.begin_date)::DATE,
+                  (SELECT min(c.month) FROM counted c WHERE c.branch_code = bs.branch_code AND c.item_id = bs.item_id))
+           AS start
+  FROM branch_stock bs
+),
+cal AS (
+  SELECT s.branch_code, s.item_id, s.begin_qty, unnest(generate_series(s.start, last.m, INTERVAL 1 MONTH))::DATE AS month
+  FROM starts s, last WHERE s.start <= last.m
+),
+pos AS (
+  SELECT cal.branch_code, cal.item_id, last_day(cal.month) AS month_end,
+         (cal.begin_qty + coalesce((SELECT sum(c.net) FROM counted c WHERE c.branch_code = cal.branch_code
+                                      AND c.item_id = cal.item_id AND c.month <= cal.month), 0))::DECIMAL(18,4) AS on_hand
+  FROM cal
+)
+SELECT pos.*, i.unit_price, round(pos.on_hand * i.unit_price, 2)::DECIMAL(18,2) AS value
+FROM pos LEFT JOIN item i ON i.item_id = pos.item_id
+"""
+
 REALIGNED_ON_HAND_SQL = """
 SELECT * FROM (""" + RECALCULATED_ON_HAND_SQL + """) r
 WHERE EXISTS (SELECT 1 FROM stock_ledger sl WHERE sl.branch_code = r.branch_code AND sl.item_id = r.item_id

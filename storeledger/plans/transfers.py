@@ -30,6 +30,14 @@ def transfer_posting(spark: SparkSession, folder: str) -> DataFrame:
     return T.post_pending_transfers(t.transfer, t.transfer_line)
 
 
+def transfer_ledger_posting(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination ledger rows that posting the pending transfers appends."""
+    t = Tables(spark, folder)
+    posted = T.post_pending_transfers(t.transfer, t.transfer_line)
+    return T.post_transfers_to_ledger(posted, t.transfer_line, t.stock_ledger).select(
+        "branch_code", "item_id", "ledger_no", "txn_date", "source_no", "qty_in", "qty_out", "on_hand")
+
+
 def transfer_recosting(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of recent warehouse transfers repriced at the current item cost."""
     t = Tables(spark, folder)
@@ -74,6 +82,36 @@ WHERE t.status NOT IN ('2', '3', '4')
 GROUP BY t.transfer_no, t.destination, t.txn_date
 """
 
+TRANSFER_LEDGER_POSTING_SQL = """
+WITH posted AS (
+  SELECT t.transfer_no, t.destination, t.txn_date FROM transfer t
+  WHERE t.status IS NOT NULL AND t.status NOT IN ('2', '3', '4') AND t.destination IS NOT NULL
+    AND EXISTS (SELECT 1 FROM transfer_line l WHERE l.transfer_no = t.transfer_no)
+),
+mv AS (
+  SELECT p.destination AS branch_code, l.item_id, p.txn_date, p.transfer_no AS source_no, l.entry_no,
+         l.quantity::DECIMAL(18,4) AS qty_in
+  FROM posted p JOIN transfer_line l ON l.transfer_no = p.transfer_no
+  WHERE l.item_id IS NOT NULL
+),
+fresh AS (
+  SELECT * FROM mv WHERE NOT EXISTS (
+    SELECT 1 FROM stock_ledger sl
+    WHERE sl.branch_code = mv.branch_code AND sl.item_id = mv.item_id AND sl.source_no = mv.source_no)
+),
+last AS (
+  SELECT branch_code, item_id, max(ledger_no) AS last_no, arg_max(on_hand, ledger_no) AS last_on_hand
+  FROM stock_ledger GROUP BY branch_code, item_id
+)
+SELECT f.branch_code, f.item_id, coalesce(last.last_no, 0) + row_number() OVER w AS ledger_no,
+       f.txn_date, f.source_no, f.qty_in, 0::DECIMAL(18,4) AS qty_out,
+       (coalesce(last.last_on_hand, 0) + sum(coalesce(f.qty_in, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(18,4)
+         AS on_hand
+FROM fresh f LEFT JOIN last ON last.branch_code = f.branch_code AND last.item_id = f.item_id
+WINDOW w AS (PARTITION BY f.branch_code, f.item_id
+             ORDER BY f.txn_date NULLS FIRST, f.source_no NULLS FIRST, f.entry_no NULLS FIRST, f.qty_in NULLS FIRST)
+"""
+
 _RECOST_SELECTED_SQL = """
 WITH sel AS (
   SELECT * FROM transfer
