@@ -12,7 +12,7 @@ its own key; only the final per-(branch, item) sums shuffle on that key, after m
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,18 +169,27 @@ def consumption_rows(totals: DataFrame, item: DataFrame, item_component: DataFra
         .alias("quantity"))
 
 
-class ConsumptionBasis(NamedTuple):
-    totals: DataFrame
-    exploded: DataFrame
-    consumption: DataFrame
+class ConsumptionBasis:
+    """Totals, recipe expansion and consumption rows for the given (already selected) sales.  Each part is
+    planned on first use, so a query reading only the totals runs none of the recipe size checks."""
+
+    def __init__(self, sales: DataFrame, sale_line: DataFrame, item: DataFrame, item_component: DataFrame):
+        self._item, self._item_component = item, item_component
+        self.totals = sale_item_totals(sales, sale_line, item)
+
+    @cached_property
+    def exploded(self) -> DataFrame:
+        return explode_bom(self.totals, self._item_component, self._item)
+
+    @cached_property
+    def consumption(self) -> DataFrame:
+        return consumption_rows(self.totals, self._item, self._item_component)
 
 
 def consumption_basis(sales: DataFrame, sale_line: DataFrame, item: DataFrame,
                       item_component: DataFrame) -> ConsumptionBasis:
     """Totals, recipe expansion and consumption rows for the given (already selected) sales."""
-    totals = sale_item_totals(sales, sale_line, item)
-    exploded = explode_bom(totals, item_component, item)
-    return ConsumptionBasis(totals, exploded, consumption_rows(totals, item, item_component))
+    return ConsumptionBasis(sales, sale_line, item, item_component)
 
 
 def branch_item_consumption(consumption: DataFrame) -> DataFrame:
