@@ -87,15 +87,18 @@ def sale_item_totals(sales: DataFrame, sale_line: DataFrame, item: DataFrame) ->
             .withColumn("has_bom", F.coalesce(F.col("has_bom"), F.lit(False))))
 
 
-def recipe_rows(item_component: DataFrame, item: DataFrame) -> DataFrame:
-    """Recipe rows with a ``usable`` flag: a known component and a quantity.  Bounded by the catalog and
-    broadcast after a size check."""
+def recipe_rows(item_component: DataFrame, item: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Recipe rows with a ``usable`` flag: a known component and a quantity.  Bounded by the catalog and, with
+    ``broadcast``, broadcast after a size check (callers that broadcast a larger table built from these rows
+    pass False, so the rows are counted once, as part of that table)."""
     known = item.select(F.col("item_id").alias("_known"))
+    if broadcast:
+        known = bounded_broadcast(known)
     rows = (item_component.select("item_id", "entry_no", "component_id", F.col("quantity").alias("recipe_qty"))
-            .join(bounded_broadcast(known), F.col("component_id") == F.col("_known"), "left")
+            .join(known, F.col("component_id") == F.col("_known"), "left")
             .withColumn("usable", F.col("_known").isNotNull() & F.col("recipe_qty").isNotNull())
             .drop("_known"))
-    return bounded_broadcast(rows)
+    return bounded_broadcast(rows) if broadcast else rows
 
 
 def explode_bom(totals: DataFrame, item_component: DataFrame, item: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def consumption_map(item: DataFrame, item_component: DataFrame) -> DataFrame:
     direct = flags.filter(~F.col("has_bom")).select(
         "item_id", F.col("item_id").alias("consumed_id"), F.lit(1).cast(Q18).alias("factor"),
         F.lit("direct").alias("kind"))
-    rows = recipe_rows(item_component, item).filter("usable")
+    rows = recipe_rows(item_component, item, broadcast=False).filter("usable")
     bom = rows.join(flags.filter("has_bom").select("item_id"), "item_id", "left_semi").select(
         "item_id", F.col("component_id").alias("consumed_id"), F.col("recipe_qty").cast(Q18).alias("factor"),
         F.lit("bom").alias("kind"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeledger.functions import bounded_broadcast
+from storeledger.operators.ledger import post_movements
 
 Q18 = DecimalType(18, 4)
 ADJUSTMENT_SHEET, BARCODE_COLUMN, QUANTITY_COLUMN = 1, 0, 5  # where the adjustment workbooks keep their data
@@ -47,6 +48,30 @@ def import_adjustments(rows: DataFrame, item: DataFrame, txn_date: str, barcode_
     return headers, lines, rejects
 
 
+def workbook_stem(path_col: str = "path"):
+    """The workbook's file name without its extension and without a '-n' suffix added on a name clash."""
+    return F.regexp_extract(file_name(path_col), r"^(.*?)(-\d+)?\.[^.]*$", 1)
+
+
+def adjustment_movements(lines: DataFrame, txn_date: str, branch: str | None = None) -> DataFrame:
+    """Stock movements of imported adjustment lines: a credit leaves stock (``qty_out``), a debit adds to it
+    (``qty_in``).  Each line moves stock at ``branch``, or, with none given, at the branch its workbook is
+    named after; the workbook's file name is the source document, so importing the same file again posts
+    nothing new.  ``row_no`` orders lines of one workbook."""
+    where = F.lit(branch) if branch else workbook_stem()
+    return lines.select(where.alias("branch_code"), "item_id", F.lit(txn_date).cast("date").alias("txn_date"),
+                        file_name().alias("source_no"), "row_no",
+                        F.col("debit_qty").cast(Q18).alias("qty_in"), F.col("credit_qty").cast(Q18).alias("qty_out"))
+
+
+def post_adjustments(lines: DataFrame, stock_ledger: DataFrame, txn_date: str,
+                     branch: str | None = None) -> DataFrame:
+    """New ledger rows for imported adjustment lines, continuing each key's ledger number and balance in
+    (date, file, row) order."""
+    return post_movements(adjustment_movements(lines, txn_date, branch), stock_ledger,
+                          order=("txn_date", "source_no", "row_no"))
+
+
 def load_unit_conversions(rows: DataFrame) -> DataFrame:
     """Typed (parent id, parent quantity, factor, child id, child quantity) rows from conversion workbooks; no
     conversion arithmetic is applied.  Rows whose quantities are not numbers get nulls there."""

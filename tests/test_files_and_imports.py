@@ -35,6 +35,26 @@ def test_adjustment_import_signs_and_rejects(spark, scratch_dir):
     assert (h.remark, h.lines) == ("count-b001.xlsx", 2)
 
 
+def test_adjustments_post_to_the_branch_named_by_the_workbook(spark):
+    lines = spark.createDataFrame(
+        [("/in/B001.xlsx", 3, "A", D("2"), D("0")), ("/in/B001.xlsx", 2, "A", D("0"), D("5")),
+         ("/in/B001-2.xlsx", 1, "A", D("1"), D("0")), ("/in/B002.xlsx", 1, "A", D("4"), D("0")),
+         ("/in/B002.xlsx", 2, "B", D("0"), D("1.5"))],
+        "path string, row_no int, item_id string, credit_qty decimal(18,4), debit_qty decimal(18,4)")
+    ledger = spark.createDataFrame(
+        [("B001", "A", 7, "SO1", D("10")), ("B002", "A", 1, "B002.xlsx", D("3"))],
+        "branch_code string, item_id string, ledger_no bigint, source_no string, on_hand decimal(18,4)")
+    got = I.post_adjustments(lines, ledger, "2025-01-01").collect()
+    assert sorted((r.branch_code, r.item_id, r.ledger_no, r.source_no, r.qty_in, r.qty_out, r.on_hand)
+                  for r in got) == [
+        ("B001", "A", 8, "B001-2.xlsx", D("0.0000"), D("1.0000"), D("9.0000")),
+        ("B001", "A", 9, "B001.xlsx", D("5.0000"), D("0.0000"), D("14.0000")),
+        ("B001", "A", 10, "B001.xlsx", D("0.0000"), D("2.0000"), D("12.0000")),
+        ("B002", "B", 1, "B002.xlsx", D("1.5000"), D("0.0000"), D("1.5000"))]
+    assert {r.branch_code for r in I.post_adjustments(lines, ledger, "2025-01-01", branch="W001").collect()} == {
+        "W001"}
+
+
 def test_unit_conversions_are_typed(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "in"))
     with open(os.path.join(scratch_dir, "in", "conv.xlsx"), "wb") as fh:
