@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions import bounded_broadcast, char_at, set_char
-from storeledger.functions.windows import running_totals
+from storeledger.functions.windows import global_row_number
 
 CANONICAL_PREFIX = "POS"
 TEMP_MARK = "X"  # 7th character of a temporary id
@@ -97,16 +97,16 @@ def temp_items(item: DataFrame) -> DataFrame:
 
 def temp_item_report(item: DataFrame, counts: DataFrame) -> DataFrame:
     """Active temporary items for review: barcode with position 7 reset to '0', description, category, modified
-    time, price and usage counts, numbered by (description, sale lines, id).  The numbering is a running count
-    bucketed by the description's first characters, so no single task orders the whole report."""
+    time, price and usage counts, numbered by (description, sale lines, id).  The numbering is a global row
+    number over range partitions, so no single task orders the whole report, however many items share a
+    description."""
     sel = temp_items(item).select(
         "item_id", set_char("barcode", MARK_POSITION, "0").alias("barcode"), "description", "category",
         "modified_at", "selling_price").join(counts, "item_id", "left")
     sel = sel.withColumn("sale_lines", F.coalesce("sale_lines", F.lit(0)).cast("bigint")).withColumn(
         "stock_rows", F.coalesce("stock_rows", F.lit(0)).cast("bigint"))
-    numbered = running_totals(sel, [], ["description", "sale_lines", "item_id"], F.lit(0), number_col="row_no",
-                              total_col="_unused", bucket=F.substring("description", 1, 2))
-    return numbered.select(F.col("row_no").cast("bigint"), "item_id", "barcode", "description", "category",
+    numbered = global_row_number(sel, ["description", "sale_lines", "item_id"], out_col="row_no")
+    return numbered.select("row_no", "item_id", "barcode", "description", "category",
                            "modified_at", "selling_price", "sale_lines", "stock_rows")
 
 

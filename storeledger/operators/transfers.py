@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeledger.functions import bounded_broadcast, round_money
-from storeledger.functions.windows import running_totals
+from storeledger.functions.windows import global_row_number
 from storeledger.operators.ledger import post_movements
 
 Q18 = DecimalType(18, 4)
 M18 = DecimalType(18, 2)
 POSTED, CANCELLED, VOID, UNUSED, OPEN = "2", "3", "4", "5", "0"
 NOT_USED = " NOT USED"  # appended to the remark of a cancelled stale order
-ITEM_BUCKET_CHARS = 4  # leading item-id characters that bucket a warehouse's lines for numbering
 
 
 def stock_on_hand(item: DataFrame, branch_stock: DataFrame, item_types: list[str] | None = None,
@@ -53,13 +52,11 @@ def warehouse_routes(branch: DataFrame, warehouse_prefix: str = "W", store_prefi
 
 def transfer_all_stock(on_hand: DataFrame, routes: DataFrame) -> DataFrame:
     """Lines of one unposted transfer per routed warehouse with stock: every positive on-hand item, numbered
-    from 1 in item order.  The numbering is a running count bucketed by the item id's leading characters, so
-    a warehouse stocking most of the catalog is still numbered by many tasks."""
+    from 1 in item order.  The numbering runs over range partitions of (warehouse, item), so a warehouse
+    stocking most of the catalog is still numbered by many tasks."""
     lines = on_hand.join(bounded_broadcast(routes), on_hand["branch_code"] == routes["origin"], "inner")
-    numbered = running_totals(lines, ["origin"], ["item_id"], F.lit(0), number_col="line_no",
-                              total_col="_unused", bucket=F.substring("item_id", 1, ITEM_BUCKET_CHARS))
-    return numbered.select("origin", "destination", F.lit(OPEN).alias("status"),
-                           F.col("line_no").cast("bigint"), "item_id",
+    numbered = global_row_number(lines, ["item_id"], out_col="line_no", keys=["origin"])
+    return numbered.select("origin", "destination", F.lit(OPEN).alias("status"), "line_no", "item_id",
                            F.col("on_hand").cast(Q18).alias("quantity"))
 
 
