@@ -83,25 +83,31 @@ def ledger_bucket(col: str = "ledger_no") -> Column:
 
 
 def global_row_number(df: DataFrame, order: list[str], out_col: str = "row_no", keys: list[str] | None = None,
-                      partitions: int | None = None) -> DataFrame:
+                      few_keys: bool = False, partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: 1, 2, ... in ``order`` (ascending, nulls first) over the whole table, or per ``keys``
-    when given, without ordering the table, or any one key, in one task.
-
-    Rows are range-partitioned on (keys, order): equal values share a range, Spark samples the boundaries so
-    ranges hold similar numbers of rows, and a key with many rows spans several ranges.  Rows are numbered
-    within each (key, range) and offset by the key's row count in earlier ranges, taken from a table with one
-    row per (key, range) -- at most the number of keys plus the number of ranges.  ``order`` should be a
-    total order within a key; rows that tie get consecutive numbers in either order.
+    when given, with a single shuffle and without ordering the table, or any one key, in one task.
+
+    Rows are range-partitioned on (keys, order) -- equal values share a range, Spark samples the boundaries so
+    ranges hold similar numbers of rows, and a key with many rows spans several ranges -- and sorted within
+    each range, where a row's position comes from ``monotonically_increasing_id``.  A row's number is its
+    position less the position of its (key, range)'s first row, plus the key's row count in earlier ranges.
+    Those offsets form a table with one row per (key, range): at most the number of keys plus the number of
+    ranges.  It is broadcast without keys, or with ``few_keys`` (the caller's keys come from a size-checked
+    dimension); otherwise it is joined by key and adaptive execution broadcasts it when it turns out small.
+    ``order`` should be a total order within a key; rows that tie get consecutive numbers in either order.
     """
     keys = list(keys or [])
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_range", F.spark_partition_id())
-    sizes = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    part = F.spark_partition_id()
+    ranged = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn("_range", part)
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
+    sizes = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = _by_key(keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    if not keys:
-        offsets = F.broadcast(offsets)  # one row per range
-    within = Window.partitionBy(*keys, "_range").orderBy(*order)
+    offsets = sizes.select(*keys, "_range", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    if few_keys or not keys:
+        offsets = F.broadcast(offsets)
     out = _join_offsets(ranged, offsets, [*keys, "_range"])
-    return out.withColumn(out_col, (F.row_number().over(within) + F.col("_before")).cast("bigint")).drop(
-        "_range", "_before")
+    number = F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)
+    return out.withColumn(out_col, number.cast("bigint")).drop("_range", "_pos", "_first", "_before")

@@ -55,7 +55,7 @@ def transfer_all_stock(on_hand: DataFrame, routes: DataFrame) -> DataFrame:
     from 1 in item order.  The numbering runs over range partitions of (warehouse, item), so a warehouse
     stocking most of the catalog is still numbered by many tasks."""
     lines = on_hand.join(bounded_broadcast(routes), on_hand["branch_code"] == routes["origin"], "inner")
-    numbered = global_row_number(lines, ["item_id"], out_col="line_no", keys=["origin"])
+    numbered = global_row_number(lines, ["item_id"], out_col="line_no", keys=["origin"], few_keys=True)
     return numbered.select("origin", "destination", F.lit(OPEN).alias("status"), "line_no", "item_id",
                            F.col("on_hand").cast(Q18).alias("quantity"))
 
