@@ -27,40 +27,44 @@ def _bucketed(df: DataFrame, order: list[str], bucket: Column | None) -> tuple[D
     return df.withColumn("_bucket", bucket), "_bucket"
 
 
-def _join_offsets(df: DataFrame, offsets: DataFrame, on: list[str]) -> DataFrame:
-    """Join each row to its (key, bucket) offsets, matching nulls to nulls so that a row with a null key or
-    bucket keeps its place instead of being dropped."""
-    renamed = offsets.select(*[F.col(c).alias(f"_on{i}") for i, c in enumerate(on)],
-                             *[c for c in offsets.columns if c not in on])
-    cond = [F.col(c).eqNullSafe(F.col(f"_on{i}")) for i, c in enumerate(on)]
-    return df.join(renamed, cond, "inner").drop(*[f"_on{i}" for i in range(len(on))])
+def _with_match_columns(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add two never-null columns per column of ``cols`` (its value as text, or '' when null, and whether it is
+    null), so that a plain equi-join on them matches nulls to nulls.  Joining and then windowing on the same
+    added columns lets the window reuse the join's partitioning instead of shuffling again."""
+    names = []
+    for i, c in enumerate(cols):
+        df = (df.withColumn(f"_mv{i}", F.coalesce(F.col(c).cast("string"), F.lit("")))
+                .withColumn(f"_mn{i}", F.col(c).isNull()))
+        names += [f"_mv{i}", f"_mn{i}"]
+    return df, names
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str], value: str | Column,
                    number_col: str = "seq", total_col: str = "running",
                    bucket: Column | None = None) -> DataFrame:
     """Add ``number_col`` (1, 2, ... per key in ``order``) and ``total_col`` (running sum of ``value`` up to
-    and including the row; nulls count as 0).
+    and including the row; nulls count as 0).  Null keys form a key of their own.
 
     ``bucket`` must never decrease along ``order`` within a key; it defaults to the first ordering column.
     ``order`` must be a total order within a key.
     """
     df, b = _bucketed(df, order, bucket)
     v = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
-    df = df.withColumn("_value", v)
-    per_bucket = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_v"))
-    earlier = _by_key(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    df, match = _with_match_columns(df.withColumn("_value", v), [*keys, b])
+    per_key = match[:2 * len(keys)]
+    per_bucket = df.groupBy(*match, b).agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_v"))
+    earlier = _by_key(per_key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *keys, b,
+        *match,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_v").over(earlier), F.lit(0)).alias("_v_before"),
     )
-    within = Window.partitionBy(*keys, b).orderBy(*order)
+    within = Window.partitionBy(*match).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = _join_offsets(df, offsets, [*keys, b])
+    out = df.join(offsets, match, "inner")
     out = (out.withColumn(number_col, F.row_number().over(within) + F.col("_n_before"))
               .withColumn(total_col, F.sum("_value").over(running) + F.col("_v_before")))
-    return out.drop("_n_before", "_v_before", "_value", "_bucket")
+    return out.drop("_n_before", "_v_before", "_value", "_bucket", *match)
 
 
 def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out_col: str,
@@ -68,13 +72,15 @@ def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out
     """Add ``out_col``: the largest ``value`` among the key's rows strictly before each row in ``order``
     (null for the first row).  Bucketing as in ``running_totals``."""
     df, b = _bucketed(df, order, bucket)
-    per_bucket = df.groupBy(*keys, b).agg(F.max(value).alias("_m"))
-    earlier = _by_key(keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, b, F.max("_m").over(earlier).alias("_m_before"))
-    within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = _join_offsets(df, offsets, [*keys, b])
+    df, match = _with_match_columns(df, [*keys, b])
+    per_key = match[:2 * len(keys)]
+    per_bucket = df.groupBy(*match, b).agg(F.max(value).alias("_m"))
+    earlier = _by_key(per_key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*match, F.max("_m").over(earlier).alias("_m_before"))
+    within = Window.partitionBy(*match).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = df.join(offsets, match, "inner")
     out = out.withColumn(out_col, F.greatest(F.max(value).over(within), F.col("_m_before")))
-    return out.drop("_m_before", "_bucket")
+    return out.drop("_m_before", "_bucket", *match)
 
 
 def ledger_bucket(col: str = "ledger_no") -> Column:
@@ -102,12 +108,13 @@ def global_row_number(df: DataFrame, order: list[str], out_col: str = "row_no",
     ranged = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
               .withColumn("_range", part)
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
-    sizes = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = _by_key(keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_range", "_first",
+    ranged, match = _with_match_columns(ranged, keys)
+    sizes = ranged.groupBy(*match, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = _by_key(match).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*match, "_range", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     if few_keys or not keys:
         offsets = F.broadcast(offsets)
-    out = _join_offsets(ranged, offsets, [*keys, "_range"])
+    out = ranged.join(offsets, [*match, "_range"], "inner")
     number = F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)
-    return out.withColumn(out_col, number.cast("bigint")).drop("_range", "_pos", "_first", "_before")
+    return out.withColumn(out_col, number.cast("bigint")).drop("_range", "_pos", "_first", "_before", *match)

@@ -257,30 +257,26 @@ def ledger_balance_audit(branch_stock: DataFrame, stock_ledger: DataFrame) -> Da
     """Keys whose recorded stock disagrees with the ledger, out-of-order ledger rows, and ledger keys with no
     stock row."""
     recalc = recalculated_on_hand(branch_stock, stock_ledger)
-    flagged = max_before(stock_ledger.select(*KEY, "ledger_no", "txn_date"), KEY, ["ledger_no"], "txn_date",
-                         "_latest_before", bucket=ledger_bucket())
-    per_key = (flagged.groupBy(*KEY).agg(
-        F.count_if(F.col("txn_date") < F.col("_latest_before")).alias("out_of_order"))
-        .join(stock_ledger.groupBy(*KEY).agg(
-            F.max_by("on_hand", F.struct("txn_date", "ledger_no")).alias("last_ledger_on_hand")), KEY))
-    stock_keys = branch_stock.select(*KEY)
-    matched = (recalc.join(per_key, KEY, "left")
-               .withColumn("out_of_order", F.coalesce("out_of_order", F.lit(0)).cast("bigint")))
-    mismatch = matched.filter(
+    flagged = max_before(stock_ledger.select(*KEY, "ledger_no", "txn_date", "on_hand"), KEY, ["ledger_no"],
+                         "txn_date", "_latest_before", bucket=ledger_bucket())
+    per_key = flagged.groupBy(*KEY).agg(
+        F.count_if(F.col("txn_date") < F.col("_latest_before")).alias("out_of_order"),
+        F.max_by("on_hand", F.struct("txn_date", "ledger_no")).alias("last_ledger_on_hand"))
+    # One full outer join serves both findings: stock rows that disagree, and ledger keys with no stock row.
+    joined = recalc.withColumn("_stock", F.lit(True)).join(per_key, KEY, "full_outer")
+    has_stock = F.col("_stock").isNotNull()
+    out_of_order = F.coalesce("out_of_order", F.lit(0)).cast("bigint")
+    mismatch = has_stock & (
         (F.col("old_on_hand") != F.col("new_on_hand"))
         | (F.col("last_ledger_on_hand").isNotNull() & (F.col("last_ledger_on_hand") != F.col("new_on_hand")))
-        | (F.col("out_of_order") > 0))
-    mismatch = mismatch.select(
+        | (out_of_order > 0))
+    found = joined.filter(mismatch | ~has_stock)
+    return found.select(
         *KEY, F.col("old_on_hand").alias("on_hand"), "new_on_hand",
         F.col("last_ledger_on_hand").cast(Q18).alias("last_ledger_on_hand"),
-        (F.col("old_on_hand") - F.col("new_on_hand")).cast(Q18).alias("difference"), "out_of_order",
-        F.lit("mismatch").alias("reason"))
-    orphans = per_key.join(stock_keys, KEY, "left_anti").select(
-        *KEY, F.lit(None).cast(Q18).alias("on_hand"), F.lit(None).cast(Q18).alias("new_on_hand"),
-        F.col("last_ledger_on_hand").cast(Q18).alias("last_ledger_on_hand"),
-        F.lit(None).cast(Q18).alias("difference"), F.col("out_of_order").cast("bigint"),
-        F.lit("no_stock_row").alias("reason"))
-    return mismatch.unionByName(orphans)
+        (F.col("old_on_hand") - F.col("new_on_hand")).cast(Q18).alias("difference"),
+        F.when(has_stock, out_of_order).otherwise(F.col("out_of_order").cast("bigint")).alias("out_of_order"),
+        F.when(has_stock, F.lit("mismatch")).otherwise(F.lit("no_stock_row")).alias("reason"))
 
 
 def ledger_to_stock(branch_stock: DataFrame, stock_ledger: DataFrame) -> DataFrame:
