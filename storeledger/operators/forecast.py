@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.session import ensure_checkpoint_dir
+
 PAIR = ["branch_code", "item_id"]
 RECENT_WINDOWS = (28, 91)
 
@@ -91,7 +93,12 @@ def demand_forecast(actuals: DataFrame, train_start: str, train_end: str, horizo
     rows dated within the training days are used."""
     train = actuals.filter(F.col("txn_date").between(F.lit(train_start).cast("date"),
                                                      F.lit(train_end).cast("date")))
-    model = model or choose_model(train, train_start, train_end)
+    if model is None:
+        # choosing a model reads the daily actuals twice and the final fit once more; writing them once to
+        # the shared checkpoint folder keeps the sales behind them from being aggregated three times
+        ensure_checkpoint_dir(train.sparkSession)
+        train = train.checkpoint()
+        model = choose_model(train, train_start, train_end)
     pairs, factors = _fit(train, train_start, train_end)
     grid = _grid(pairs, factors, horizon_start, horizon_end)
     forecast = F.greatest(F.coalesce(_candidates()[model], F.lit(0.0)), F.lit(0.0))
