@@ -20,15 +20,22 @@ MARK_POSITION = 7
 ID_LENGTH = 12
 
 
-def reference_counts(item: DataFrame, dependents: dict[str, DataFrame]) -> DataFrame:
+def reference_counts(item: DataFrame, dependents: dict[str, DataFrame], only: DataFrame | None = None) -> DataFrame:
     """Per catalog item, the number of rows referring to it in each dependent table (one column per entry of
-    ``dependents``, named by its key).  Counts are true counts taken per table; ids compare exactly."""
+    ``dependents``, named by its key).  Counts are true counts taken per table; ids compare exactly.
+
+    ``only`` (rows of the catalog) limits the result to those items.  Each dependent table is then cut to the
+    rows naming one of them before anything is shuffled, so rows about other items are never aggregated."""
+    targets = item.select("item_id") if only is None else only.select("item_id")
+    keep = None if only is None else bounded_broadcast(targets.select(F.col("item_id").alias("_keep")))
     tagged = None
     for name, df in dependents.items():
         part = df.select("item_id", F.lit(name).alias("_table"))
+        if keep is not None:
+            part = part.join(keep, part["item_id"] == keep["_keep"], "left_semi")
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = tagged.groupBy("item_id").agg(*[F.count_if(F.col("_table") == n).alias(n) for n in dependents])
-    out = item.select("item_id").join(counts, "item_id", "left")
+    out = targets.join(counts, "item_id", "left")
     return out.select("item_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in dependents])
 
 

@@ -51,14 +51,15 @@ def temp_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def temp_item_report(spark: SparkSession, folder: str) -> DataFrame:
     """Active temporary items with usage counts, numbered for manual review."""
     t = Tables(spark, folder)
-    return K.temp_item_report(t.item, K.reference_counts(t.item, _dependents(t)))
+    return K.temp_item_report(t.item, K.reference_counts(t.item, _dependents(t), only=K.temp_items(t.item)))
 
 
 def temp_item_export(spark: SparkSession, folder: str) -> DataFrame:
     """The review report of active temporary items, exported as a workbook to a new run folder."""
     from storeledger.session import new_run_folder
     t = Tables(spark, folder)
-    report = K.temp_item_report(t.item, K.reference_counts(t.item, _dependents(t))).persist()
+    counts = K.reference_counts(t.item, _dependents(t), only=K.temp_items(t.item))
+    report = K.temp_item_report(t.item, counts).persist()
     manifest, _next_item = K.export_temp_items(report, t.item, new_run_folder(spark, "temp-item-export"))
     manifest.collect()
     return report
