@@ -2,12 +2,14 @@
 and the list of files still to deliver.
 
 Files go to ``<root>/<tenant>/<year>/<file name>``: report names carry no year, so the year folder keeps a
-name from repeating.  Rewriting a file gives the same bytes, so a retried task is harmless.
+name from repeating.  Rewriting a file gives the same bytes, so a retried task is harmless; each file is
+written to a hidden part file and renamed into place, so a reader never sees half a report.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,8 +37,10 @@ def write_report_files(files: DataFrame, root: str) -> DataFrame:
                 os.makedirs(folder, exist_ok=True)
                 path = os.path.join(folder, name)
                 data = content.encode("utf-8")
-                with open(path, "wb") as fh:
+                part = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.part")
+                with open(part, "xb") as fh:
                     fh.write(data)
+                os.replace(part, path)
                 out.append((tenant, terminal, str(day), name, path, len(data)))
             yield pd.DataFrame(out, columns=MANIFEST.names)
 

@@ -5,13 +5,16 @@ into positional rows ``(path, sheet, row_no, cells)``; cells are text (or null)
 ``try_cast``.  A workbook is decoded whole inside one task, since a zip archive cannot be split.
 
 Writing: rows are grouped by the caller's key and each group becomes one workbook, written by the task that
-holds the group into a folder every executor can reach.  A name that already exists gets a ``-n`` suffix;
-files are created exclusively, so two tasks never overwrite each other.
+holds the group into a folder every executor can reach.  A name that already holds a different workbook gets
+a ``-n`` suffix, and nothing is ever overwritten.  A workbook is written to a hidden part file and then linked
+under its name in one step, so readers never see half a file; a name that already holds the same bytes is the
+same workbook, written by an earlier attempt of the task, and is kept, so a retried task adds no copy.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,16 +53,27 @@ MANIFEST = StructType([StructField("workbook", StringType()), StructField("path"
                        StructField("rows", LongType())])
 
 
-def _exclusive(folder: str, name: str) -> tuple[str, object]:
-    """Create ``name`` (or ``name-1``, ``name-2`` ... when taken) exclusively in ``folder``."""
+def _publish(folder: str, name: str, data: bytes) -> str:
+    """Store ``data`` as ``name`` (or ``name-1``, ``name-2`` ... when taken by other bytes) in ``folder`` and
+    return its path; a name already holding exactly ``data`` is returned as it is."""
     stem, ext = os.path.splitext(name)
-    n = 0
-    while True:
-        candidate = os.path.join(folder, f"{stem}{'' if n == 0 else f'-{n}'}{ext}")
-        try:
-            return candidate, open(candidate, "xb")
-        except FileExistsError:
-            n += 1
+    part = os.path.join(folder, f".{stem}.{uuid.uuid4().hex}.part")
+    with open(part, "xb") as fh:
+        fh.write(data)
+    try:
+        n = 0
+        while True:
+            candidate = os.path.join(folder, f"{stem}{'' if n == 0 else f'-{n}'}{ext}")
+            try:
+                os.link(part, candidate)
+                return candidate
+            except FileExistsError:
+                with open(candidate, "rb") as fh:
+                    if fh.read() == data:
+                        return candidate
+                n += 1
+    finally:
+        os.unlink(part)
 
 
 def write_workbooks(rows: DataFrame, by: str, order: list[str], header: list[str], folder: str,
@@ -75,9 +89,7 @@ def write_workbooks(rows: DataFrame, by: str, order: list[str], header: list[str
                 for r in pdf[header].astype(object).itertuples(index=False, name=None)]
         data = xlsx.write_workbook([(sheet_name, ([list(header)] if with_header else []) + body)])
         key = str(pdf[by].iloc[0])
-        path, fh = _exclusive(folder, f"{key}.xlsx")
-        with fh:
-            fh.write(data)
+        path = _publish(folder, f"{key}.xlsx", data)
         return pd.DataFrame({"workbook": [key], "path": [path], "rows": [len(pdf)]})
 
     cols = list(dict.fromkeys([by, *order, *header]))

@@ -97,10 +97,20 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
+class _FixedTimeZip(zipfile.ZipFile):
+    """A zip archive whose entries all carry the same timestamp, so equal sheets give equal bytes."""
+
+    def writestr(self, name, data, *args, **kwargs):
+        info = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
+        info.compress_type = zipfile.ZIP_DEFLATED
+        super().writestr(info, data, *args, **kwargs)
+
+
 def write_workbook(sheets: list[tuple[str, list[list]]]) -> bytes:
-    """A workbook with one sheet per (name, rows); strings are written inline."""
+    """A workbook with one sheet per (name, rows); strings are written inline.  The bytes depend only on the
+    sheets, so a retried task writes the same file."""
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+    with _FixedTimeZip(buf, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" ContentType="application/'
             f'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>' for i in range(len(sheets)))

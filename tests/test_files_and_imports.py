@@ -12,7 +12,7 @@ from storeledger.operators import imports as I
 from storeledger.sources import xlsx
 from storeledger.sources.files import pending_deliveries, write_report_files
 from storeledger.sources.responses import decrypt_payloads, parse_envelopes
-from storeledger.sources.workbooks import read_workbooks
+from storeledger.sources.workbooks import read_workbooks, write_workbooks
 
 D = Decimal
 
@@ -129,3 +129,23 @@ def test_stock_on_hand_names_from_lookups(spark):
     brands = spark.createDataFrame([("BR1", "Acme")], "code string, name string")
     rows = stock_on_hand(item, stock, lookups={"brand_id": brands}).collect()
     assert [(r.branch_code, r.ledger_no, r.brand_id_name) for r in rows] == [("B001", 0, "Acme")]
+
+
+def test_rewriting_a_workbook_adds_no_copy_but_other_bytes_get_a_new_name(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "books")
+    rows = spark.createDataFrame([("B001", 1, "A"), ("B001", 2, "B")], "branch string, n int, item string")
+
+    def write(df):
+        return {(r.workbook, os.path.basename(r.path), r.rows)
+                for r in write_workbooks(df, "branch", ["n"], ["n", "item"], folder).collect()}
+
+    first = write(rows)
+    again = write(rows)  # the same group written a second time, as a retried task does
+    assert first == again == {("B001", "B001.xlsx", 2)}
+    assert sorted(f for f in os.listdir(folder)) == ["B001.xlsx"]
+    other = write(rows.filter("n = 1"))
+    assert other == {("B001", "B001-1.xlsx", 1)}
+    assert sorted(os.listdir(folder)) == ["B001-1.xlsx", "B001.xlsx"]
+    got = read_workbooks(spark, folder).filter("row_no > 1").select("path", "cells").collect()
+    assert sorted((os.path.basename(r.path), tuple(r.cells)) for r in got) == [
+        ("B001-1.xlsx", ("1", "A")), ("B001.xlsx", ("1", "A")), ("B001.xlsx", ("2", "B"))]
