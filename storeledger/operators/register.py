@@ -36,19 +36,28 @@ def daily_totals(shift_summary: DataFrame, measures: list[str] | None = None) ->
         F.count(F.lit(1)).alias("shifts"), *[F.sum(m).alias(m) for m in measures])
 
 
-def previous_accumulated_sales(shift_summary: DataFrame) -> DataFrame:
-    """Per closed (terminal, day): accumulated sales of the terminal's shift closed last on any strictly earlier
-    day (ties to the larger amount; null amounts count as 0), or 0.  An older day closed later wins, so this is a
-    running maximum of (closed_at, amount) over earlier days, not a lag."""
-    closed = closed_shifts(shift_summary)
-    best = F.when(F.col("closed_at").isNotNull(),
+def _latest_close() -> Column:
+    """Per closed shift: (closed time, accumulated sales) for picking the shift closed last; null amounts
+    count as 0 and a shift without a closing time takes no part."""
+    return F.when(F.col("closed_at").isNotNull(),
                   F.struct(F.col("closed_at").alias("t"),
                            F.coalesce(F.col("accumulated_sales"), F.lit(0)).cast(M18).alias("a")))
-    days = closed.groupBy(*DAY).agg(F.max(best).alias("_best"))
+
+
+def _accumulated_before(latest: str) -> Column:
+    """Over a daily table with one row per (terminal, day) carrying ``latest`` (see ``_latest_close``): the
+    amount of the latest close on any strictly earlier day, or 0."""
     earlier = Window.partitionBy("terminal_id").orderBy("business_date").rowsBetween(
         Window.unboundedPreceding, -1)
-    return days.select(*DAY, F.coalesce(F.max("_best").over(earlier)["a"], F.lit(0)).cast(M18)
-                       .alias("previous_accumulated"))
+    return F.coalesce(F.max(latest).over(earlier)["a"], F.lit(0)).cast(M18)
+
+
+def previous_accumulated_sales(shift_summary: DataFrame) -> DataFrame:
+    """Per closed (terminal, day): accumulated sales of the terminal's shift closed last on any strictly earlier
+    day (ties to the larger amount; null amounts count as 0), or 0.  An older day closed later wins, so this is a
+    running maximum of (closed_at, amount) over earlier days, not a lag."""
+    days = closed_shifts(shift_summary).groupBy(*DAY).agg(F.max(_latest_close()).alias("_best"))
+    return days.select(*DAY, _accumulated_before("_best").alias("previous_accumulated"))
 
 
 def terminal_lookup(terminal: DataFrame) -> DataFrame:
@@ -77,13 +86,24 @@ def _vat_part(c: Column) -> Column:
 
 
 def z_reading(shift_summary: DataFrame, terminal: DataFrame, start: str, end: str) -> DataFrame:
-    """Report values for every terminal with a tenant id and every closed day in [start, end].  The as-of
-    values are computed over all days before the range is applied."""
-    totals = daily_totals(shift_summary)
-    prev = previous_accumulated_sales(shift_summary)
-    ctr = end_of_day_counters(shift_summary, terminal)
-    term = terminal_lookup(terminal).filter(~is_blank("tenant_id"))
-    day = (totals.join(term, "terminal_id", "inner").join(prev, DAY, "left").join(ctr, DAY, "left")
+    """Report values for every terminal with a tenant id and every closed day in [start, end].
+
+    The shifts are aggregated once per (terminal, day), together with each day's latest close.  The as-of
+    values are windows over that daily table, computed over all days before the range is applied: previous
+    accumulated sales per terminal, and the counter per branch, where the number of the branch's later closed
+    days is the dense rank of the day, latest first, less one.  A terminal without a branch gets no counter
+    (shown as 0), as in ``end_of_day_counters``."""
+    measures = MONEY_MEASURES + COUNT_MEASURES
+    days = closed_shifts(shift_summary).groupBy(*DAY).agg(
+        F.count(F.lit(1)).alias("shifts"), *[F.sum(m).alias(m) for m in measures],
+        F.max(_latest_close()).alias("_best"))
+    days = days.withColumn("previous_accumulated", _accumulated_before("_best")).drop("_best")
+    term = terminal_lookup(terminal)
+    later = Window.partitionBy("terminal_branch").orderBy(F.col("business_date").desc())
+    later_days = F.when(F.col("terminal_branch").isNotNull(), F.dense_rank().over(later) - 1)
+    counter = F.when(F.col("eod_counter").isNull(), F.lit(0)).otherwise(F.col("eod_counter") - later_days)
+    day = (days.join(term, "terminal_id", "inner").withColumn("counter", counter.cast("bigint"))
+           .filter(~is_blank("tenant_id"))
            .filter(F.col("business_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
 
     def z(c):
