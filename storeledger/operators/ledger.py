@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType
 
 from storeledger.functions import bounded_broadcast, round_money
 from storeledger.functions.windows import ledger_bucket, max_before, running_totals
+from storeledger.session import ensure_checkpoint_dir
 
 KEY = ["branch_code", "item_id"]
 Q18 = DecimalType(18, 4)
@@ -36,16 +37,23 @@ def last_positions(stock_ledger: DataFrame) -> DataFrame:
 
 
 def post_movements(movements: DataFrame, stock_ledger: DataFrame,
-                   order: tuple[str, ...] = ("txn_date", "source_no")) -> DataFrame:
+                   order: tuple[str, ...] = ("txn_date", "source_no"), materialise: bool = True) -> DataFrame:
     """Append movements to the ledger.
 
     ``movements`` has branch_code, item_id, txn_date, source_no, qty_in, qty_out and the ``order`` columns.
     A movement whose source document is already posted to that key is skipped.  The rest are numbered per key
     in ``order`` (a total order within a key) after the key's highest ledger number, and carry the running
     balance from the on-hand of that last row.
+
+    The bucketed numbering reads its input twice (per-bucket sizes, then the numbered rows).  With
+    ``materialise`` the unposted movements are written once to the shared checkpoint folder, so whatever
+    built them (the sales, their de-duplication and recipe expansion) runs once instead of twice.
     """
     posted = stock_ledger.select(*KEY, "source_no").filter(F.col("source_no").isNotNull())
     fresh = movements.join(posted, [*KEY, "source_no"], "left_anti")
+    if materialise:
+        ensure_checkpoint_dir(fresh.sparkSession)
+        fresh = fresh.checkpoint()
     numbered = running_totals(fresh, KEY, list(order), _net(), number_col="seq", total_col="delta")
     return (numbered.join(last_positions(stock_ledger), KEY, "left")
             .withColumn("ledger_no", (F.coalesce("last_no", F.lit(0)) + F.col("seq")).cast("bigint"))
