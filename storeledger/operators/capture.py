@@ -46,7 +46,7 @@ def capture_sales(sale: DataFrame, sale_line: DataFrame, item: DataFrame, item_c
     headers = C.bom_adjustment_headers(lines).withColumn("_prefix", F.substring("sale_no", 1, 4))
     headers = assign_document_numbers(headers, "_prefix", ["txn_date", "sale_no"], year_code,
                                       number_col="adjustment_no", existing=existing_adjustments,
-                                      existing_col="adjustment_no").drop("_prefix")
+                                      existing_col="adjustment_no", materialise=True).drop("_prefix")
     numbered_lines = lines.join(headers.select("sale_no", "adjustment_no"), "sale_no")
     adjustments = headers.select("adjustment_no", "branch_code", "txn_date", "remark", "status", "source_code",
                                  F.col("sale_no").alias("source_no"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.windows import running_totals
+from storeledger.session import ensure_checkpoint_dir
 
 
 def pad_sequence(seq, width: int):
@@ -30,9 +31,16 @@ def highest_sequences(existing: DataFrame, number_col: str, year_code: str, pref
 
 def assign_document_numbers(rows: DataFrame, prefix_col: str, order: list[str], year_code: str,
                             number_col: str = "document_no", existing: DataFrame | None = None,
-                            existing_col: str | None = None, width: int = 6) -> DataFrame:
+                            existing_col: str | None = None, width: int = 6,
+                            materialise: bool = False) -> DataFrame:
     """Add ``number_col`` = prefix + year + sequence, counted per prefix in ``order`` after the highest
-    sequence among ``existing`` numbers (none means start at 1).  ``order`` must be a total order."""
+    sequence among ``existing`` numbers (none means start at 1).  ``order`` must be a total order.
+
+    The running count reads ``rows`` twice (bucket sizes, then numbered rows); with ``materialise`` the rows
+    are written once to the checkpoint folder first, so an expensive pipeline under them runs once."""
+    if materialise:
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint()
     numbered = running_totals(rows, [prefix_col], order, F.lit(1), number_col="_seq", total_col="_unused")
     if existing is not None:
         last = highest_sequences(existing, existing_col or number_col, year_code)

@@ -65,9 +65,10 @@ def bom_adjustment_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """Adjustment numbers for the new recipe adjustments: branch prefix, run year, 6-digit sequence."""
     lines = C.bom_adjustment_lines(_open_basis(Tables(spark, folder)).exploded)
-    headers = C.bom_adjustment_headers(lines).withColumn("prefix", F.substring("sale_no", 1, 4))
+    headers = (C.bom_adjustment_headers(lines)
+               .select("sale_no", "txn_date", F.substring("sale_no", 1, 4).alias("prefix")))
     numbered = assign_document_numbers(headers, prefix_col="prefix", order=["txn_date", "sale_no"],
-                                       year_code=RUN_YEAR, number_col="adjustment_no")
+                                       year_code=RUN_YEAR, number_col="adjustment_no", materialise=True)
     return numbered.select("sale_no", "adjustment_no")
 
 
