@@ -14,6 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
 from storeledger.llm.words import slices, text_bytes
 
@@ -48,14 +49,14 @@ def differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, 1 - moved / (1.25 * BUCKETS))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """The digest (binary) of each text."""
     rows = [row.tobytes() for _, part in slices(texts, 1_000_000) for row in digests(part)]
     return pa.array(rows, pa.binary())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """How alike two digests are: 1 for equal ones, 0 for unrelated ones."""
     full = np.flatnonzero(a.is_valid().to_numpy(zero_copy_only=False) & b.is_valid().to_numpy(zero_copy_only=False))
