@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from storeledger.llm.words import slices, text_bytes
 
-BUCKETS = 1024
+BUCKETS = 256
 LENGTH_WEIGHT = 4  # a doubled length counts as much as this many buckets that moved by one quartile
 
 
@@ -29,7 +29,7 @@ def digests(texts: pa.Array) -> np.ndarray:
     counts = np.zeros((len(sizes), BUCKETS), np.int64)
     if len(data) > 2:
         code = data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:]
-        bucket = (code * np.uint32(2_654_435_761) >> np.uint32(22)).astype(np.int64)
+        bucket = (code * np.uint32(2_654_435_761) >> np.uint32(24)).astype(np.int64)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         inside = owner[:-2] == owner[2:]
         counts = np.bincount(owner[:-2][inside] * BUCKETS + bucket[inside], minlength=counts.size).reshape(counts.shape)
