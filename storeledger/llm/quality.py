@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.labelled import labelled_sample
 from storeledger.llm.words import slices, text_bytes
 
 FILTERS = 16
@@ -114,6 +115,11 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, seed: int = 7) ->
     return net
 
 
+def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Network:
+    """A network fitted on up to ``rows`` labelled documents (``labels`` holds doc_id and quality)."""
+    return fit(*labelled_sample(docs, labels, "quality", rows))
+
+
 def scores(net: Network, texts: pa.Array) -> np.ndarray:
     parts = [_sigmoid(_pooled(net, part) @ net.output[:-1] + net.output[-1]) for _, part in slices(texts, 1_000_000)]
     return np.concatenate([np.zeros(0), *parts])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import bpe
+from storeledger.llm import bpe, language_model, quality, toxicity
 from storeledger.llm.near_duplicates import near_duplicates
 from storeledger.sources.tables import read_table
 
@@ -27,3 +27,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies (85 % of the five-word shingles in common), and whether it is kept."""
     groups = near_duplicates(read_table(spark, folder, "documents"), shingle=5, threshold=85)
     return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed way to split documents into folds: the crc32 of the id, written as text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model of four fifths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (_remainder(5) == 1).alias("held_out"))
+    model = language_model.train(docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", language_model.score(model, F.col("text")).alias("s"))
+            .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    "s.base_score", "s.score"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic; labels of a quarter of the documents are held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(_remainder(4) != 2)
+    scorer = toxicity.train(docs, labels)
+    return (docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), toxicity.toxicity(scorer, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being of good quality; labels of a fifth of the documents are held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(_remainder(5) != 0)
+    network = quality.train(docs, labels)
+    return (docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.quality(network, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

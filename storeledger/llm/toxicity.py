@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.labelled import labelled_sample
 from storeledger.llm.words import mix, slices, text_bytes
 
 SAMPLE_ROWS = 12_000
@@ -223,6 +224,12 @@ def fit(model: np.ndarray, texts: pa.Array, labels: np.ndarray) -> Scorer:
     return scorer
 
 
+def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Scorer:
+    """A scorer with the character model of all ``docs`` and the telling words of up to ``rows`` labelled ones
+    (``labels`` holds doc_id and toxic)."""
+    return fit(character_model(character_counts(docs)), *labelled_sample(docs, labels, "toxic", rows))
+
+
 def toxicity(scorer: Scorer, text: Column) -> Column:
     """The probability (double) that each text is toxic."""
     return F.arrow_udf(lambda texts: pa.array(scorer.score(texts), pa.float64()), "double")(text)
