@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import bpe, language_model, quality, toxicity
+from storeledger.llm import bpe, language_model, quality, toxicity, vector_search, web_archive
 from storeledger.llm.near_duplicates import near_duplicates
 from storeledger.sources.tables import read_table
 
@@ -59,3 +59,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     network = quality.train(docs, labels)
     return (docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.quality(network, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector among all others, by the inner product of whole numbers (64 times each
+    component, rounded down)."""
+    vectors = read_table(spark, folder, "embeddings").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("int")).alias("vector"))
+    return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20, others_only=True)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from the web archive that all pages are written to."""
+    pages = read_table(spark, folder, "pages")
+    archive = web_archive.write_archive(pages)
+    return web_archive.read_captures(pages, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -25,16 +25,16 @@ def shard_bits(partitions: int) -> int:
     return max(1, (partitions - 1).bit_length())
 
 
-def _place(folder: str) -> tuple[fs.FileSystem, str, bool]:
+def place(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it that a folder's address names."""
     parsed = urlparse(folder)
     if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(parsed.path), True
-    system, path = fs.FileSystem.from_uri(folder)
-    return system, path, False
+        return fs.LocalFileSystem(), unquote(parsed.path)
+    return fs.FileSystem.from_uri(folder)
 
 
 def save(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
-    system, path, _ = _place(folder)
+    system, path = place(folder)
     system.create_dir(f"{path}/{shard}", recursive=True)
     for name, values in arrays.items():
         part = f"{path}/{shard}/.{name}-{uuid.uuid4().hex}"
@@ -46,10 +46,10 @@ def save(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
 def open_shard(folder: str, shard: int) -> dict[str, np.ndarray]:
     """The arrays of one shard, mapped; empty when nothing was written for it."""
     if (folder, shard) not in _OPEN:
-        system, path, mounted = _place(folder)
+        system, path = place(folder)
         found = system.get_file_info(fs.FileSelector(f"{path}/{shard}", allow_not_found=True))
         files = [f.path for f in found if f.base_name.endswith(".npy") and not f.base_name.startswith(".")]
-        if not mounted:
+        if not isinstance(system, fs.LocalFileSystem):
             own = tempfile.mkdtemp(prefix="shard-")
             for f in files:
                 fs.copy_files(f, os.path.join(own, os.path.basename(f)), source_filesystem=system,
