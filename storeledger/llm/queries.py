@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import bpe, language_model, quality, toxicity, vector_search, web_archive
+from storeledger.llm import bpe, language_model, mixing, quality, toxicity, vector_search, web_archive
 from storeledger.llm.near_duplicates import near_duplicates
 from storeledger.sources.tables import read_table
 
@@ -75,3 +75,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     archive = web_archive.write_archive(pages)
     return web_archive.read_captures(pages, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources by weight."""
+    mixed = mixing.mix(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
