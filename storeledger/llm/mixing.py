@@ -96,9 +96,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     cut = spark.read.parquet(f"{folder}/cuts")
     off = F.abs(F.col("_size") - F.col("_gap"))
     filler = (keys.join(cut, F.col("source").eqNullSafe(F.col("_source"))).where((F.col("_key") > F.col("_last")) & (off < F.col("_gap")))
-              .groupBy("_source").agg(F.min(F.struct(off.alias("off"), "_key"))["_key"].alias("_filler")))
-    cut = (cut.join(filler, cut["_source"].eqNullSafe(filler["_source"]), "left")
-           .select(cut["_source"], "_last", F.coalesce("_filler", F.lit(-1.0)).alias("_filler")))
+              .groupBy(F.col("_source").alias("_filled")).agg(F.min(F.struct(off.alias("off"), "_key"))["_key"].alias("_filler")))
+    cut = (cut.join(filler, F.col("_source").eqNullSafe(F.col("_filled")), "left")
+           .select("_source", "_last", F.coalesce("_filler", F.lit(-1.0)).alias("_filler")))
     plan = plan.join(cut, plan["source"].eqNullSafe(cut["_source"]), "left").select(
         F.col("source").alias("_source"), "source_size", "target", "_epochs", F.coalesce("_last", F.lit(-1.0)).alias("_last"),
         F.coalesce("_filler", F.lit(-1.0)).alias("_filler"))
