@@ -28,7 +28,7 @@ from storeledger.session import new_run_folder
 
 END = np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_HELD_TOKENS = 4_000_000  # tokens that a task counts before it passes their sums on
+_HELD_TOKENS = 2_000_000  # tokens that a task counts before it passes their sums on
 
 _PAIR = ("before", "token", "n")
 # Of each token: its count, its different predecessors, how many tokens follow it, how many different ones, and how many of
