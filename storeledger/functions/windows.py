@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeledger.session import new_run_folder
+
 LEDGER_BUCKET_ROWS = 4096  # ledger numbers per bucket when the order is by ledger number alone
 
 
@@ -108,7 +110,11 @@ def global_row_number(df: DataFrame, order: list[str], out_col: str = "row_no",
     ranged = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
               .withColumn("_range", part)
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
-    ranged, match = _with_match_columns(ranged, keys)
+    # Both uses below must see the same ranges.  Their edges are sampled anew in each run of the plan, so the rows are
+    # written once.
+    path = new_run_folder(df.sparkSession, "row-numbers")
+    ranged.write.parquet(path)
+    ranged, match = _with_match_columns(df.sparkSession.read.parquet(path), keys)
     sizes = ranged.groupBy(*match, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = _by_key(match).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*match, "_range", "_first",

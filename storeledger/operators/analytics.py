@@ -15,8 +15,8 @@ from storeledger.functions import bounded_broadcast
 from storeledger.session import ensure_checkpoint_dir
 
 MAX_LEVELS = 20  # recipe paths deeper than this count as cycles
-PATH_QTY = DecimalType(27, 18)  # product of recipe quantities along a path; x decimal(10,4) stays within 38 digits
-EDGE_QTY = DecimalType(10, 4)
+PATH_QTY = DecimalType(24, 12)  # product of recipe quantities along a path; times EDGE_QTY it keeps 11 decimals
+EDGE_QTY = DecimalType(18, 4)
 LEAF_QTY = DecimalType(38, 8)
 
 

@@ -185,8 +185,9 @@ def z_reading_files(readings: DataFrame, batch: int = 1) -> DataFrame:
     t = z_reading_texts(readings).filter(~F.col("too_long"))
     lines = F.transform("texts", lambda x, i: F.concat(
         F.lpad((i + 1).cast("string"), 2, "0"), F.lpad(F.coalesce(x, F.lit("")), LINE_WIDTH, "0"), F.lit("\n")))
+    number = F.col("terminal_no").cast("string")  # padded to two digits, never cut
     name = F.concat(F.substring(F.col("tenant_id"), -4, 4), F.date_format("business_date", "MMdd"), F.lit("."),
-                    F.lpad(F.col("terminal_no").cast("string"), 2, "0"), F.lit(str(batch)))
+                    F.lpad(number, F.greatest(F.length(number), F.lit(2)), F.lit("0")), F.lit(str(batch)))
     return t.select("tenant_id", "terminal_id", "business_date", name.alias("file_name"),
                     F.array_join(lines, "").alias("content"))
 

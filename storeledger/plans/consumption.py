@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import consumption as C
 from storeledger.operators import ledger as L
+from storeledger.operators.capture import capture_sales, write_capture
 from storeledger.operators.numbering import assign_document_numbers
+from storeledger.plans.publishing import as_rows_of, publish, with_changes
+from storeledger.session import new_run_folder
+from storeledger.sources.snapshots import read_snapshot_table
 from storeledger.sources.tables import Tables, distinct_rows
 
+RUN_TIME = "2025-01-01 00:00:00"  # stamped on captured sales
 RUN_YEAR = "25"  # two-digit year of the run, used in new document numbers
 
 
@@ -84,17 +89,19 @@ def branch_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_consumption_capture(spark: SparkSession, folder: str) -> DataFrame:
-    """Consumption per uncaptured sale, item and kind: the rows a capture run posts.
-
-    ``storeledger.operators.capture.capture_sales`` runs the whole capture (adjustments, ledger posting,
-    captured flags, rejects) and ``write_capture`` writes it as one snapshot.
-    """
-    return C.sale_consumption(_open_basis(Tables(spark, folder)).consumption).select(
+    """Capture all uncaptured sales: write adjustments, ledger, captured flags and rejects as one snapshot, and return the
+    consumption per sale, item and kind that was posted."""
+    t = Tables(spark, folder)
+    run = capture_sales(t.sale, t.sale_line, t.item, t.item_component, t.branch, t.stock_ledger, RUN_TIME, RUN_YEAR)
+    root = new_run_folder(spark, "sales_capture")
+    snapshot = write_capture(run, t.stock_ledger, root)
+    return read_snapshot_table(spark, root, snapshot, "consumption").select(
         "sale_no", "branch_code", "txn_date", "item_id", "kind", "quantity")
 
 
 def movement_posting(spark: SparkSession, folder: str) -> DataFrame:
-    """New ledger rows for the direct movements of uncaptured sales."""
+    """Post the direct movements of uncaptured sales: the new ledger rows, with the ledger, the stock master and the movements
+    without a branch written as one snapshot."""
     t = Tables(spark, folder)
     movements = C.direct_sale_movements(_open_basis(t).totals, t.branch_stock)
     posted = L.post_movements(
@@ -102,7 +109,14 @@ def movement_posting(spark: SparkSession, folder: str) -> DataFrame:
             "branch_code", "item_id", "txn_date", F.col("sale_no").alias("source_no"),
             F.lit(0).cast("decimal(18,4)").alias("qty_in"), F.col("quantity_out").alias("qty_out")),
         t.stock_ledger)
-    return posted.select("branch_code", "item_id", "ledger_no", "txn_date", "source_no", "qty_in", "qty_out",
+
+    def tables(rows: DataFrame) -> dict[str, DataFrame]:
+        last = rows.groupBy(*L.KEY).agg(F.max_by("on_hand", "ledger_no").alias("on_hand"), F.max("ledger_no").alias("ledger_no"))
+        return {"stock_ledger": t.stock_ledger.unionByName(as_rows_of(rows, t.stock_ledger)),
+                "branch_stock": with_changes(t.branch_stock, last, L.KEY, {"on_hand": "on_hand", "ledger_no": "ledger_no"}),
+                "rejects": movements.filter(F.col("branch_code").isNull()).withColumn("reason", F.lit("no_branch"))}
+
+    return publish(posted, "movement_posting", tables).select("branch_code", "item_id", "ledger_no", "txn_date", "source_no", "qty_in", "qty_out",
                          "on_hand")
 
 

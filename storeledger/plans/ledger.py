@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import ledger as L
+from storeledger.plans.publishing import as_rows_of, publish, with_changes
 from storeledger.sources.tables import Tables
 
 REALIGN_AS_OF = "2023-01-01"  # the day the restarted ledgers begin
@@ -13,10 +14,16 @@ REPAIR_AFTER = "2023-06-30"  # beginning dates later than this are checked again
 PROVISION_AS_OF = "2025-01-01"  # acquisition and beginning date of provisioned stock rows
 
 
+def _with_new_on_hand(t: Tables, balances: DataFrame, job: str) -> DataFrame:
+    """Publish the stock master with the recomputed balances."""
+    return publish(balances, job, lambda rows: {
+        "branch_stock": with_changes(t.branch_stock, rows, L.KEY, {"on_hand": "new_on_hand"})})
+
+
 def on_hand_recalculation(spark: SparkSession, folder: str) -> DataFrame:
     """Recomputed on-hand per stock row from its opening quantity and the ledger after its beginning date."""
     t = Tables(spark, folder)
-    return L.recalculated_on_hand(t.branch_stock, t.stock_ledger)
+    return _with_new_on_hand(t, L.recalculated_on_hand(t.branch_stock, t.stock_ledger), "on_hand_recalculation")
 
 
 def ledger_running_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,45 +46,53 @@ def on_hand_realignment(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     keys = L.restarted_keys(t.branch_stock, t.stock_ledger, REALIGN_AS_OF)
     stock = t.branch_stock.join(keys, L.KEY, "left_semi")
-    return L.recalculated_on_hand(stock, t.stock_ledger.join(keys, L.KEY, "left_semi"))
+    balances = L.recalculated_on_hand(stock, t.stock_ledger.join(keys, L.KEY, "left_semi"))
+    return _with_new_on_hand(t, balances, "on_hand_realignment")
 
 
 def ledger_archiving(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows moved to an empty history ledger, renumbered per key."""
     t = Tables(spark, folder)
-    archived, _live = L.archive_ledger(t.branch_stock, t.stock_ledger)
-    return archived.select("branch_code", "item_id", "ledger_no", "history_no", "txn_date", "qty_in", "qty_out")
+    archived, live = L.archive_ledger(t.branch_stock, t.stock_ledger)
+    moved = publish(archived, "ledger_archiving", lambda rows: {"stock_ledger": live, "stock_ledger_history": rows})
+    return moved.select("branch_code", "item_id", "ledger_no", "history_no", "txn_date", "qty_in", "qty_out")
 
 
 def beginning_date_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Beginning dates after the cut-off pulled back to the day before the first stock receipt."""
     t = Tables(spark, folder)
-    return L.fix_beginning_dates(t.branch_stock, t.stock_ledger, REPAIR_AFTER)
+    return publish(L.fix_beginning_dates(t.branch_stock, t.stock_ledger, REPAIR_AFTER), "beginning_date_repair",
+                   lambda rows: {"branch_stock": L.apply_new_dates(t.branch_stock, rows)})
 
 
 def beginning_date_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Missing beginning dates filled from the first stock receipt."""
     t = Tables(spark, folder)
-    return L.fill_beginning_dates(t.branch_stock, t.stock_ledger)
+    return publish(L.fill_beginning_dates(t.branch_stock, t.stock_ledger), "beginning_date_fill",
+                   lambda rows: {"branch_stock": L.apply_new_dates(t.branch_stock, rows)})
 
 
 def branch_stock_provisioning(spark: SparkSession, folder: str) -> DataFrame:
     """Missing stock rows of active stores for canonical items and components of new recipe items."""
     t = Tables(spark, folder)
     rows = L.provision_branch_stock(t.branch, t.item, t.item_component, t.branch_stock, as_of=PROVISION_AS_OF)
-    return rows.select("branch_code", "item_id", "reason", "acquired_on", "begin_date", "on_hand")
+    added = publish(rows, "branch_stock_provisioning", lambda new: {
+        "branch_stock": t.branch_stock.unionByName(as_rows_of(new, t.branch_stock))})
+    return added.select("branch_code", "item_id", "reason", "acquired_on", "begin_date", "on_hand")
 
 
 def sub_unit_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Items to flag as having sub-units: component rows but neither flag set."""
     t = Tables(spark, folder)
-    return L.tag_sub_units(t.item, t.item_component)
+    return publish(L.tag_sub_units(t.item, t.item_component), "sub_unit_tagging",
+                   lambda rows: {"item": L.set_flag(t.item, rows, "has_sub_unit")})
 
 
 def listed_sub_unit_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Listed raw-material items, stocked and with component rows, to flag as having sub-units."""
     t = Tables(spark, folder)
-    return L.tag_listed_sub_units(t.item, t.item_component, t.branch_stock)
+    return publish(L.tag_listed_sub_units(t.item, t.item_component, t.branch_stock), "listed_sub_unit_tagging",
+                   lambda rows: {"item": L.set_flag(t.item, rows, "has_sub_unit")})
 
 
 def ledger_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +104,8 @@ def ledger_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_to_stock_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stock master merged with the latest ledger position of every key."""
     t = Tables(spark, folder)
-    return L.ledger_to_stock(t.branch_stock, t.stock_ledger)
+    return publish(L.ledger_to_stock(t.branch_stock, t.stock_ledger), "ledger_to_stock_upsert",
+                   lambda rows: {"branch_stock": rows})
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import receivables as R
+from storeledger.plans.publishing import publish
 from storeledger.sources.tables import Tables
 
 BILLING_START = "2024-01-01"
@@ -25,8 +26,10 @@ def charge_invoices_to_advances(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     sales = t.clean("sale", "txn_date", "status")
     charges = R.unbilled_charges(t.charge_invoice, sales, BILLING_START, BILLING_END)
-    advances, _rejects = R.charges_to_advances(charges, ADVANCE_YEAR, APPROVED_ON)
-    return advances
+    advances, rejects = R.charges_to_advances(charges, ADVANCE_YEAR, APPROVED_ON)
+    return publish(advances, "charge_billing", lambda rows: {
+        "advance": rows, "rejects": rejects,
+        "charge_invoice": R.mark_billed(t.charge_invoice, rows, f"{APPROVED_ON} 00:00:00")})
 
 
 # ---------------------------------------------------------------------------------------------------------

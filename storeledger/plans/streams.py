@@ -18,10 +18,13 @@ from storeledger.streaming.common import file_stream, read_batches
 
 
 def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files of ``table`` in ``folder`` as a stream, with the table's declared schema."""
-    schema = read_table(spark, folder, table).schema
-    return file_stream(spark, folder, schema, pattern=f"{table}.parquet")
-
+    """The files of ``table`` in ``folder`` as a stream, with the table's declared schema; a table is one file or a folder
+    of part files."""
+    stored = read_table(spark, folder, table)
+    name = f"{table}.parquet"
+    if any(os.path.basename(os.path.dirname(path)) == name for path in stored.inputFiles()[:1]):
+        return file_stream(spark, os.path.join(folder, name), stored.schema)
+    return file_stream(spark, folder, stored.schema, pattern=name)
 
 
 def stream_sales_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.operators import transfers as T
+from storeledger.operators.ledger import KEY
+from storeledger.plans.publishing import as_rows_of, publish, with_changes
 from storeledger.sources.tables import Tables
 
 RECOST_SINCE = "2024-06-01"
@@ -27,7 +30,15 @@ def transfer_all_stock(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_posting(spark: SparkSession, folder: str) -> DataFrame:
     """Pending transfers posted on their own date, or voided when they have no lines."""
     t = Tables(spark, folder)
-    return T.post_pending_transfers(t.transfer, t.transfer_line)
+
+    def tables(posted: DataFrame) -> dict[str, DataFrame]:
+        moved = T.post_transfers_to_ledger(posted, t.transfer_line, t.stock_ledger)
+        last = moved.groupBy(*KEY).agg(F.max_by("on_hand", "ledger_no").alias("on_hand"), F.max("ledger_no").alias("ledger_no"))
+        return {"transfer": with_changes(t.transfer, posted, ["transfer_no"], {"status": "new_status"}),
+                "stock_ledger": t.stock_ledger.unionByName(as_rows_of(moved, t.stock_ledger)),
+                "branch_stock": with_changes(t.branch_stock, last, KEY, {"on_hand": "on_hand", "ledger_no": "ledger_no"})}
+
+    return publish(T.post_pending_transfers(t.transfer, t.transfer_line), "transfer_posting", tables)
 
 
 def transfer_ledger_posting(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +53,10 @@ def transfer_recosting(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of recent warehouse transfers repriced at the current item cost."""
     t = Tables(spark, folder)
     sel = T.selected_for_recosting(t.transfer, t.branch, RECOST_SINCE, RECOST_ORIGINS)
-    return T.recost_transfer_lines(sel, t.transfer_line, t.item).select(
-        "transfer_no", "entry_no", "item_id", "old_cost", "new_cost", "recosted")
+    lines = publish(T.recost_transfer_lines(sel, t.transfer_line, t.item), "transfer_recosting", lambda rows: {
+        "transfer_line": with_changes(t.transfer_line, rows, ["transfer_no", "entry_no"], {"cost": "new_cost"}),
+        "transfer": with_changes(t.transfer, T.recost_transfer_totals(sel, rows), ["transfer_no"], {"total": "new_total"})})
+    return lines.select("transfer_no", "entry_no", "item_id", "old_cost", "new_cost", "recosted")
 
 
 def transfer_totals(spark: SparkSession, folder: str) -> DataFrame:
