@@ -1,7 +1,8 @@
 """Interpolated modified Kneser-Ney language model over word pairs, for perplexity and other scores of whole texts.
 
 ``train`` counts all pairs of neighbouring tokens with Spark.  Each task packs its counts by shard, so that the shuffle
-moves arrays instead of rows; shards follow the hash of the pair, which spreads even a word that is in every text.  The
+moves arrays instead of rows.  The pairs of a first word fall into at most ``SPREAD`` shards: few, so that the word is
+written once for many pairs, yet enough to split one that is in every text.  The
 counts are stored as sorted hash arrays in the shared folder, and ``score`` looks them up through memory maps: neither the
 driver nor a worker ever holds the model.
 
@@ -28,12 +29,14 @@ from storeledger.session import new_run_folder
 
 END = np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+SPREAD = 8
 _HELD_TOKENS = 2_000_000  # tokens that a task counts before it passes their sums on
 
 _PAIR = ("before", "token", "n")
 # Of each token: its count, its different predecessors, how many tokens follow it, how many different ones, and how many of
 # these came once, twice, three and four times.
 _WORD = ("n", "predecessors", "followed", "followers", "once", "twice", "thrice", "four_times")
+_SCORED = ("n", "predecessors", "followed", "followers", "once", "twice")  # of these, what scoring needs
 STATS = ("tokens", "known", "pairs", "p1", "p2", "p3", "p4", "w1", "w2", "w3", "w4")
 
 
@@ -50,8 +53,11 @@ def _predecessors(tokens: np.ndarray) -> np.ndarray:
     return np.append(END, tokens[:-1])[:len(tokens)]
 
 
-def _pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * _STEP + token)
+def _pair_keys(before: np.ndarray, token: np.ndarray, bits: int) -> np.ndarray:
+    """A pair's hash; its leading bits, which choose the shard, are the first word's but for the last few."""
+    shared = np.uint64(max(0, bits - (SPREAD - 1).bit_length()))
+    both = mix(before * _STEP + token)
+    return both if not shared else (before >> (np.uint64(64) - shared) << (np.uint64(64) - shared)) | (both >> shared)
 
 
 def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -113,8 +119,12 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         def summed():
             token = np.concatenate(held)
             before = _predecessors(token)
-            keys, n, at = _sums(_pair_keys(before, token), np.ones(len(token), np.int64))
-            return _packed(keys, bits, {"before": before[at], "token": token[at], "n": n})
+            keys, n, at = _sums(_pair_keys(before, token, bits), np.ones(len(token), np.int64))
+            # Within a shard, equal first words stand together, which the shuffle's compression makes use of.
+            rest = np.uint64(64 - bits)
+            order = np.argsort((keys >> rest << rest) | (before[at] >> np.uint64(bits)))
+            at = at[order]
+            return _packed(keys[order], bits, {"before": before[at], "token": token[at], "n": n[order]})
 
         for batch in batches:
             for _, part in slices(batch.column(0)):
@@ -128,7 +138,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
 
     def save_pairs(batches):
         for shard, (before, token, n) in _by_shard(batches, dict(zip(_PAIR, (np.uint64, np.uint64, np.int64)))):
-            keys, n, at = _sums(_pair_keys(before, token), n)
+            keys, n, at = _sums(_pair_keys(before, token, bits), n)
             shared_arrays.save(f"{folder}/pairs", shard, {"key": keys, "n": n.astype(np.float32)})
             before, token, one, none = before[at], token[at], np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
             columns = [np.append(n, none), np.append(one, none), np.append(none, n), np.append(none, one),
@@ -140,7 +150,8 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         for shard, (keys, *columns) in _by_shard(batches, {"key": np.uint64} | dict.fromkeys(_WORD, np.int64)):
             keys, *columns, _ = _sums(keys, *columns)
             word = dict(zip(_WORD, columns))
-            shared_arrays.save(f"{folder}/words", shard, {"key": keys} | word)
+            shared_arrays.save(f"{folder}/words", shard, {"key": keys, "n": word["n"]} | {
+                name: word[name].astype(np.float32) for name in _SCORED[1:]})
             four = [(columns[1] == i).sum() for i in (1, 2, 3, 4)]
             yield pa.RecordBatch.from_pydict({k: pa.array([int(v)]) for k, v in zip(
                 STATS, [word["n"].sum(), len(keys), word["predecessors"].sum(), word["once"].sum(), word["twice"].sum(),
@@ -171,14 +182,13 @@ def _score(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
     token, starts = _tokens(texts)
     before = _predecessors(token)
     asked, place = np.unique(np.append(END, token), return_inverse=True)
-    names = ("n", "predecessors", "followed", "followers", "once", "twice")
-    n, predecessors, followed, followers, once, twice = _look_up(f"{model.folder}/words", model.bits, asked, names)
+    n, predecessors, followed, followers, once, twice = _look_up(f"{model.folder}/words", model.bits, asked, _SCORED)
     at, ahead = place[1:], np.append(place[0], place[1:-1])  # END, then every token; a text's last token is END again
 
     less = model.word_discounts[np.minimum(predecessors, 3).astype(np.int64)]
     alone = (predecessors - less + (model.word_taken or 1) / (model.known + 1)) / max(model.pairs, 1)
     passed_on = np.stack([once, twice, followers - once - twice], axis=1) @ model.pair_discounts[1:]
-    pair, = _look_up(f"{model.folder}/pairs", model.bits, _pair_keys(before, token), ("n",))
+    pair, = _look_up(f"{model.folder}/pairs", model.bits, _pair_keys(before, token, model.bits), ("n",))
     pair -= model.pair_discounts[np.minimum(pair, 3).astype(np.int64)]
     seen = np.maximum(followed, 1)
     share = np.where(followed > 0, passed_on / seen, 1)  # left to the lower order
