@@ -178,12 +178,11 @@ def _look_up(folder: str, bits: int, keys: np.ndarray, names: tuple[str, ...]) -
     return [values[place] for values in out]
 
 
-def _score(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
-    token, starts = _tokens(texts)
-    before = _predecessors(token)
-    asked, place = np.unique(np.append(END, token), return_inverse=True)
+def _chances(model: LanguageModel, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each token after the one before it, and the token's count."""
+    asked, place = np.unique(np.append(before, token), return_inverse=True)
+    ahead, at = place[:len(before)], place[len(before):]
     n, predecessors, followed, followers, once, twice = _look_up(f"{model.folder}/words", model.bits, asked, _SCORED)
-    at, ahead = place[1:], np.append(place[0], place[1:-1])  # END, then every token; a text's last token is END again
 
     less = model.word_discounts[np.minimum(predecessors, 3).astype(np.int64)]
     alone = (predecessors - less + (model.word_taken or 1) / (model.known + 1)) / max(model.pairs, 1)
@@ -192,11 +191,20 @@ def _score(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
     pair -= model.pair_discounts[np.minimum(pair, 3).astype(np.int64)]
     seen = np.maximum(followed, 1)
     share = np.where(followed > 0, passed_on / seen, 1)  # left to the lower order
-    chance = pair / seen[ahead] + share[ahead] * alone[at]
+    return pair / seen[ahead] + share[ahead] * alone[at], n[at]
+
+
+def chances(model: LanguageModel, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """The probability of each token hash after the one before it."""
+    return _chances(model, before, token)[0]
 
+
+def _score(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
+    token, starts = _tokens(texts)
+    chance, n = _chances(model, _predecessors(token), token)
     base = np.log10((n + 0.5) / (model.tokens + 0.5 * (model.known + 1)))
-    return {"n_tokens": np.diff(starts), "n_known": np.add.reduceat((n > 0)[at].astype(np.int64), starts[:-1]),
-            "base_score": np.add.reduceat(base[at], starts[:-1]), "score": np.add.reduceat(np.log10(chance), starts[:-1])}
+    return {"n_tokens": np.diff(starts), "n_known": np.add.reduceat((n > 0).astype(np.int64), starts[:-1]),
+            "base_score": np.add.reduceat(base, starts[:-1]), "score": np.add.reduceat(np.log10(chance), starts[:-1])}
 
 
 def score(model: LanguageModel, text: Column) -> Column:

@@ -10,7 +10,8 @@ No source is ever ordered as a whole.  Sizes are summed by source and slice of t
 sum is reached is ordered, and all that documents need to know of it is the last key that is taken.
 
 Defined cases: a null text has no words and is taken as often as the others that its key lets in.  A null source is a source.
-Repeated rows have equal keys and are taken or left together.  A source without words has the target 0.  Columns are kept.
+Repeated rows have equal keys and are taken or left together.  A source without words has the target 0.
+Other columns may have any name.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """Add to ``docs`` (doc_id, text, source and any others): ``size``, ``source_size``, ``target``, and ``copies``, how often the
-    mix takes the document."""
+    """For each row of ``docs`` (doc_id, text, source and any others): ``doc`` (the row), ``size``, ``source_size``, ``target``, and
+    ``copies``, how often the mix takes the document."""
     spark = docs.sparkSession
     folder = new_run_folder(spark, "mixing")
     _keyed(docs.select("doc_id", "text", "source")).select("source", "_size", "_key").write.parquet(f"{folder}/keys")
@@ -105,8 +106,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     plan.write.parquet(f"{folder}/complete_plan")
     plan = spark.read.parquet(f"{folder}/complete_plan")
 
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     sampled = (F.col("_key") <= F.col("_last")) | (F.col("_key") == F.col("_filler"))
-    mixed = _keyed(docs.select(*kept)).join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    return mixed.select(*kept, F.col("_size").alias("size"), "source_size", "target",
-                        (F.col("_epochs") + sampled.cast("int")).cast("int").alias("copies"))
+    mixed = _keyed(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source"))
+    return (mixed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc", F.col("_size").alias("size"), "source_size", "target",
+                    (F.col("_epochs") + sampled.cast("int")).cast("int").alias("copies")))

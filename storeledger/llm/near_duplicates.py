@@ -187,9 +187,10 @@ def _compare(folder: str, bits: int, threshold: int, bins: int):
                         yield int(keys[i]), int(keys[j])
 
     def run(batches):
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
+        rows = pa.Table.from_batches(batches)
         hashes, cells = rows["hash"].to_numpy(), rows["cell"].to_numpy()
         order = np.lexsort((cells, hashes))
         edges = np.flatnonzero((np.diff(hashes[order]) != 0) | (np.diff(cells[order]) != 0)) + 1

@@ -77,13 +77,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, others_only: bool =
     blocks = max(1, -(-size.n // QUERY_BLOCK))
 
     def save(batches):
-        rows = pa.Table.from_batches(list(batches)).combine_chunks()
-        if rows.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            rows = pa.Table.from_batches(batches).combine_chunks()
             for block in np.unique(rows["block"].to_numpy()):
                 own = rows.filter(pa.array(rows["block"].to_numpy() == block)).combine_chunks()
                 shared_arrays.save(folder, int(block), {"key": own["vec_id"].to_numpy(),
                                                         "vector": _matrix(own["vector"].combine_chunks(), width)})
-        yield pa.RecordBatch.from_pydict({"n": pa.array([rows.num_rows])})
+        yield pa.RecordBatch.from_pydict({"n": pa.array([sum(batch.num_rows for batch in batches)], pa.int64())})
 
     def search(batches):
         held, size = [], 0
