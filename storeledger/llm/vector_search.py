@@ -9,7 +9,7 @@ block after the other and passes on its best ``k`` per query, which Spark merges
 
 Defined cases: vectors that are null, or hold a null component, take no part.  Shorter vectors count as padded with zeros.
 Equal scores are ordered by the smaller ``vec_id``.  With ``others_only``, a query row doesn't find its own row; a repetition of
-that row is another row.  Repeated query rows are answered each.  Components are whole numbers below 2**24 in size.
+that row is another row.  Repeated query rows are answered each.  Components are whole numbers below 2**22 in size, so that products of up to 512 of them are exact.
 """
 
 from __future__ import annotations
@@ -42,23 +42,36 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def _products(a: np.ndarray, b: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Products of the rows of ``a`` and ``b`` where ``pairs`` is set, -inf elsewhere.  Where many pairs are left, one matrix
+    product is cheaper than picking them."""
+    if pairs.mean() > 1 / 16:
+        return np.where(pairs, a @ b.T, -np.inf)
+    out = np.full(pairs.shape, -np.inf)
+    i, j = np.nonzero(pairs)
+    for at in range(0, len(i), 100_000):
+        part = slice(at, at + 100_000)
+        out[i[part], j[part]] = np.einsum("pd,pd->p", a[i[part]], b[j[part]])
+    return out
+
+
 def _best(queries: np.ndarray, candidates: np.ndarray, stats: list[np.ndarray], k: int):
-    """Pairs (query, candidate, product) that hold each query's best ``k`` products."""
+    """Pairs (query, candidate, product) that hold each query's best ``k`` products.  The vectors are whole numbers as floats,
+    whose products are exact."""
     own = [_statistics(queries, n) for n in LEVELS]
     slack = 1e-9 * (1 + np.sqrt((queries**2).sum(axis=1) * float((candidates**2).sum(axis=1).max(initial=0))))
     bound = own[0] @ stats[0].T
     k = min(k, len(candidates))
     # The products of the most promising candidates give a score that the k-th best one reaches at least.
     first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
-    reached = np.einsum("qd,qkd->qk", queries, candidates[first]).min(axis=1) - slack
-    q, c = np.nonzero(bound >= reached[:, None])
+    reached = (np.einsum("qd,qkd->qk", queries, candidates[first]).min(axis=1) - slack)[:, None]
+    left = bound >= reached
     for mine, theirs in zip(own[1:], stats[1:]):
-        keep = np.concatenate([np.zeros(0, bool), *(np.einsum("pd,pd->p", mine[q[i:i + 100_000]], theirs[c[i:i + 100_000]])
-                                                    >= reached[q[i:i + 100_000]] for i in range(0, len(q), 100_000))])
-        q, c = q[keep], c[keep]
-    product = np.concatenate([np.zeros(0, np.int64), *(
-        np.einsum("pd,pd->p", queries[q[i:i + 100_000]], candidates[c[i:i + 100_000]]) for i in range(0, len(q), 100_000))])
-    return q, c, product
+        left = _products(mine, theirs, left) >= reached
+    product = _products(queries, candidates, left)
+    least = -np.partition(-product, k - 1, axis=1)[:, [k - 1]]
+    q, c = np.nonzero(left & (product >= least))
+    return q, c, product[q, c].astype(np.int64)
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, others_only: bool = False) -> DataFrame:
@@ -94,11 +107,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, others_only: bool =
             ids = rows["vec_id"].to_numpy()
             order = np.argsort(ids, kind="stable")  # then a smaller position is a smaller id
             ids, vectors = ids[order], _matrix(rows["vector"].combine_chunks(), width)[order]
+            vectors = vectors.astype(np.float64)
             stats = [_statistics(vectors, n) for n in LEVELS]
             for block in range(blocks):
                 stored = shared_arrays.open_shard(folder, block)
                 for at in range(0, len(stored.get("key", ())), QUERIES_AT_ONCE):
-                    asked = np.array(stored["vector"][at:at + QUERIES_AT_ONCE])
+                    asked = stored["vector"][at:at + QUERIES_AT_ONCE].astype(np.float64)
                     q, c, score = _best(asked, vectors, stats, k + 1)
                     order = np.lexsort((c, -score, q))
                     q, c, score = q[order], c[order], score[order]

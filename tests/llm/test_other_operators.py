@@ -25,7 +25,7 @@ def test_conversations_are_read_back_as_they_were(spark):
         own = sorted(((t if t is not None else -1, role or "", text or "") for c, t, role, text in rows if c == conv))
         assert [(t.role, t.text) for t in found[conv].turns] == [x[1:] for x in own]
         assert found[conv].formatted == "".join(s.text for s in found[conv].segments)
-    assert [s.text for s in found[0].segments][1::3] == ["plain"] * 5  # texts without control strings stay as they are
+    assert [s.text for s in found[0].segments][1::3] == ["plain"] * len(found[0].turns)  # texts without control strings stay as they are
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
@@ -48,6 +48,17 @@ def test_vector_search_equals_all_products(spark):
     assert vector_search.top_k(few, vectors.limit(0), 5).count() == 0
 
 
+def test_vector_search_where_segments_tell_most_pairs_apart(spark):
+    draw = np.random.default_rng(4)
+    steps = np.repeat(draw.integers(-50, 50, (800, 4)), 16, axis=1) + draw.integers(-1, 2, (800, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(steps)], "vec_id long, vector array<int>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_k(vectors.where("vec_id < 9"), vectors, 3).collect()}
+    for query in range(9):
+        products = steps @ steps[query]
+        for rank, i in enumerate(np.lexsort((np.arange(800), -products))[:3]):
+            assert found[query, rank + 1] == (i, products[i])
+
+
 def test_archive_gives_back_every_page(spark):
     rows = [(i, f"http://h{i % 3}.example.org/p?q={i % 5}", f"<p>{i % 40}</p>") for i in range(200)]
     rows += [(300, None, None), (301, "", ""), (302, "no scheme/ä b\n", "\r\n\r\n" + "x" * 50_000), (None, "http://x", "alone")]
