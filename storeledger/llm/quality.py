@@ -25,6 +25,7 @@ from storeledger.llm.words import slices, text_bytes
 FILTERS = 16
 WIDTH = 5
 CHUNK = 512
+CHUNKS_AT_ONCE = 128
 SAMPLE_ROWS = 6_000
 
 
@@ -35,13 +36,20 @@ class Network:
     output: np.ndarray  # weights of the chunk means, then of the chunk maxima, then the constant
 
 
-def _responses(filters: np.ndarray, bias: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Filter responses at every position of ``data`` (padded with zero bytes at the end)."""
-    padded = np.append(data, np.zeros(WIDTH - 1, np.uint8))
-    out = np.take(filters[0], padded[:len(data)], axis=0)
+def _responses(filters: np.ndarray, bias: np.ndarray, data: np.ndarray, ends: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Filter responses at the positions from ``low`` to ``high``.  Beyond the end of its own text (one of ``ends``), a filter
+    sees zero bytes."""
+    out = np.take(filters[0], data[low:high], axis=0)
+    out += bias
     for place in range(1, WIDTH):
-        out += np.take(filters[place], padded[place:place + len(data)], axis=0)
-    return out + bias
+        ahead = np.zeros(high - low, np.uint8)
+        seen = data[low + place:high + place]
+        ahead[:len(seen)] = seen
+        for back in range(1, place + 1):
+            last = ends - back
+            ahead[last[(last >= low) & (last < high)] - low] = 0
+        out += np.take(filters[place], ahead, axis=0)
+    return out
 
 
 def _pooled(net: Network, texts: pa.Array) -> np.ndarray:
@@ -54,8 +62,15 @@ def _pooled(net: Network, texts: pa.Array) -> np.ndarray:
         chunks = -(-sizes[full] // CHUNK)
         first = np.append(0, np.cumsum(chunks))
         at = np.repeat(starts[full] - first[:-1] * CHUNK, chunks) + np.arange(first[-1]) * CHUNK
-        # Filters look WIDTH - 1 bytes ahead, into the next chunk; that is the chunks' overlap.
-        best = np.maximum(np.maximum.reduceat(_responses(net.filters, net.bias, data), at, axis=0), 0)
+        best = np.zeros((len(at), FILTERS), np.float32)
+        # Filters look WIDTH - 1 bytes ahead, into the next chunk; that is the chunks' overlap.  Only some chunks' responses
+        # are held at a time, however long a text is.
+        for i in range(0, len(at), CHUNKS_AT_ONCE):
+            own = at[i:i + CHUNKS_AT_ONCE]
+            high = at[i + CHUNKS_AT_ONCE] if i + CHUNKS_AT_ONCE < len(at) else len(data)
+            ends = starts[np.searchsorted(starts, own[0], "right"):np.searchsorted(starts, high + WIDTH, "right")]
+            response = _responses(net.filters, net.bias, data, ends, own[0], high)
+            np.maximum(np.maximum.reduceat(response, own - own[0], axis=0), 0, out=best[i:i + len(own)])
         features[full, :FILTERS] = np.add.reduceat(best, first[:-1], axis=0) / chunks[:, None]
         features[full, FILTERS:] = np.maximum.reduceat(best, first[:-1], axis=0)
     return features
@@ -96,15 +111,16 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, seed: int = 7) ->
             begin = starts[batch] + (draw.random(len(batch)) * (starts[batch + 1] - starts[batch] - size + 1)).astype(np.int64)
             piece = np.concatenate([data[b:b + n] for b, n in zip(begin, size)])
             edges = np.append(0, np.cumsum(size))
-            response = _responses(filters, bias, piece)
+            response = _responses(filters, bias, piece, edges[1:], 0, len(piece))
             peaks = np.stack([edges[i] + response[edges[i]:edges[i + 1]].argmax(axis=0) for i in range(len(batch))])
             best = np.maximum(response[peaks, np.arange(FILTERS)], 0)
             error = ((_sigmoid(best @ top[:-1] + top[-1]) - labels[batch]) * weight[batch] / len(batch)).astype(np.float32)
             back = error[:, None] * top[:-1] * (best > 0)
             gradient = np.zeros_like(filters)
-            padded = np.append(piece, np.zeros(WIDTH - 1, np.uint8))
             for place in range(WIDTH):
-                np.add.at(gradient[place], (padded[peaks + place], np.arange(FILTERS)), back)
+                inside = peaks + place < edges[1:, None]
+                seen = np.where(inside, piece[np.minimum(peaks + place, len(piece) - 1)], 0)
+                np.add.at(gradient[place], (seen, np.arange(FILTERS)), back)
             for step, g in zip(steps, (gradient, back.sum(axis=0), np.append(error @ best, error.sum()))):
                 step.step(g)
     features = np.concatenate([_pooled(net, part) for _, part in slices(texts)])

@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,5 +109,8 @@ def test_quality_network_separates_held_out_texts(spark, labelled):
     assert np.mean([(r.s >= 0.3) == (r.quality == 1) for r in held]) > 0.97
     odd = spark.createDataFrame([("",), (None,), ("a",), ("b" * 100_000,)], "text string")
     assert all(0 <= r.s <= 1 for r in odd.select(quality.quality(network, F.col("text")).alias("s")).collect())
+    texts = ["ka lo mi", "%%", "x", "ru te " * 400, "%% ka"]
+    together = quality.scores(network, pa.array(texts))
+    assert np.allclose(together, [quality.scores(network, pa.array([t]))[0] for t in texts])  # neighbours don't matter
     untaught = quality.train(docs.limit(0), labels)
     assert {r.s for r in odd.select(quality.quality(untaught, F.col("text")).alias("s")).collect()} == {0.5}
