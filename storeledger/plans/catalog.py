@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import catalog as K
+from storeledger.plans.publishing import publish
+from storeledger.session import new_run_folder
 from storeledger.sources.tables import Tables
 
 
@@ -20,21 +22,34 @@ def reference_counts(spark: SparkSession, folder: str) -> DataFrame:
     return K.reference_counts(t.item, _dependents(t))
 
 
+def _quarantined(item: DataFrame, moves: DataFrame) -> dict[str, DataFrame]:
+    """The catalog after the accepted moves, and the items that keep their id because the new one is taken."""
+    return {"item": K.apply_quarantine(item, moves),
+            "rejects": moves.where("status = 'collision'").select("item_id", "new_id", F.lit("new_id_taken").alias("reason"))}
+
+
 def key_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy ids with the ids they move to, and collisions."""
-    return K.quarantine_keys(Tables(spark, folder).item)
+    """Legacy ids with the ids they move to, and collisions; writes the catalog with the new ids, and the rejected items."""
+    item = Tables(spark, folder).item
+    return publish(K.quarantine_keys(item), "key_quarantine", lambda moves: _quarantined(item, moves))
 
 
 def cascade_rekey(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows repointed per dependent table and old id."""
+    """Rows repointed per dependent table and old id; writes the dependent tables with the new ids."""
     t = Tables(spark, folder)
     mapping = K.key_map(K.quarantine_keys(t.item))
     deps = {"sale_line": t.clean("sale_line", "item_id").select("item_id"), "branch_stock": t.branch_stock.select("item_id")}
-    return K.rekey_counts(deps, mapping)
+
+    def tables(changed: DataFrame) -> dict[str, DataFrame]:
+        moved = changed.select(F.col("item_id").alias("old_id"), "new_id").distinct()
+        return {name: K.rekey(t.raw(name), moved) for name in deps}
+
+    return publish(K.rekey_counts(deps, mapping), "cascade_rekey", tables)
 
 
 def temp_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine outcome per legacy item with the dependent rows repointed for it."""
+    """Quarantine outcome per legacy item with the dependent rows repointed for it; writes the catalog and both dependent tables
+    with the new ids, and the rejected items, as one snapshot."""
     t = Tables(spark, folder)
     q = K.quarantine_keys(t.item)
     mapping = K.key_map(q)
@@ -44,8 +59,10 @@ def temp_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     wide = counts.groupBy("item_id").agg(
         *[F.sum(F.when(F.col("table_name") == n, F.col("rows"))).alias(n) for n in ("sale_lines", "stock_rows")])
     out = q.join(wide, "item_id", "left")
-    return out.select("item_id", "new_id", "new_barcode", "status",
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ("sale_lines", "stock_rows")])
+    out = out.select("item_id", "new_id", "new_barcode", "status",
+                     *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ("sale_lines", "stock_rows")])
+    return publish(out, "temp_id_quarantine", lambda moves: _quarantined(t.item, moves) | {
+        name: K.rekey(t.raw(name), K.key_map(moves)) for name in ("sale_line", "branch_stock")})
 
 
 def temp_item_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,19 +72,23 @@ def temp_item_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temp_item_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The review report of active temporary items, exported as a workbook to a new run folder."""
-    from storeledger.session import new_run_folder
-    t = Tables(spark, folder)
+    """The review report of active temporary items.  Writes it as workbooks in a new run folder, with their manifest and the
+    catalog in which the exported items are inactive."""
+    t, run = Tables(spark, folder), new_run_folder(spark, "temp_item_export")
     counts = K.reference_counts(t.item, _dependents(t), only=K.temp_items(t.item))
-    report = K.temp_item_report(t.item, counts).persist()
-    manifest, _next_item = K.export_temp_items(report, t.item, new_run_folder(spark, "temp-item-export"))
-    manifest.collect()
-    return report
+
+    def tables(report: DataFrame) -> dict[str, DataFrame]:
+        manifest, item = K.export_temp_items(report, t.item, f"{run}/workbooks")
+        return {"manifest": manifest, "item": item}
+
+    return publish(K.temp_item_report(t.item, counts), "temp_item_export", tables, run)
 
 
 def temp_item_deactivation(spark: SparkSession, folder: str) -> DataFrame:
-    """Temporary items the review report exports, to be marked inactive."""
-    return K.temp_items(Tables(spark, folder).item).select("item_id", F.lit(False).alias("new_active"))
+    """Temporary items that the review report exports; writes the catalog in which they are inactive."""
+    item = Tables(spark, folder).item
+    found = K.temp_items(item).select("item_id", F.lit(False).alias("new_active"))
+    return publish(found, "temp_item_deactivation", lambda rows: {"item": K.deactivate(item, rows)})
 
 
 # ---------------------------------------------------------------------------------------------------------

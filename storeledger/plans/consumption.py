@@ -61,20 +61,32 @@ def branch_item_consumption(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bom_adjustment_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the closed recipe adjustments, one adjustment per uncaptured sale with components."""
+    """Lines of the closed recipe adjustments, one adjustment per uncaptured sale with components; writes the adjustments and
+    their lines with the numbers they get."""
     lines = C.bom_adjustment_lines(_open_basis(Tables(spark, folder)).exploded)
-    return lines.select("sale_no", "branch_code", "txn_date", "remark", "status", "source_code", "line_no",
-                        "item_id", "credit_qty", "debit_qty")
+    lines = lines.select("sale_no", "branch_code", "txn_date", "remark", "status", "source_code", "line_no",
+                         "item_id", "credit_qty", "debit_qty")
+
+    def tables(rows: DataFrame) -> dict[str, DataFrame]:
+        headers = _numbered(C.bom_adjustment_headers(rows))
+        numbers = headers.select("sale_no", "adjustment_no")
+        return {"adjustment": headers, "adjustment_line": rows.join(numbers, "sale_no").select(
+            "adjustment_no", F.col("line_no").alias("entry_no"), "item_id", "credit_qty", "debit_qty")}
+
+    return publish(lines, "recipe_adjustments", tables)
+
+
+def _numbered(headers: DataFrame) -> DataFrame:
+    """Adjustment headers with ``adjustment_no``, counted per branch prefix by date and sale."""
+    return assign_document_numbers(headers.withColumn("prefix", F.substring("sale_no", 1, 4)), prefix_col="prefix",
+                                   order=["txn_date", "sale_no"], year_code=RUN_YEAR, number_col="adjustment_no",
+                                   materialise=True).drop("prefix")
 
 
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """Adjustment numbers for the new recipe adjustments: branch prefix, run year, 6-digit sequence."""
     lines = C.bom_adjustment_lines(_open_basis(Tables(spark, folder)).exploded)
-    headers = (C.bom_adjustment_headers(lines)
-               .select("sale_no", "txn_date", F.substring("sale_no", 1, 4).alias("prefix")))
-    numbered = assign_document_numbers(headers, prefix_col="prefix", order=["txn_date", "sale_no"],
-                                       year_code=RUN_YEAR, number_col="adjustment_no", materialise=True)
-    return numbered.select("sale_no", "adjustment_no")
+    return _numbered(C.bom_adjustment_headers(lines).select("sale_no", "txn_date")).select("sale_no", "adjustment_no")
 
 
 def _closed_basis(t: Tables) -> C.ConsumptionBasis:

@@ -32,6 +32,21 @@ def charge_invoices_to_advances(spark: SparkSession, folder: str) -> DataFrame:
         "charge_invoice": R.mark_billed(t.charge_invoice, rows, f"{APPROVED_ON} 00:00:00")})
 
 
+def upsert_partners(partners: DataFrame, feed: DataFrame, order: list[str]) -> DataFrame:
+    """Insert the new delivery partners of a downloaded feed and update the service charge of known ones; writes the partner table
+    and returns it with what happened to each row."""
+    rows = R.keyed_upsert(partners, feed, "partner_id", order, ["name"], ["service_charge"])
+    return publish(rows, "partner_upsert", lambda r: {"delivery_partner": r.drop("action")})
+
+
+def upsert_accounts(accounts: DataFrame, feed: DataFrame, order: list[str]) -> DataFrame:
+    """Insert the new receivables accounts of a downloaded feed and update discount, credit limit and balances of known ones;
+    writes the account table and returns it with what happened to each row."""
+    rows = R.keyed_upsert(accounts, feed, "client_id", order, ["branch_code"],
+                          ["discount", "credit_limit", "balance_forward", "balance_a"])
+    return publish(rows, "account_upsert", lambda r: {"ar_account": r.drop("action")})
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import register as Z
+from storeledger.plans.publishing import publish
+from storeledger.session import new_run_folder
+from storeledger.sources.files import write_report_files
 from storeledger.sources.tables import Tables
 
 REPORT_START = "2023-01-01"
@@ -35,21 +38,27 @@ def z_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def z_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each daily register report as 30 fixed-width numbered lines."""
-    lines, _rejects = Z.z_reading_lines(z_reading(spark, folder))
-    return lines
+    """Each daily register report as 30 fixed-width numbered lines; readings with an over-long value are written apart, with the
+    reason."""
+    readings = publish(z_reading(spark, folder), "z_reading_lines", lambda rows: {"rejects": Z.z_reading_lines(rows)[1]})
+    return Z.z_reading_lines(readings)[0]
 
 
 def z_reading_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One report file (name and content) per accepted daily reading; ``sources.files.write_report_files``
-    writes them under tenant and year folders."""
-    return Z.z_reading_files(z_reading(spark, folder))
+    """One report file (name and content) per accepted daily reading.  Writes each under its tenant and year in a new run folder,
+    with a manifest from which ``sources.files.pending_deliveries`` lists the files still to deliver."""
+    run = new_run_folder(spark, "z_reading_files")
+    return publish(Z.z_reading_files(z_reading(spark, folder)), "z_reading_files",
+                   lambda files: {"manifest": write_report_files(files, f"{run}/reports")}, run)
 
 
 def z_reading_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Every terminal and day of the report range, marked reported or without a closed shift."""
+    """Every terminal and day of the report range, marked reported or without a closed shift; writes the report files of the
+    reported days."""
     t = Tables(spark, folder)
-    return Z.z_reading_backfill(t.shift_summary, t.terminal, REPORT_START, REPORT_END)
+    days = Z.z_reading_backfill(t.shift_summary, t.terminal, REPORT_START, REPORT_END)
+    z_reading_report_files(spark, folder)
+    return days
 
 
 def register_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeledger.session import new_run_folder
-from storeledger.sources.delivery import outbox_transport
+from storeledger.sources.delivery import Outbox
 from storeledger.sources.tables import Tables, read_table
 from storeledger.streaming import jobs as S
 from storeledger.streaming.common import file_stream, read_batches
@@ -78,7 +78,7 @@ def stream_document_outbox(spark: SparkSession, folder: str) -> DataFrame:
                                    ("charge_invoice", "charge_invoice", "invoice_no", "sent")):
         work = os.path.join(run, kind)
         S.document_outbox(table_stream(spark, folder, table), kind, sale, lines,
-                          outbox_transport(os.path.join(work, "outbox"), key), work,
+                          Outbox(os.path.join(work, "outbox")), work,
                           os.path.join(work, "checkpoint"))
         schema = t.raw(table).select(key, F.col(flag).alias(f"new_{flag}")).schema
         acked = read_batches(spark, os.path.join(work, "acknowledged"), schema).drop("batch_id")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import transfers as T
 from storeledger.operators.ledger import KEY
+from storeledger.operators.numbering import assign_document_numbers
+from storeledger.plans.consumption import RUN_TIME, RUN_YEAR
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
 from storeledger.sources.tables import Tables
 
@@ -21,10 +23,30 @@ def stock_on_hand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_all_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the draft transfers that empty each warehouse into its assigned store."""
+    """Lines of the draft transfers that empty each warehouse into its assigned store; writes the transfers, numbered after each
+    warehouse's last one, and their lines."""
     t = Tables(spark, folder)
     on_hand = T.stock_on_hand(t.item, t.branch_stock)
-    return T.transfer_all_stock(on_hand, T.warehouse_routes(t.branch))
+
+    def tables(lines: DataFrame) -> dict[str, DataFrame]:
+        drafts = assign_document_numbers(lines.select("origin", "destination", "status").distinct(), "origin", ["destination"],
+                                         RUN_YEAR, "transfer_no", existing=t.transfer)
+        now = F.lit(RUN_TIME).cast("timestamp_ntz")
+        drafts = drafts.select("transfer_no", F.col("origin").alias("branch_code"), "destination", "status",
+                               now.cast("date").alias("txn_date"), now.alias("modified_at"))
+        new = lines.join(drafts.select("transfer_no", F.col("branch_code").alias("origin"), "modified_at"), "origin")
+        new = new.withColumnRenamed("line_no", "entry_no")
+        return {"transfer": t.transfer.unionByName(as_rows_of(drafts, t.transfer)),
+                "transfer_line": t.transfer_line.unionByName(as_rows_of(new, t.transfer_line))}
+
+    return publish(T.transfer_all_stock(on_hand, T.warehouse_routes(t.branch)), "transfer_all_stock", tables)
+
+
+def stale_orders(orders: DataFrame, receipts: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Cancel the purchase orders that stayed open and unreceived for ``days``; writes the orders with their new status and
+    remark."""
+    return publish(T.cancel_stale_orders(orders, receipts, as_of, days), "stale_orders", lambda rows: {
+        "purchase_order": with_changes(orders, rows, ["order_no"], {"status": "new_status", "remark": "new_remark"})})
 
 
 def transfer_posting(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,40 +5,43 @@ the executors, one call per Arrow batch of a partition.  Responses are written t
 they are received and read back from there, so a later step never re-sends a document by recomputing the
 delivery.  Delivery is at least once: a retried task may send its batch again, as the stores' own jobs do
 (they send, then flag).
+
+An ``Outbox`` delivers into a folder instead, for head office to fetch: Spark writes the documents there itself, so the folder
+can be in any store that Spark reaches.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 Transport = Callable[[list[str], list[str]], list[str]]
 
 
-def outbox_transport(folder: str, key_field: str) -> Transport:
-    """A transport that appends each batch as a JSON-lines file to ``folder`` (shared by all executors) and
-    acknowledges every document it wrote."""
-
-    def send(keys: list[str], documents: list[str]) -> list[str]:
-        import uuid
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"batch-{uuid.uuid4().hex}.jsonl")
-        with open(path, "w", encoding="utf-8") as fh:
-            for doc in documents:
-                fh.write(doc + "\n")
-        return [json.dumps({"result": "success", key_field: k}) for k in keys]
+class Outbox(NamedTuple):
+    """A folder that documents are delivered to, each run or batch in a new subfolder of JSON lines (key and document)."""
 
-    return send
+    folder: str
 
 
-def deliver_documents(docs: DataFrame, key: str, transport: Transport, responses_path: str) -> DataFrame:
+def deliver_documents(docs: DataFrame, key: str, transport: Transport | Outbox, responses_path: str) -> DataFrame:
     """Send ``docs`` (columns ``key`` and ``document``) through ``transport`` and return (key, response) as
     written to ``responses_path``."""
+    spark = docs.sparkSession
+    if isinstance(transport, Outbox):
+        folder = os.path.join(transport.folder, uuid.uuid4().hex)
+        docs.select(key, "document").write.json(folder)
+        stored = spark.read.schema(f"`{key}` string").json(folder)
+        response = F.to_json(F.struct(F.lit("success").alias("result"), key)).alias("response")
+        stored.select(key, response).write.mode("errorifexists").parquet(responses_path)
+        return spark.read.parquet(responses_path)
     schema = StructType([StructField(key, StringType()), StructField("response", StringType())])
 
     def send(batches):
@@ -49,4 +52,4 @@ def deliver_documents(docs: DataFrame, key: str, transport: Transport, responses
 
     sent = docs.select(key, "document").mapInPandas(send, schema)
     sent.write.mode("errorifexists").parquet(responses_path)
-    return docs.sparkSession.read.parquet(responses_path)
+    return spark.read.parquet(responses_path)

@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+
+def mounted(folder: str) -> str:
+    """The path of ``folder``, which must be mounted under the same name on every machine, as tasks open files in it themselves."""
+    scheme, colon, path = folder.partition(":")
+    if not colon or "/" in scheme:
+        return folder
+    if scheme != "file":
+        raise ValueError(f"{folder} is not a mounted folder; files with names of their own cannot be written there")
+    return "/" + path.lstrip("/")
+
+
 MANIFEST = StructType([
     StructField("tenant_id", StringType()), StructField("terminal_id", StringType()),
     StructField("business_date", StringType()), StructField("file_name", StringType()),
@@ -26,6 +37,7 @@ MANIFEST = StructType([
 def write_report_files(files: DataFrame, root: str) -> DataFrame:
     """Write every (tenant_id, terminal_id, business_date, file_name, content) row as a file; returns the
     manifest of written files."""
+    root = mounted(root)
 
     def write(batches):
         for pdf in batches:

@@ -31,7 +31,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
 
 def write_snapshot(tables: dict[str, DataFrame], root: str, job: str) -> str:
     """Write every table under a new snapshot folder of ``root``, then commit it; returns the snapshot id."""
-    snap = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    snap = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     spark = None
     for name, df in tables.items():
         spark = df.sparkSession
@@ -52,5 +52,19 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return row.s if row else None
 
 
+def latest_version(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """``table`` as the last committed snapshot that holds it wrote it, or None.  ``root`` may be a pattern such as ``runs/*`` over
+    the folders of several runs; runs that did not change the table are passed over."""
+    try:
+        commits = spark.read.schema("snapshot string, tables array<string>").json(os.path.join(root, COMMITS, "*"))
+    except AnalysisException:
+        return None
+    found = commits.where(F.array_contains("tables", table)).select("snapshot", F.col("_metadata.file_path").alias("path"))
+    last = found.agg(F.max_by("path", "snapshot").alias("path"), F.max("snapshot").alias("snapshot")).first()
+    if last.snapshot is None:
+        return None
+    return read_snapshot_table(spark, last.path.split(f"/{COMMITS}/")[0], last.snapshot, table)
+
+
 def read_snapshot_table(spark: SparkSession, root: str, snapshot: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, snapshot, name))

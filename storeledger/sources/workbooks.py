@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from storeledger.sources import xlsx
+from storeledger.sources.files import mounted
 
 ROW_SCHEMA = StructType([
     StructField("path", StringType()), StructField("sheet", IntegerType()),
@@ -81,6 +82,7 @@ def write_workbooks(rows: DataFrame, by: str, order: list[str], header: list[str
     """One workbook per value of ``by`` (named ``<value>.xlsx``): a header row (unless ``with_header`` is
     false), then the group's rows in ``order`` with the columns of ``header``.  Returns a manifest
     (workbook, path, rows)."""
+    folder = mounted(folder)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         os.makedirs(folder, exist_ok=True)

@@ -8,9 +8,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from storeledger.operators import imports as I
 from storeledger.sources import xlsx
-from storeledger.sources.files import pending_deliveries, write_report_files
+from storeledger.sources.files import mounted, pending_deliveries, write_report_files
 from storeledger.sources.responses import decrypt_payloads, parse_envelopes
 from storeledger.sources.workbooks import read_workbooks, write_workbooks
 
@@ -78,6 +80,12 @@ def test_report_files_and_resend_list(spark, scratch_dir):
     assert [r.path for r in pending] == [paths[1]]
 
 
+def test_only_mounted_folders_take_named_files():
+    assert mounted("/data/a") == mounted("file:/data/a") == mounted("file:///data/a") == "/data/a"
+    with pytest.raises(ValueError):
+        mounted("hdfs://store/a")
+
+
 def test_envelopes_are_typed_and_errors_rejected(spark):
     from pyspark.sql.types import DecimalType, StringType, StructField, StructType
     schema = StructType([StructField("partner_id", StringType()), StructField("service_charge", DecimalType(18, 2))])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from storeledger.functions.windows import global_row_number
 from storeledger.operators.analytics import multi_level_bom
 from storeledger.operators.register import z_reading_files
-from storeledger.plans import consumption, ledger, receivables, streams, transfers
+from storeledger.plans import catalog, consumption, ledger, receivables, register, replication, streams, transfers
 from storeledger.session import shared_folder
+from storeledger.sources.snapshots import latest_version, write_snapshot
 from storeledger.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -63,6 +64,87 @@ def test_posted_transfers_are_posted_once(spark):
     assert not any(s in ("0", "1") for s in status.values())
 
 
+def test_quarantine_moves_ids_in_all_tables(spark):
+    moves = catalog.temp_id_quarantine(spark, SMALL).collect()
+    moved = {r.item_id for r in moves if r.status == "ok" and r.new_id != r.item_id}
+    item = published(spark, "temp_id_quarantine", "item")
+    assert moved and item.select("item_id").distinct().count() == item.count() == read_table(spark, SMALL, "item").count()
+    for table in ("item", "sale_line", "branch_stock"):
+        rows = published(spark, "temp_id_quarantine", table)
+        assert rows.count() == read_table(spark, SMALL, table).count()
+        assert rows.where(F.col("item_id").isin(*moved)).count() == 0
+    rejected = {r.item_id for r in published(spark, "temp_id_quarantine", "rejects").collect()}
+    assert rejected == {r.item_id for r in moves if r.status == "collision"}
+
+
+def test_repointed_rows_match_their_counts(spark):
+    changed = catalog.cascade_rekey(spark, SMALL).where("table_name = 'branch_stock'").collect()
+    stock = published(spark, "cascade_rekey", "branch_stock")
+    for r in changed:
+        assert stock.where(F.col("item_id") == r.item_id).count() == 0
+        assert stock.where(F.col("item_id") == r.new_id).count() >= r.rows
+
+
+def test_exported_items_become_inactive(spark):
+    exported = {r.item_id for r in catalog.temp_item_export(spark, SMALL).collect()}
+    inactive = {r.item_id for r in published(spark, "temp_item_export", "item").where("not active").collect()}
+    books = published(spark, "temp_item_export", "manifest").collect()
+    assert exported and exported <= inactive
+    assert sum(b.rows for b in books) == len(exported) and all(os.path.isfile(b.path) for b in books)
+
+
+def test_intake_keeps_every_line_once(spark):
+    reasons = {r.reason: r["count"] for r in replication.sales_intake_validation(spark, SMALL).groupBy("reason").count().collect()}
+    assert published(spark, "sales_intake", "sale_line").count() == reasons.pop("ok")
+    assert published(spark, "sales_intake", "quarantine").count() == sum(reasons.values()) > 0
+
+
+def test_uploaded_sales_are_flagged_and_kept(spark):
+    sent = {r.sale_no for r in replication.sales_replication_upload(spark, SMALL).collect()}
+    sale = published(spark, "sales_upload", "sale")
+    assert sale.count() == read_table(spark, SMALL, "sale").count()
+    assert sent and sale.where(F.col("sale_no").isin(*sent) & ~F.col("uploaded")).count() == 0
+
+
+def test_uploaded_invoices_are_marked_sent(spark):
+    sent = replication.charge_invoice_upload(spark, SMALL).count()
+    assert sent > 0 and published(spark, "charge_invoice_upload", "charge_invoice").where("not sent").count() == 0
+
+
+def test_draft_transfers_get_new_numbers(spark):
+    lines = transfers.transfer_all_stock(spark, SMALL)
+    old = read_table(spark, SMALL, "transfer")
+    new = published(spark, "transfer_all_stock", "transfer").join(old, "transfer_no", "left_anti")
+    assert new.count() == lines.select("origin").distinct().count() > 0
+    added = published(spark, "transfer_all_stock", "transfer_line").join(new, "transfer_no", "left_semi")
+    assert added.count() == lines.count()
+
+
+def test_recipe_adjustments_are_numbered(spark):
+    lines = consumption.bom_adjustment_documents(spark, SMALL)
+    headers = published(spark, "recipe_adjustments", "adjustment")
+    assert headers.select("adjustment_no").distinct().count() == lines.select("sale_no").distinct().count() > 0
+    assert published(spark, "recipe_adjustments", "adjustment_line").count() == lines.count()
+
+
+def test_report_files_are_written(spark):
+    files = {(r.terminal_id, str(r.business_date)): r.content for r in register.z_reading_report_files(spark, SMALL).collect()}
+    written = published(spark, "z_reading_files", "manifest").collect()
+    assert files and len({r.path for r in written}) == len(files)
+    for r in written:
+        with open(r.path, encoding="utf-8") as fh:
+            assert fh.read() == files[r.terminal_id, r.business_date]
+
+
+def test_latest_version_of_a_table(spark, scratch_dir):
+    assert latest_version(spark, scratch_dir, "a") is None
+    for run, tables in (("1", {"a": 1, "b": 1}), ("2", {"a": 2}), ("3", {"b": 3})):
+        write_snapshot({name: spark.range(n) for name, n in tables.items()}, os.path.join(scratch_dir, run), "job")
+    assert latest_version(spark, f"{scratch_dir}/*", "a").count() == 2
+    assert latest_version(spark, f"{scratch_dir}/*", "b").count() == 3
+    assert latest_version(spark, f"{scratch_dir}/*", "c") is None
+
+
 def test_stream_reads_a_table_stored_as_a_folder(spark, scratch_dir):
     read_table(spark, SMALL, "sale").repartition(3).write.parquet(os.path.join(scratch_dir, "sale.parquet"))
     whole = streams.stream_sales_intake(spark, SMALL).count()
