@@ -6,8 +6,9 @@ fit, then a weighted sample for the rest.  The sample takes documents in the ord
 the document, so reruns agree) while their words fit into what is left, and
 then the one document that fills the remaining gap best, if any brings the sum closer to the target.
 
-No source is ever ordered as a whole.  Sizes are summed by source and slice of the keys' range; only the slice in which the
-sum is reached is ordered, and all that documents need to know of it is the last key that is taken.
+No source is ever ordered as a whole.  Sizes are summed by source and slice of the keys' range, and those by block of slices.  The
+block in which the sum is reached gives the slice, and only that slice's documents are ordered.  All that documents need to know
+of it is the last key that is taken.
 
 Defined cases: a null text has no words and is taken as often as the others that its key lets in.  A null source is a source.
 Repeated rows have equal keys and are taken or left together.  A source without words has the target 0.
@@ -24,6 +25,7 @@ from storeledger.session import new_run_folder
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 KEY_SLICES = 65_536
+BLOCK = 256  # slices whose sizes are summed together
 
 
 def word_count(text: Column) -> Column:
@@ -82,10 +84,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     def running(rows: DataFrame, order: str) -> DataFrame:
         return rows.withColumn("_before", F.sum("_size").over(Window.partitionBy("source").orderBy(order)) - F.col("_size"))
 
+    def reached(rows: DataFrame, place: str) -> DataFrame:
+        """Where the running sum passes ``_rest``, and how much of it is left there."""
+        return rows.where("_before <= _rest and _rest < _before + _size").select(
+            "source", place, (F.col("_rest") - F.col("_before")).alias("_rest"))
+
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    found = running(slices, "_slice")
-    edge = (found.join(plan, same(found, plan)).where("_before <= _rest and _rest < _before + _size")
-            .select(found["source"], "_slice", (F.col("_rest") - F.col("_before")).alias("_rest")))
+    slices = slices.withColumn("_block", F.floor(F.col("_slice") / BLOCK))
+    blocks = running(slices.groupBy("source", "_block").agg(F.sum("_size").alias("_size")), "_block")
+    block = reached(blocks.join(plan.select(F.col("source").alias("_source"), "_rest"), F.col("source").eqNullSafe(F.col("_source"))), "_block")
+    block = block.select(F.col("source").alias("_source"), F.col("_block").alias("_reached"), "_rest")
+    within = slices.join(block, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_reached")))
+    edge = reached(running(within, "_slice"), "_slice")
     inside = keys.join(edge, same(keys, edge) & (keys["_slice"] == edge["_slice"])).select(keys["source"], "_key", "_size", "_rest")
     inside = running(inside.groupBy("source", "_key", "_rest").agg(F.sum("_size").alias("_size")), "_key")
     last = (inside.where("_before + _size <= _rest").groupBy("source")
