@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from storeledger.functions import bounded_broadcast, is_blank
 from storeledger.operators.catalog import MARK_POSITION, TEMP_MARK, rekey, temp_items
+from storeledger.session import ensure_checkpoint_dir
 
 M18 = DecimalType(18, 2)
 # Sheet positions of the reviewed key-mapping workbook (0-based), as the review export lays them out.
@@ -24,6 +25,10 @@ MAPPING_COLUMNS = ["old_barcode", "old_description", "new_id", "new_barcode", "n
 SHORT_NAME_LENGTH = 14
 DELETION_MARK = "deletion"  # reviewers type this into the old barcode of rows to drop
 INSERTED_ITEM_TYPE = "FG"  # item type given to items created from the sheet
+MODIFIED_BY = "catalog merge"
+# What an existing item takes over from the temporary item that is merged into it.
+TAKEN_OR_EMPTY = ["size_id", "measure_id", "image_path"]
+TAKEN = ["short_name", "item_type", "discount_1", "discount_2", "discount_3", "dealer_discount", "is_combo", "has_promo", "active"]
 
 
 def clean_key_mapping(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +95,7 @@ def match_temp_items(mapping: DataFrame, item: DataFrame, counts: DataFrame, pre
                       "short_name", "category", "price", action.alias("action"))
 
 
-def merge_catalog(matches: DataFrame, item: DataFrame, dependents: dict[str, DataFrame],
+def merge_catalog(matches: DataFrame, item: DataFrame, dependents: dict[str, DataFrame], now: str,
                   stock_tables: tuple[str, ...] = ("branch_stock",)) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Carry out the matched actions; returns the next catalog and dependent tables.
 
@@ -98,12 +103,16 @@ def merge_catalog(matches: DataFrame, item: DataFrame, dependents: dict[str, Dat
       prices; discounts 0; combo and promo off; size, unit and image null.
     * rename: the temporary item takes the new id, barcode, description, category and prices, keeps its short
       name, and every dependent table is repointed to the new id.
-    * merge: the existing item takes barcode, description, category and prices from the sheet and its other
-      attributes from the temporary item (null size, unit and image become empty); dependents other than the
-      stock tables are repointed; the temporary item is deactivated.
+    * merge: the existing item takes barcode, description, category and prices from the sheet, and short name,
+      size, unit, image, type, discounts, combo and promo flags and the active flag from the temporary item (null
+      size, unit and image become empty); dependents other than the stock tables are repointed; the temporary
+      item is deactivated.
+    Every item that a row writes is stamped with ``now``.
     When several rows write one item, the last row (file, row order) wins.  Renames apply first, then
     inserts, then merges, so a later row can merge into an item an earlier row created.
     """
+    ensure_checkpoint_dir(matches.sparkSession)
+    matches = matches.checkpoint()  # each action reads them again
     pos = F.struct("path", "row_no")
     sheet = F.struct("new_barcode", "new_description", "category", "price", "short_name", "temp_id")
 
@@ -111,65 +120,50 @@ def merge_catalog(matches: DataFrame, item: DataFrame, dependents: dict[str, Dat
     merges = matches.filter(F.col("action") == "merge")
     inserts = matches.filter(F.col("action") == "insert")
 
+    stamp = {"modified_by": F.lit(MODIFIED_BY), "modified_at": F.lit(now).cast("timestamp_ntz"),
+             "priced_at": F.lit(now).cast("timestamp_ntz")}
+
+    def replaced(rows: DataFrame, hit: F.Column, new: dict[str, F.Column]) -> DataFrame:
+        return rows.select(*[F.when(hit, new[c]).otherwise(F.col(c)).cast(item.schema[c].dataType).alias(c) if c in new
+                             else F.col(c) for c in item.columns])
+
     # rename: keyed by the temporary item; the last row naming it wins
     ren = renames.groupBy("temp_id").agg(F.max_by(F.struct("new_id", sheet.alias("s")), pos).alias("_r"))
-    ren = bounded_broadcast(ren.select(F.col("temp_id").alias("_tid"), "_r"))
-    cat = item.join(ren, item["item_id"] == F.col("_tid"), "left")
-    hit = F.col("_tid").isNotNull()
-
-    def take(col, new):
-        return F.when(hit, new).otherwise(F.col(col))
-
-    cat = cat.select(
-        take("item_id", F.col("_r.new_id")).alias("item_id"), take("barcode", F.col("_r.s.new_barcode")).alias(
-            "barcode"), take("description", F.col("_r.s.new_description")).alias("description"),
-        *[c for c in item.columns if c not in ("item_id", "barcode", "description", "category", "unit_price",
-                                                "selling_price")],
-        take("category", F.col("_r.s.category")).alias("category"),
-        take("unit_price", F.col("_r.s.price")).alias("unit_price"),
-        take("selling_price", F.col("_r.s.price")).alias("selling_price")).select(*item.columns)
+    ren = ren.select(F.col("temp_id").alias("_tid"), "_r")
+    cat = replaced(item.join(ren, item["item_id"] == F.col("_tid"), "left"), F.col("_tid").isNotNull(), stamp | {
+        "item_id": F.col("_r.new_id"), "barcode": F.col("_r.s.new_barcode"), "description": F.col("_r.s.new_description"),
+        "category": F.col("_r.s.category"), "unit_price": F.col("_r.s.price"), "selling_price": F.col("_r.s.price")})
 
     # insert: one new item per new id (the last row wins)
     ins = inserts.groupBy("new_id").agg(F.max_by(sheet, pos).alias("s"))
     zero = F.lit(0).cast(M18)
     new_rows = ins.select(
-        *[{"item_id": F.col("new_id"), "barcode": F.col("s.new_barcode"), "description": F.col("s.new_description"),
+        *[(stamp | {"item_id": F.col("new_id"), "barcode": F.col("s.new_barcode"), "description": F.col("s.new_description"),
            "short_name": F.col("s.short_name"), "category": F.col("s.category"),
            "item_type": F.lit(INSERTED_ITEM_TYPE), "unit_price": F.col("s.price"),
            "selling_price": F.col("s.price"), "discount_1": zero, "discount_2": zero, "discount_3": zero,
            "dealer_discount": zero, "is_combo": F.lit(False), "has_promo": F.lit(False),
-           "active": F.lit(True)}.get(c, F.lit(None)).cast(item.schema[c].dataType).alias(c) for c in item.columns])
+           "active": F.lit(True)}).get(c, F.lit(None)).cast(item.schema[c].dataType).alias(c) for c in item.columns])
     cat = cat.unionByName(new_rows)
 
     # merge: keyed by the existing target; the last row writing it wins
     mer = merges.groupBy("new_id").agg(F.max_by(sheet, pos).alias("_m"))
-    temp_attrs = item.select(F.col("item_id").alias("_src"), *[F.col(c).alias(f"_t_{c}") for c in (
-        "short_name", "size_id", "measure_id", "image_path", "item_type", "brand_id", "model_id")])
-    mer = mer.join(temp_attrs, F.col("_m.temp_id") == F.col("_src"), "left")
-    mer = bounded_broadcast(mer.withColumnRenamed("new_id", "_target"))
-    cat = cat.join(mer, cat["item_id"] == F.col("_target"), "left")
-    hit = F.col("_target").isNotNull()
-    replaced = {"barcode": F.col("_m.new_barcode"), "description": F.col("_m.new_description"),
-                "category": F.col("_m.category"), "unit_price": F.col("_m.price"),
-                "selling_price": F.col("_m.price"), "short_name": F.col("_t_short_name"),
-                "size_id": F.coalesce(F.col("_t_size_id"), F.lit("")),
-                "measure_id": F.coalesce(F.col("_t_measure_id"), F.lit("")),
-                "image_path": F.coalesce(F.col("_t_image_path"), F.lit("")),
-                "item_type": F.col("_t_item_type"), "brand_id": F.col("_t_brand_id"),
-                "model_id": F.col("_t_model_id")}
-    cat = cat.select(*[F.when(hit, replaced[c]).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
-                       for c in item.columns])
+    temp_attrs = item.select(F.col("item_id").alias("_src"), F.struct(*[
+        F.coalesce(c, F.lit("")).alias(c) for c in TAKEN_OR_EMPTY], *TAKEN).alias("_t"))
+    mer = mer.join(temp_attrs, F.col("_m.temp_id") == F.col("_src"), "left").withColumnRenamed("new_id", "_target")
+    cat = replaced(cat.join(mer, cat["item_id"] == F.col("_target"), "left"), F.col("_target").isNotNull(), stamp | {
+        "barcode": F.col("_m.new_barcode"), "description": F.col("_m.new_description"), "category": F.col("_m.category"),
+        "unit_price": F.col("_m.price"), "selling_price": F.col("_m.price"),
+        **{c: F.col(f"_t.{c}") for c in TAKEN_OR_EMPTY + TAKEN}})
     merged_temps = merges.select(F.col("temp_id").alias("_dead")).distinct()
-    cat = (cat.join(bounded_broadcast(merged_temps), cat["item_id"] == F.col("_dead"), "left")
+    cat = (cat.join(merged_temps, cat["item_id"] == F.col("_dead"), "left")
            .withColumn("active", F.when(F.col("_dead").isNotNull(), F.lit(False)).otherwise(F.col("active")))
            .drop("_dead"))
 
-
-    catalog = cat
     rename_map = renames.select(F.col("temp_id").alias("old_id"), "new_id").dropDuplicates(["old_id"])
     merge_map = merges.select(F.col("temp_id").alias("old_id"), "new_id").dropDuplicates(["old_id"])
     out = {}
     for name, df in dependents.items():
         mapping = rename_map if name in stock_tables else rename_map.unionByName(merge_map)
         out[name] = rekey(df, mapping)
-    return catalog, out
+    return cat, out
