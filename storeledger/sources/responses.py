@@ -42,7 +42,7 @@ def decrypt_payloads(responses: DataFrame, key: str, record: StructType, mode: s
                          StructField("error", StructType([StructField("message", StringType())]))])
     parsed = responses.select(id_col, F.from_json("response", schema).alias("r"))
     success = F.col("r.result") == "success"
-    plain = F.expr(f"try_aes_decrypt(unbase64(r.payload), '{key}', '{mode}')").cast("string")
+    plain = F.try_aes_decrypt(F.unbase64("r.payload"), F.lit(key), F.lit(mode)).cast("string")
     decrypted = parsed.filter(success).select(id_col, plain.alias("_json"))
     records = decrypted.filter(F.col("_json").isNotNull()).select(
         id_col, F.from_json("_json", record).alias("rec")).select(id_col, "rec.*")
