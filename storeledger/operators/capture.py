@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from storeledger.operators import consumption as C
 from storeledger.operators.ledger import post_movements
 from storeledger.operators.numbering import assign_document_numbers
+from storeledger.session import ensure_checkpoint_dir
 from storeledger.sources.snapshots import apply_changes, write_snapshot
 from storeledger.sources.tables import distinct_rows
 
@@ -40,13 +41,16 @@ def capture_sales(sale: DataFrame, sale_line: DataFrame, item: DataFrame, item_c
     selected = C.with_branch(C.open_sales(clean_sale).select("sale_no", "txn_date", "status", "captured"),
                              branch).select("sale_no", "txn_date", "branch_code")
     basis = C.consumption_basis(selected, sale_line, item, item_component)
+    # All outputs but the sales derive from these totals, so the sale lines are read and summed once.
+    ensure_checkpoint_dir(sale.sparkSession)
+    basis.totals = basis.totals.checkpoint()
     consumption = C.sale_consumption(basis.consumption)
 
     lines = C.bom_adjustment_lines(basis.exploded)
     headers = C.bom_adjustment_headers(lines).withColumn("_prefix", F.substring("sale_no", 1, 4))
     headers = assign_document_numbers(headers, "_prefix", ["txn_date", "sale_no"], year_code,
                                       number_col="adjustment_no", existing=existing_adjustments,
-                                      existing_col="adjustment_no", materialise=True).drop("_prefix")
+                                      existing_col="adjustment_no").drop("_prefix")
     numbered_lines = lines.join(headers.select("sale_no", "adjustment_no"), "sale_no")
     adjustments = headers.select("adjustment_no", "branch_code", "txn_date", "remark", "status", "source_code",
                                  F.col("sale_no").alias("source_no"))

@@ -1,8 +1,7 @@
 """Document numbers: branch prefix, two-digit year, zero-padded sequence.
 
 New documents get consecutive numbers per prefix after the highest number already issued.  The sequence is a
-running count in a total order, computed with the bucketed running total so that one busy branch is still
-numbered by many tasks.
+count in a total order over ranges of documents, so that one busy branch is still numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -10,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.windows import running_totals
-from storeledger.session import ensure_checkpoint_dir
+from storeledger.functions.windows import global_row_number
 
 
 def pad_sequence(seq, width: int):
@@ -31,17 +29,11 @@ def highest_sequences(existing: DataFrame, number_col: str, year_code: str, pref
 
 def assign_document_numbers(rows: DataFrame, prefix_col: str, order: list[str], year_code: str,
                             number_col: str = "document_no", existing: DataFrame | None = None,
-                            existing_col: str | None = None, width: int = 6,
-                            materialise: bool = False) -> DataFrame:
+                            existing_col: str | None = None, width: int = 6) -> DataFrame:
     """Add ``number_col`` = prefix + year + sequence, counted per prefix in ``order`` after the highest
     sequence among ``existing`` numbers (none means start at 1).  ``order`` must be a total order.
-
-    The running count reads ``rows`` twice (bucket sizes, then numbered rows); with ``materialise`` the rows
-    are written once to the checkpoint folder first, so an expensive pipeline under them runs once."""
-    if materialise:
-        ensure_checkpoint_dir(rows.sparkSession)
-        rows = rows.checkpoint()
-    numbered = running_totals(rows, [prefix_col], order, F.lit(1), number_col="_seq", total_col="_unused")
+    The rows are written once to the shared folder, so the work that produces them isn't repeated."""
+    numbered = global_row_number(rows, order, "_seq", keys=[prefix_col])
     if existing is not None:
         last = highest_sequences(existing, existing_col or number_col, year_code)
         numbered = (numbered.join(last, numbered[prefix_col] == last["_prefix"], "left")
@@ -49,4 +41,4 @@ def assign_document_numbers(rows: DataFrame, prefix_col: str, order: list[str],
                     .drop("_prefix", "_last"))
     return (numbered.withColumn(number_col, F.concat(F.col(prefix_col), F.lit(year_code),
                                                      pad_sequence(F.col("_seq"), width)))
-            .drop("_seq", "_unused"))
+            .drop("_seq"))

@@ -79,8 +79,7 @@ def bom_adjustment_documents(spark: SparkSession, folder: str) -> DataFrame:
 def _numbered(headers: DataFrame) -> DataFrame:
     """Adjustment headers with ``adjustment_no``, counted per branch prefix by date and sale."""
     return assign_document_numbers(headers.withColumn("prefix", F.substring("sale_no", 1, 4)), prefix_col="prefix",
-                                   order=["txn_date", "sale_no"], year_code=RUN_YEAR, number_col="adjustment_no",
-                                   materialise=True).drop("prefix")
+                                   order=["txn_date", "sale_no"], year_code=RUN_YEAR, number_col="adjustment_no").drop("prefix")
 
 
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Document numbering against a brute-force count over made-up rows: a hot prefix, a null prefix, null dates and
-issued numbers from this and another year, numbered with and without writing the rows out first."""
+issued numbers from this and another year."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
-
 from storeledger.operators.numbering import assign_document_numbers
 
 YEAR = "25"
@@ -35,12 +33,11 @@ def _brute(rows):
     return out
 
 
-@pytest.mark.parametrize("materialise", [False, True])
-def test_numbers_continue_after_issued_ones(spark, materialise):
+def test_numbers_continue_after_issued_ones(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "prefix string, day int, doc string")
     issued = spark.createDataFrame([(n,) for n in ISSUED], "document_no string")
     got = assign_document_numbers(df, "prefix", ["day", "doc"], YEAR, existing=issued,
-                                  existing_col="document_no", materialise=materialise)
+                                  existing_col="document_no")
     assert {r["doc"]: r["document_no"] for r in got.collect()} == _brute(rows)
     assert got.count() == len(rows)
