@@ -1,8 +1,9 @@
-"""A minimal Office Open XML workbook codec for tabular sheets: text, numbers, booleans and stored formula
-results.  It runs inside Spark tasks on one workbook at a time; styling is not read or written."""
+"""A minimal Office Open XML workbook codec for tabular sheets: text, numbers, dates, booleans and
+stored formula results.  It runs inside Spark tasks on one workbook at a time; styling is not read or written."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -13,6 +14,7 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)(\d+)")
+DATE_FORMATS = {*range(14, 23), 45, 46, 47}  # ids of the built-in number formats for dates and times
 
 
 def column_index(ref: str) -> int:
@@ -42,9 +44,31 @@ def _number_text(v: str) -> str:
     return str(int(f)) if f.is_integer() and "e" not in v.lower() and abs(f) < 1e15 else v
 
 
+def _date_styles(styles: bytes) -> set[int]:
+    """Cell styles whose number format shows a date or time."""
+    root = ET.fromstring(styles)
+    dates = set(DATE_FORMATS)
+    for f in root.iterfind("m:numFmts/m:numFmt", NS):
+        # Quoted text, escaped characters and colours aren't part of the pattern.
+        pattern = re.sub(r'"[^"]*"|\\.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', "", f.get("formatCode").lower())
+        if re.search("[dmyhs]", pattern):
+            dates.add(int(f.get("numFmtId")))
+    return {i for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _date_text(days: str, since_1904: bool) -> str:
+    """A day number as ISO date, with the time if there is one."""
+    try:
+        at = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+        at += dt.timedelta(seconds=round(float(days) * 86400))
+    except (ValueError, OverflowError):
+        return days
+    return at.date().isoformat() if at.time() == dt.time() else at.isoformat(" ")
+
+
 def read_sheets(data: bytes) -> list[tuple[str, list[tuple[int, list[str | None]]]]]:
     """[(sheet name, [(row number, cells)])] in workbook order.  Cells keep their positions; blank and error
-    cells are None; booleans read 'true'/'false'; formulas give their stored result."""
+    cells are None; booleans read 'true'/'false', dates 'yyyy-mm-dd' with the time if they have one; formulas give their stored result."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         names = set(z.namelist())
         shared: list[str] = []
@@ -57,6 +81,9 @@ def read_sheets(data: bytes) -> list[tuple[str, list[tuple[int, list[str | None]
             for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("rel:Relationship", NS):
                 rels[r.get("Id")] = r.get("Target").lstrip("/").removeprefix("xl/")
         book = ET.fromstring(z.read("xl/workbook.xml"))
+        dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
+        settings = book.find("m:workbookPr", NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         out = []
         for sheet in book.find("m:sheets", NS).findall("m:sheet", NS):
             target = "xl/" + rels[sheet.get(f"{{{NS['r']}}}id")]
@@ -75,6 +102,8 @@ def read_sheets(data: bytes) -> list[tuple[str, list[tuple[int, list[str | None]
                         text = shared[int(v.text)]
                     elif kind == "b":
                         text = "true" if v.text == "1" else "false"
+                    elif kind in (None, "n") and int(c.get("s", 0)) in dates and v.text:
+                        text = _date_text(v.text, since_1904)
                     elif kind in ("str", None, "n"):
                         text = v.text if kind == "str" else _number_text(v.text or "")
                     else:

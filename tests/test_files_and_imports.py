@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import zipfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -66,6 +68,23 @@ def test_unit_conversions_are_typed(spark, scratch_dir):
         ("P1", D("1.0000"), D("12.0000"), "C1"), ("P2", None, D("6.0000"), "C2")]
 
 
+def test_date_cells_are_read_as_dates():
+    plain = xlsx.write_workbook([("A", [[45292, 45292.75, 45292, 45292]])])
+    styles = (f'<styleSheet xmlns="{xlsx.NS["m"]}"><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/>'
+              '<numFmt numFmtId="165" formatCode="[Red]0.00&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+              '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    styled = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(styled, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            for ref, style in (("A1", 1), ("B1", 2), ("C1", 3)):
+                text = text.replace(f'<c r="{ref}">', f'<c r="{ref}" s="{style}">')
+            new.writestr(name, text)
+        new.writestr("xl/styles.xml", styles)
+    [(_, [(_, cells)])] = xlsx.read_sheets(styled.getvalue())
+    assert cells == ["2024-01-01", "2024-01-01 18:00:00", "45292", "45292"]
+
+
 def test_report_files_and_resend_list(spark, scratch_dir):
     files = spark.createDataFrame(
         [("10001234", "T1", "2024-07-03", "12340703.011", "01x\n"), ("10001234", "T1", "2023-07-03", "12340703.011",
