@@ -19,6 +19,7 @@ from storeledger.sources.tables import read_table
 
 REJECTED_TOXICITY = 0.3  # documents that are at least this likely to be toxic go
 LEAST_QUALITY = 0.3  # documents that are less likely to be of good quality go
+NEAR_COPY = 80  # percent of their five-word shingles that two texts must share to be near copies
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies."""
-    groups = near_duplicates(docs, shingle=5, threshold=85)
+    # Bands of 6 miss a pair at this limit with a probability of about 5e-7; the default of 36 bands of 8 would miss 1 in 700.
+    groups = near_duplicates(docs, shingle=5, threshold=NEAR_COPY, bands=48, rows=6)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
     rows = kept.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("hash"))

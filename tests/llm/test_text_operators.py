@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storeledger.llm import bpe, fingerprints, language_model, mixing
 from storeledger.llm.near_duplicates import near_duplicates
 from storeledger.llm.queries import RANK_FILE
@@ -58,6 +59,14 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, docs):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_the_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    text = [f"w{i}" for i in range(100)]
+    near, far = (text[:-n] + [f"x{i}" for i in range(n)] for n in (9, 20))  # 83 % and 66 % of the shingles in common
+    rows = [(i, " ".join(words)) for i, words in enumerate([text, near, far])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_many_different_near_copies_are_compared_in_cells(spark, monkeypatch):
     monkeypatch.setattr("storeledger.llm.near_duplicates.CELL", 8)
     base = " ".join(f"w{i}" for i in range(200))
