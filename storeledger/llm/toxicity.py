@@ -9,8 +9,10 @@ The restored words are then scored together with the others.
 * ``fit`` learns from a bounded sample of labelled rows which words and word beginnings mark toxic texts.
 * ``toxicity`` scores texts; only the text is read.
 
-A text scores as its most telling word: the share of toxic texts among the sampled ones with that word.  A word counts only
-when chance does not explain that share, so clean texts are left alone.
+A word tells by how much more often it occurs in toxic texts than in clean ones; words for which chance explains the difference
+tell nothing.  A text scores by the summed evidence of its most telling passage, in which every ordinary word takes a little
+away.  So many faint words close together count like one plain insult, a single insult counts in a text of any length, and faint
+words scattered over a long clean text don't add up.
 
 Defined cases: a null or empty text has no telling word and scores like the sampled texts without one.  Repeated rows get
 equal scores.  Without labels of both kinds everything scores 0.
@@ -31,7 +33,8 @@ from storeledger.llm.words import mix, slices, text_bytes
 
 SAMPLE_ROWS = 12_000
 SYMBOLS = 64
-LEAST_SHARE = 0.95  # of toxic texts among those with a telling word
+LEAST_RATIO = 4  # how much more often a telling word occurs in toxic texts
+MOST_PER_TEXT = 3  # occurrences of a word that one text adds to its counts, so that no single text makes a word telling
 CACHED_WORDS = 200_000
 
 # What a character may stand for besides itself.
@@ -98,14 +101,14 @@ def restore(disguised: bytes, model: np.ndarray) -> bytes:
 
 
 def _marks(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Four marks for each word: its beginning of 4, 5 and 6 bytes (0 if it is shorter) and its first 8 bytes."""
+    """Five marks for each word: its beginning of 4, 5, 6 and 7 bytes (0 if it is shorter) and its first 8 bytes."""
     padded = np.append(data, np.zeros(8, np.uint8))
     eight = np.ndarray(len(data) + 1, "<u8", padded.tobytes(), strides=(1,))[first]
-    out = np.zeros((len(first), 4), np.uint64)
-    for i, n in enumerate((4, 5, 6)):
+    out = np.zeros((len(first), 5), np.uint64)
+    for i, n in enumerate((4, 5, 6, 7)):
         out[:, i] = np.where(size >= n, mix((eight & np.uint64(256**n - 1)) * np.uint64(8) + np.uint64(n)), 0)
     keep = np.uint64(64) - np.minimum(size, 8).astype(np.uint64) * np.uint64(8)
-    out[:, 3] = mix((eight << keep >> keep) ^ np.uint64(0x5555555555555555))
+    out[:, 4] = mix((eight << keep >> keep) ^ np.uint64(0x5555555555555555))
     return out
 
 
@@ -113,8 +116,9 @@ def _marks(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
 class Scorer:
     model: np.ndarray
     marks: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    shares: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    otherwise: float = 0.0
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))  # log of how much more often toxic texts have each mark
+    ordinary: float = 0.0  # the (negative) weight of a word without such a mark
+    odds: tuple[float, float] = (-np.inf, 0.0)  # log odds of a text without evidence, and what evidence adds to them
     known: dict = field(default_factory=dict)
 
     def _restored(self, disguised: bytes) -> bytes:
@@ -124,30 +128,32 @@ class Scorer:
             self.known[disguised] = restore(disguised, self.model)
         return self.known[disguised]
 
-    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The marks of all words, disguised ones restored, and the text that each belongs to."""
+    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The marks of all words, disguised ones restored, the text that each belongs to and the byte where it begins.  A
+        disguised word is there in both readings, which begin at the same byte."""
         data, starts = text_bytes(texts)
         data = _LOWER[data]
         if not len(data):
-            return np.zeros((0, 4), np.uint64), np.zeros(0, np.int64)
+            return np.zeros((0, 5), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         letter = np.append(_LETTER[data], False)
         letter_before = np.append(False, letter[:-1])
         letter_before[starts] = False
         first = np.flatnonzero(letter & ~letter_before)
         marks, owner = _marks(data, first, _run_lengths(letter, first, starts)), np.searchsorted(starts, first, "right") - 1
-        extra, extra_owner = [], []
-        for text, stretch in self._disguised(data, starts, letter):
+        extra, extra_owner, extra_first = [], [], []
+        for text, place, stretch in self._disguised(data, starts, letter):
             extra.append(self._restored(stretch))
             extra_owner.append(text)
+            extra_first.append(place)
         if extra:
             size = np.array([len(e) for e in extra])
             joined = np.frombuffer(b"".join(extra), np.uint8)
             marks = np.vstack([marks, _marks(joined, np.cumsum(size) - size, size)])
-            owner = np.append(owner, extra_owner)
-        return marks, owner
+            owner, first = np.append(owner, extra_owner), np.append(first, extra_first)
+        return marks, owner, first
 
     def _disguised(self, data: np.ndarray, starts: np.ndarray, letter: np.ndarray):
-        """(text, stretch) for words with a look-alike before a letter or a letter three times, and for spaced letters."""
+        """(text, first byte, stretch) for words with a look-alike before a letter or a letter three times, and for spaced letters."""
         stand_in, apart = _STAND_IN[data], _SEPARATOR[data]
         odd = stand_in & letter[1:]
         odd[:-2] |= letter[:-3] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
@@ -160,7 +166,7 @@ class Scorer:
             a = int(np.floor(edges[slot - 1])) + 1
             b = int(np.ceil(edges[slot])) if slot < len(edges) else len(data)
             if 4 <= b - a <= 64:
-                yield int(np.searchsorted(starts, a, "right")) - 1, raw[a:b]
+                yield int(np.searchsorted(starts, a, "right")) - 1, a, raw[a:b]
         lone = ~apart
         spaced = lone[:-6] & apart[1:-5] & lone[2:-4] & apart[3:-3] & lone[4:-2] & apart[5:-1] & lone[6:] if len(data) > 6 else []
         done = -1
@@ -170,18 +176,41 @@ class Scorer:
                 found = _SPACED.match(raw, int(place), int(starts[text + 1]))
                 if found and re.search(rb"[a-z]", found[0]):
                     done = found.end()
-                    yield text, found[0]
+                    yield text, int(place), found[0]
+
+    def told(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each word in order (0 for ordinary ones), and the text that it belongs to."""
+        marks, owner, first = self.words(texts)
+        row = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
+        weight = np.where(self.marks[row] == marks, self.weights[row], 0).max(axis=1, initial=0)
+        _, one, reading = np.unique(first, return_index=True, return_inverse=True)
+        best = np.zeros(len(one))
+        np.maximum.at(best, reading, weight)
+        return best, owner[one]
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        out = np.full(len(texts), self.otherwise)
+        evidence = np.zeros(len(texts))
         if len(self.marks):
             for at, part in slices(texts, 1_000_000):
-                marks, owner = self.words(part)
-                row = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
-                share = np.where(self.marks[row] == marks, self.shares[row], 0).max(axis=1, initial=0)
-                told = np.flatnonzero(share)
-                np.maximum.at(out, at + owner[told], share[told])
-        return out
+                evidence[at:at + len(part)] = passages(*self.told(part), self.ordinary, len(part))
+        return _probability(self.odds, evidence)
+
+
+def passages(weight: np.ndarray, owner: np.ndarray, ordinary: float, texts: int) -> np.ndarray:
+    """The largest sum of weights of words that follow each other, for each text; 0 for texts without a telling word."""
+    out = np.zeros(texts)
+    if weight.any():
+        step = np.where(weight > 0, weight, ordinary)
+        total = np.cumsum(step)
+        # Each text lies lower than the one before by more than all sums together, so the least sum so far is its own.
+        lower = owner * (np.abs(step).sum() + 1)
+        np.maximum.at(out, owner, total - lower - np.minimum.accumulate(total - step - lower))
+        out[np.bincount(owner, weight, texts) == 0] = 0
+    return out
+
+
+def _probability(odds: tuple[float, float], evidence: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds[0] + odds[1] * np.log1p(evidence), -700, 700))) if np.isfinite(odds[0]) else np.zeros(len(evidence))
 
 
 def _run_lengths(letter: np.ndarray, first: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -197,33 +226,64 @@ def fit(model: np.ndarray, texts: pa.Array, labels: np.ndarray) -> Scorer:
     if toxic.all() or not toxic.any():
         return scorer
 
-    def counts(part: pa.Array, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Marks and the number of texts that have them."""
-        found = []
+    def counts(part: pa.Array, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Marks, the number of texts that have them, how often they occur, and the number of all words."""
+        found, times, words = [], [], 0
         for _, piece in slices(part, 1_000_000):
-            marks, owner = scorer.words(piece)
-            owner, marks = np.repeat(owner, 4).astype(np.uint64), marks.ravel()
+            marks, owner, _ = scorer.words(piece)
+            words += len(marks)
+            owner, marks = np.repeat(owner, marks.shape[1]).astype(np.uint64), marks.ravel()
             kept = marks != 0 if among is None else np.isin(marks, among)
             owner, marks = owner[kept], marks[kept]
-            found.append(marks[np.unique(mix(marks + mix(owner + np.uint64(1))), return_index=True)[1]])
-        return np.unique(np.concatenate(found), return_counts=True)
+            _, first, n = np.unique(mix(marks + mix(owner + np.uint64(1))), return_index=True, return_counts=True)
+            found.append(marks[first])
+            times.append(np.minimum(n, MOST_PER_TEXT))
+        marks, row, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        return marks, n, np.bincount(row, np.concatenate(times), len(marks)), words
 
-    marks, in_toxic = counts(texts.filter(pa.array(toxic)), None)
+    marks, n, in_toxic, toxic_words = counts(texts.filter(pa.array(toxic)), None)
     tried = len(marks)
-    marks, in_toxic = marks[in_toxic > 2], in_toxic[in_toxic > 2]
-    seen, n = counts(texts.filter(pa.array(~toxic)), marks)
+    marks, in_toxic = marks[n > 2], in_toxic[n > 2]
+    seen, _, times, clean_words = counts(texts.filter(pa.array(~toxic)), marks)
     in_clean = np.zeros(len(marks))
-    in_clean[np.searchsorted(marks, seen)] = n
-    usual, share = toxic.mean(), in_toxic / (in_toxic + in_clean)
+    in_clean[np.searchsorted(marks, seen)] = times
+    usual, share = (toxic_words + 1) / (toxic_words + clean_words + 2), in_toxic / (in_toxic + in_clean)
     with np.errstate(divide="ignore", invalid="ignore"):
         proof = in_toxic * np.log(share / usual) + np.nan_to_num(in_clean * np.log((1 - share) / (1 - usual)))
-    telling = (share >= LEAST_SHARE) & (proof > np.log(tried) + 2)
-    scorer.marks, scorer.shares = marks[telling], ((in_toxic + usual) / (in_toxic + in_clean + 1))[telling]
-    told = scorer.score(texts) > 0
-    scorer.otherwise = float(((toxic & ~told).sum() + 0.01) / ((~told).sum() + 1))
+    weights = np.log((in_toxic + 0.5) / (in_clean + 0.5) * (1 - usual) / usual)
+    telling = (weights >= np.log(LEAST_RATIO)) & (proof > np.log(tried + 1) + 2)
+    scorer.marks, scorer.weights = marks[telling], weights[telling]
+    evidence = np.zeros(len(texts))
+    if telling.any():
+        told = [(at, len(part), *scorer.told(part)) for at, part in slices(texts, 1_000_000)]
+        rate = [(sum((w[toxic[at + o] == kind] > 0).sum() for at, _, w, o in told) + 1) / (n + 2)
+                for kind, n in ((True, toxic_words), (False, clean_words))]
+        scorer.ordinary = min(0.0, float(np.log((1 - rate[0]) / (1 - rate[1]))))
+        for at, size, weight, owner in told:
+            evidence[at:at + size] = passages(weight, owner, scorer.ordinary, size)
+    scorer.odds = _odds(np.log1p(evidence), toxic)
     return scorer
 
 
+def _odds(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Constant and slope of a logistic regression, held back a little so that a clean cut between the kinds stays finite."""
+    x, at = np.stack([np.ones(len(x)), x], axis=1), np.array([np.log(toxic.mean() / (1 - toxic.mean())), 0.0])
+    hold = np.array([1e-3, 1e-2])
+
+    def loss(b: np.ndarray) -> float:
+        return float(np.logaddexp(0, np.where(toxic, -1, 1) * (x @ b)).sum() + (hold * b * b).sum() / 2)
+
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ at, -700, 700)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(hold), x.T @ (p - toxic) + hold * at)
+        while loss(at - step) > loss(at) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        at = at - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(at[0]), max(0.0, float(at[1]))
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Scorer:
     """A scorer with the character model of all ``docs`` and the telling words of up to ``rows`` labelled ones
     (``labels`` holds doc_id and toxic)."""

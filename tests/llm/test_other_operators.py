@@ -102,6 +102,24 @@ def test_toxicity_finds_plain_and_disguised_words(spark, labelled):
     assert {r.s for r in frame.select(toxicity.toxicity(silent, F.col("text")).alias("s")).collect()} == {0.0}
 
 
+def test_toxicity_adds_up_words_that_clean_texts_also_use():
+    draw = random.Random(4)
+
+    def text(size: int, marked: int) -> str:  # invented words; those that begin with "grobianisch" are meant to be insults
+        words = sentence(draw, size).split()
+        for at in draw.sample(range(size), marked):
+            words[at] = "grobianisch" + sentence(draw, 1)
+        return " ".join(words)
+
+    labels = np.array([int(i % 6 == 0) for i in range(900)])
+    texts = [text(100, 4) if toxic else text(100, int(i % 3 == 1)) for i, toxic in enumerate(labels)]
+    scorer = toxicity.fit(np.zeros((toxicity.SYMBOLS,) * 3, np.float32), pa.array(texts[:600]), labels[:600])
+    found = scorer.score(pa.array(texts[600:])) >= 0.3
+    assert found[labels[600:] == 1].mean() > 0.95 and found[labels[600:] == 0].mean() < 0.05
+    scattered = " ".join(text(300, 1) for _ in range(10))
+    assert list(scorer.score(pa.array([scattered, text(3000, 0) + " " + text(100, 5), "", None])) >= 0.3) == [False, True, False, False]
+
+
 def test_quality_network_separates_held_out_texts(spark, labelled):
     docs, labels = labelled
     network = quality.train(docs, labels.where("doc_id % 3 != 0"))
