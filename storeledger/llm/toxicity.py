@@ -146,10 +146,12 @@ class Scorer:
             extra_owner.append(text)
             extra_first.append(place)
         if extra:
+            # The separators inside a stretch hide where its words begin, so each of its letters may begin one.
             size = np.array([len(e) for e in extra])
             joined = np.frombuffer(b"".join(extra), np.uint8)
-            marks = np.vstack([marks, _marks(joined, np.cumsum(size) - size, size)])
-            owner, first = np.append(owner, extra_owner), np.append(first, extra_first)
+            left = np.repeat(np.cumsum(size), size) - np.arange(len(joined))
+            marks = np.vstack([marks, _marks(joined, np.arange(len(joined)), left)])
+            owner, first = np.append(owner, np.repeat(extra_owner, size)), np.append(first, np.repeat(extra_first, size))
         return marks, owner, first
 
     def _disguised(self, data: np.ndarray, starts: np.ndarray, letter: np.ndarray):
