@@ -3,7 +3,7 @@
 Writers hide insults by look-alike characters, spacing and repetition.  Every disguised stretch of a text is turned into a
 lattice of the letters that each character may stand for (itself, look-alikes, one or two copies of a repeated letter,
 nothing for a separator), and the likeliest path under a character language model is taken as what was meant (Viterbi).
-The restored words are then scored together with the others.
+The restored words are then scored together with the others.  Words with doubled letters are read without the doubling, too.
 
 * ``character_counts`` counts the language model's character triples over all documents.
 * ``fit`` learns from a bounded sample of labelled rows which words and word beginnings mark toxic texts.
@@ -36,6 +36,7 @@ SYMBOLS = 64
 LEAST_RATIO = 4  # how much more often a telling word occurs in toxic texts
 MOST_PER_TEXT = 3  # occurrences of a word that one text adds to its counts, so that no single text makes a word telling
 CACHED_WORDS = 200_000
+PIECE = 64  # letters of a disguised stretch that are restored at once; pieces overlap by half
 
 # What a character may stand for besides itself.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -100,6 +101,26 @@ def restore(disguised: bytes, model: np.ndarray) -> bytes:
     return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
 
 
+def _pieces(disguised: bytes) -> list[bytes]:
+    """A stretch without separators and with at most two copies of a character in a row, cut into overlapping pieces."""
+    letters = re.sub(rb"(.)\1{2,}", rb"\1\1", disguised.translate(None, SEPARATORS), flags=re.DOTALL)
+    return [letters[at:at + PIECE] for at in range(0, max(1, len(letters) - PIECE // 2), PIECE // 2)]
+
+
+def _undoubled(data: np.ndarray, letter: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words (rows of ``first``) with a letter twice or more in a row, and their marks with each such letter once."""
+    again = np.zeros(len(data), bool)
+    again[1:] = letter[1:] & (data[1:] == data[:-1]) & (data[1:] < 128)
+    # Letters of two bytes, such as those with accents.
+    two = 2 + np.flatnonzero((data[2:-1] >= 0xC3) & (data[2:-1] < 0xE0) & (data[2:-1] == data[:-3]) & (data[3:] == data[1:-2]))
+    again[two] = again[two + 1] = True
+    again[first] = False
+    dropped = np.append(0, np.cumsum(again))
+    fewer = dropped[first + size] - dropped[first]
+    row = np.flatnonzero(fewer)
+    return row, _marks(data[~again], (first - dropped[first])[row], (size - fewer)[row])
+
+
 def _marks(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Five marks for each word: its beginning of 4, 5, 6 and 7 bytes (0 if it is shorter) and its first 8 bytes."""
     padded = np.append(data, np.zeros(8, np.uint8))
@@ -129,8 +150,8 @@ class Scorer:
         return self.known[disguised]
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The marks of all words, disguised ones restored, the text that each belongs to and the byte where it begins.  A
-        disguised word is there in both readings, which begin at the same byte."""
+        """The marks of all words, disguised ones restored, the text that each belongs to and the byte where it begins.  The
+        readings of a disguised word begin at the same byte."""
         data, starts = text_bytes(texts)
         data = _LOWER[data]
         if not len(data):
@@ -139,18 +160,30 @@ class Scorer:
         letter_before = np.append(False, letter[:-1])
         letter_before[starts] = False
         first = np.flatnonzero(letter & ~letter_before)
-        marks, owner = _marks(data, first, _run_lengths(letter, first, starts)), np.searchsorted(starts, first, "right") - 1
-        extra, extra_owner, extra_first = [], [], []
+        size = _run_lengths(letter, first, starts)
+        marks, owner = _marks(data, first, size), np.searchsorted(starts, first, "right") - 1
+        row, single = _undoubled(data, letter[:-1], first, size)
+        single[single == marks[row]] = 0  # a beginning before the doubled letter counts once
+        marks, owner, first = np.vstack([marks, single]), np.append(owner, owner[row]), np.append(first, first[row])
+        extra, extra_owner, extra_first, long = [], [], [], []
         for text, place, stretch in self._disguised(data, starts, letter):
-            extra.append(self._restored(stretch))
-            extra_owner.append(text)
-            extra_first.append(place)
+            pieces = _pieces(stretch)
+            restored = [self._restored(piece) for piece in pieces]
+            restored += [single for word in restored if (single := re.sub(rb"(.)\1+", rb"\1", word)) != word]
+            extra += restored
+            extra_owner += [text] * len(restored)
+            extra_first += [place] * len(restored)
+            long += [len(pieces) > 1] * len(restored)
         if extra:
             # The separators inside a stretch hide where its words begin, so each of its letters may begin one.
             size = np.array([len(e) for e in extra])
             joined = np.frombuffer(b"".join(extra), np.uint8)
             left = np.repeat(np.cumsum(size), size) - np.arange(len(joined))
-            marks = np.vstack([marks, _marks(joined, np.arange(len(joined)), left)])
+            found, long = _marks(joined, np.arange(len(joined)), left), np.repeat(long, size)
+            # Long stretches (keys, encoded files) have any four letters by chance, so five must agree there.
+            found[long, 0] = 0
+            found[long & (left < 5)] = 0
+            marks = np.vstack([marks, found])
             owner, first = np.append(owner, np.repeat(extra_owner, size)), np.append(first, np.repeat(extra_first, size))
         return marks, owner, first
 
@@ -167,7 +200,7 @@ class Scorer:
         for slot in slots:
             a = int(np.floor(edges[slot - 1])) + 1
             b = int(np.ceil(edges[slot])) if slot < len(edges) else len(data)
-            if 4 <= b - a <= 64:
+            if b - a >= 4:
                 yield int(np.searchsorted(starts, a, "right")) - 1, a, raw[a:b]
         lone = ~apart
         spaced = lone[:-6] & apart[1:-5] & lone[2:-4] & apart[3:-3] & lone[4:-2] & apart[5:-1] & lone[6:] if len(data) > 6 else []
@@ -180,15 +213,16 @@ class Scorer:
                     done = found.end()
                     yield text, int(place), found[0]
 
-    def told(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each word in order (0 for ordinary ones), and the text that it belongs to."""
+    def told(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The weights of all telling words in order, the text of each and its number among all words."""
         marks, owner, first = self.words(texts)
         row = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
         weight = np.where(self.marks[row] == marks, self.weights[row], 0).max(axis=1, initial=0)
         _, one, reading = np.unique(first, return_index=True, return_inverse=True)
         best = np.zeros(len(one))
         np.maximum.at(best, reading, weight)
-        return best, owner[one]
+        number = np.flatnonzero(best)
+        return best[number], owner[one[number]], number
 
     def score(self, texts: pa.Array) -> np.ndarray:
         evidence = np.zeros(len(texts))
@@ -198,16 +232,14 @@ class Scorer:
         return _probability(self.odds, evidence)
 
 
-def passages(weight: np.ndarray, owner: np.ndarray, ordinary: float, texts: int) -> np.ndarray:
+def passages(weight: np.ndarray, owner: np.ndarray, number: np.ndarray, ordinary: float, texts: int) -> np.ndarray:
     """The largest sum of weights of words that follow each other, for each text; 0 for texts without a telling word."""
     out = np.zeros(texts)
-    if weight.any():
-        step = np.where(weight > 0, weight, ordinary)
-        total = np.cumsum(step)
+    if len(weight):
+        total = np.cumsum(weight) + ordinary * (number - np.arange(len(number)))
         # Each text lies lower than the one before by more than all sums together, so the least sum so far is its own.
-        lower = owner * (np.abs(step).sum() + 1)
-        np.maximum.at(out, owner, total - lower - np.minimum.accumulate(total - step - lower))
-        out[np.bincount(owner, weight, texts) == 0] = 0
+        lower = owner * (weight.sum() - ordinary * number[-1] + 1)
+        np.maximum.at(out, owner, total - lower - np.minimum.accumulate(total - weight - lower))
     return out
 
 
@@ -230,18 +262,23 @@ def fit(model: np.ndarray, texts: pa.Array, labels: np.ndarray) -> Scorer:
 
     def counts(part: pa.Array, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         """Marks, the number of texts that have them, how often they occur, and the number of all words."""
-        found, times, words = [], [], 0
+        found, words = [], 0
         for _, piece in slices(part, 1_000_000):
             marks, owner, _ = scorer.words(piece)
             words += len(marks)
             owner, marks = np.repeat(owner, marks.shape[1]).astype(np.uint64), marks.ravel()
             kept = marks != 0 if among is None else np.isin(marks, among)
             owner, marks = owner[kept], marks[kept]
-            _, first, n = np.unique(mix(marks + mix(owner + np.uint64(1))), return_index=True, return_counts=True)
-            found.append(marks[first])
-            times.append(np.minimum(n, MOST_PER_TEXT))
-        marks, row, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        return marks, n, np.bincount(row, np.concatenate(times), len(marks)), words
+            _, first, times = np.unique(mix(marks + mix(owner + np.uint64(1))), return_index=True, return_counts=True)
+            marks, row, n = np.unique(marks[first], return_inverse=True, return_counts=True)
+            found.append((marks, n, np.bincount(row, np.minimum(times, MOST_PER_TEXT), len(marks))))
+        marks, n, times = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(marks)
+        marks = marks[order]
+        first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[:len(marks)])
+        if not len(first):
+            return marks, n, times, words
+        return marks[first], np.add.reduceat(n[order], first), np.add.reduceat(times[order], first), words
 
     marks, n, in_toxic, toxic_words = counts(texts.filter(pa.array(toxic)), None)
     tried = len(marks)
@@ -258,11 +295,11 @@ def fit(model: np.ndarray, texts: pa.Array, labels: np.ndarray) -> Scorer:
     evidence = np.zeros(len(texts))
     if telling.any():
         told = [(at, len(part), *scorer.told(part)) for at, part in slices(texts, 1_000_000)]
-        rate = [(sum((w[toxic[at + o] == kind] > 0).sum() for at, _, w, o in told) + 1) / (n + 2)
+        rate = [(sum((toxic[at + owner] == kind).sum() for at, _, _, owner, _ in told) + 1) / (n + 2)
                 for kind, n in ((True, toxic_words), (False, clean_words))]
         scorer.ordinary = min(0.0, float(np.log((1 - rate[0]) / (1 - rate[1]))))
-        for at, size, weight, owner in told:
-            evidence[at:at + size] = passages(weight, owner, scorer.ordinary, size)
+        for at, size, *words in told:
+            evidence[at:at + size] = passages(*words, scorer.ordinary, size)
     scorer.odds = _odds(np.log1p(evidence), toxic)
     return scorer
 

@@ -95,11 +95,14 @@ def test_toxicity_finds_plain_and_disguised_words(spark, labelled):
     assert all((r.s >= 0.3) == (r.toxic == 1) for r in held)
     # Deliberately disguised spellings of the invented insult.
     odd = ["ka gr0b1an lo", "ka g r o b i a n lo", "ka grooooobian lo", "GROBIAN", "ka lo mi", "", None, "gr0b1an" * 3000, "x" * 100_000,
-           "ka a g r o b i a n lo", "ka i a g-r-o-b-i-a-n e lo"]
+           "ka a g r o b i a n lo", "ka i a g-r-o-b-i-a-n e lo",
+           "ka groobian lo", "gr0b" + "i" * 80 + "an", "ka" * 40 + "gr0b1an" + "lo" * 40,
+           "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000))]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(odd)], "i int, text string")
     found = {r.i: r.s >= 0.3 for r in frame.select("i", toxicity.toxicity(scorer, F.col("text")).alias("s")).collect()}
     assert [found[i] for i in range(7)] == [True] * 4 + [False] * 3
-    assert found[9] and found[10]  # one-letter words beside a spaced one
+    assert found[7] and found[9] and found[10]  # a long run, and one-letter words beside a spaced one
+    assert [found[i] for i in range(11, 15)] == [True] * 3 + [False]  # doubled letters, long stretches and a random key
     silent = toxicity.train(docs, labels.limit(0))
     assert {r.s for r in frame.select(toxicity.toxicity(silent, F.col("text")).alias("s")).collect()} == {0.0}
 
