@@ -12,20 +12,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, m
                     ) -> tuple[pa.Array, np.ndarray]:
     """Texts and 0/1 labels of up to ``rows`` labelled documents, drawn by a hash of their ids.
 
-    The ids are drawn first, so only the sampled texts are read into the driver; texts beyond ``most_bytes`` in all are left
-    out.  Null labels and texts are no examples; a repeated or contradictory label counts by its mean.
+    The ids are drawn first, so only the sampled texts are read into the driver.  Documents that don't fit into ``most_bytes``
+    with those drawn before them are passed over, wherever they lie in the table.  Null labels and texts are no examples; a
+    repeated or contradictory label counts by its mean.
     """
     drawn = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id")
              .agg(F.round(F.avg(label)).cast("int").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-             .select("doc_id", "text", "label", F.octet_length("text").alias("bytes")))
-    texts, values, held = [], [], 0
-    for row in found.toLocalIterator():
-        held += row.bytes
-        if held > most_bytes:
-            break
+    full = docs.select("doc_id", "text").where("text is not null")
+    sizes = (full.select("doc_id", F.octet_length("text").alias("bytes")).join(F.broadcast(drawn), "doc_id")
+             .groupBy("doc_id", "label").agg(F.sum("bytes").alias("bytes")).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen, held = {}, 0
+    for row in sizes.collect():
+        if held + row.bytes <= most_bytes:
+            held += row.bytes
+            chosen[row.doc_id] = row.label
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in chosen], sizes.select("doc_id").schema)
+    texts, values = [], []
+    for row in full.join(F.broadcast(wanted), "doc_id").toLocalIterator():
         texts.append((row.doc_id, row.text))
-        values.append(row.label)
+        values.append(chosen[row.doc_id])
     order = sorted(range(len(texts)), key=lambda i: texts[i])
     return pa.array([texts[i][1] for i in order], pa.large_string()), np.array([values[i] for i in order], np.int64)
