@@ -30,13 +30,13 @@ CAPTURE_TIME = "2024-01-01T00:00:00Z"
 _HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def url_key(url: str, page_id: int | None) -> str:
-    """Sort key of a capture: the host's parts from right to left, then the rest of the URL, then the page."""
+def url_key(url: str, page_id: int | None, sha1: str) -> str:
+    """Sort key of a capture: the host's parts from right to left, then the rest of the URL, the page and its payload's digest."""
     rest = url.split("://", 1)[-1]
     host, slash, path = rest.partition("/")
     name = "" if page_id is None else f"{page_id + 2**63:020d}"
     key = ",".join(reversed(host.lower().split("."))) + ")" + slash + path
-    return key.replace("\n", "%0A").replace("\t", "%09").replace(" ", "%20") + " " + name
+    return key.replace("\n", "%0A").replace("\t", "%09").replace(" ", "%20") + " " + name + " " + sha1
 
 
 def _record(kind: str, url: str, page_id, digest: str, refers_to, payload: bytes) -> bytes:
@@ -84,7 +84,7 @@ def write_archive(pages: DataFrame, folder: str | None = None) -> str:
                 digest = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
                 data = _gzip(_record(kind, row["url"], row["page_id"], digest, row["stored_id"], row["html"].encode()))
                 out.write(data)
-                lines.append({"key": url_key(row["url"], row["page_id"]), "file": name, "offset": offset, "length": len(data)})
+                lines.append({"key": url_key(row["url"], row["page_id"], row["sha1"]), "file": name, "offset": offset, "length": len(data)})
                 offset += len(data)
             yield pa.RecordBatch.from_pylist(lines, CAPTURES)
         if out is not None:
@@ -132,7 +132,7 @@ RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type
 
 
 def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
-    """Look the captures of ``wanted`` (page_id, url) up in the index and read their records.
+    """Look the captures of ``wanted`` (page_id, url, html) up in the index and read their records.
 
     Gives page_id, url, record_type, payload_digest, payload_bytes (of the full payload), refers_to (the page that holds a
     revisit's payload) and payload (null for revisits).  Captures that aren't in the archive are left out.
@@ -159,8 +159,8 @@ def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
                 directory = pq.read_table(f"{path}/directory", filesystem=system).sort_by("key")
                 blocks, first = directory.to_pylist(), directory["key"].to_pylist()
             out = []
-            for page_id, url in zip(batch["page_id"].to_pylist(), batch["url"].to_pylist()):
-                key = url_key(url or "", page_id)
+            for page_id, url, sha1 in zip(*(batch[name].to_pylist() for name in ("page_id", "url", "sha1"))):
+                key = url_key(url or "", page_id, sha1)
                 at = bisect.bisect_right(first, key) - 1
                 if at < 0:
                     continue
@@ -181,6 +181,8 @@ def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
 
     # Neighbours in the index are asked for together, so that a block is read once by most tasks.
     host = F.reverse(F.split(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^/]*://)?([^/]*)", 1), r"\."))
-    return (wanted.select("page_id", "url").repartitionByRange(parts, host, "url", "page_id").sortWithinPartitions(host, "url", "page_id")
+    sha1 = F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("sha1")
+    return (wanted.select("page_id", "url", sha1).repartitionByRange(parts, host, "url", "page_id", "sha1")
+            .sortWithinPartitions(host, "url", "page_id", "sha1")
             .mapInArrow(read, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, "
                               "refers_to long, payload binary"))

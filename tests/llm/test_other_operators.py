@@ -77,6 +77,13 @@ def test_archive_gives_back_every_page(spark):
     assert web_archive.read_captures(pages, nothing).count() == 0
 
 
+def test_archive_tells_payloads_of_one_page_apart(spark):
+    rows = [(1, "http://x/a", "one"), (1, "http://x/a", "other"), (None, "http://x/b", "third"), (None, "http://x/b", "last")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = web_archive.read_captures(pages, web_archive.write_archive(pages)).collect()
+    assert sorted(bytes(r.payload).decode() for r in found) == ["last", "one", "other", "third"]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts; every fifth holds an invented insult, every fourth is full of signs."""
