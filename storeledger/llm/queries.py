@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import bpe, language_model, mixing, quality, toxicity, vector_search, web_archive
+from storeledger.llm import bpe, language_model, mixing, personal_data, quality, token_alignment, toxicity, vector_search, web_archive
 from storeledger.llm.near_duplicates import near_duplicates
 from storeledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of all sources by weight."""
     mixed = mixing.mix(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, or terms that would give it away."""
+    return personal_data.span_digests(personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
+    return token_alignment.align_documents(read_table(spark, folder, "documents"), *paths)
