@@ -16,7 +16,7 @@ from storeledger.operators import consumption as C
 from storeledger.operators.ledger import post_movements
 from storeledger.operators.numbering import assign_document_numbers
 from storeledger.session import ensure_checkpoint_dir
-from storeledger.sources.snapshots import apply_changes, write_snapshot
+from storeledger.sources.snapshots import Changes, Layer, apply_changes, write_snapshot
 from storeledger.sources.tables import distinct_rows
 
 Q18 = DecimalType(18, 4)
@@ -46,10 +46,14 @@ def capture_sales(sale: DataFrame, sale_line: DataFrame, item: DataFrame, item_c
     basis.totals = basis.totals.checkpoint()
     consumption = C.sale_consumption(basis.consumption)
 
-    lines = C.bom_adjustment_lines(basis.exploded)
+    lines = C.bom_adjustment_lines(basis.exploded).checkpoint()
+    # The ledger names every adjustment posted so far, so numbers continue even where only the ledger was kept.
+    issued = stock_ledger.where(F.col("source_code") == ADJUSTMENT_CODE).select(F.col("source_no").alias("adjustment_no"))
+    if existing_adjustments is not None:
+        issued = issued.unionByName(existing_adjustments.select("adjustment_no"))
     headers = C.bom_adjustment_headers(lines).withColumn("_prefix", F.substring("sale_no", 1, 4))
     headers = assign_document_numbers(headers, "_prefix", ["txn_date", "sale_no"], year_code,
-                                      number_col="adjustment_no", existing=existing_adjustments,
+                                      number_col="adjustment_no", existing=issued,
                                       existing_col="adjustment_no").drop("_prefix")
     numbered_lines = lines.join(headers.select("sale_no", "adjustment_no"), "sale_no")
     adjustments = headers.select("adjustment_no", "branch_code", "txn_date", "remark", "status", "source_code",
@@ -81,15 +85,19 @@ def capture_sales(sale: DataFrame, sale_line: DataFrame, item: DataFrame, item_c
     return CaptureRun(consumption, adjustments, adjustment_lines, ledger_rows, next_sale, rejects)
 
 
-def write_capture(run: CaptureRun, stock_ledger: DataFrame, root: str) -> str:
+def write_capture(run: CaptureRun, stock_ledger: DataFrame, root: str, base: dict[str, list[Layer]] | None = None) -> str:
     """Write the capture's tables as one committed snapshot: the next sale and ledger tables, the new
-    adjustments and their lines, the consumption and the rejects."""
+    adjustments and their lines, the consumption and the rejects.  Of the tables whose layers ``base`` gives, only new rows are
+    written."""
+    base = base or {}
     ledger_cols = stock_ledger.columns
     new_rows = run.ledger_rows.select(*[
         F.col(c) if c in run.ledger_rows.columns else F.lit(None).cast(stock_ledger.schema[c].dataType).alias(c)
         for c in ledger_cols])
     return write_snapshot({
-        "sale": run.sale, "stock_ledger": stock_ledger.unionByName(new_rows),
-        "adjustment": run.adjustments, "adjustment_line": run.adjustment_lines,
+        "sale": run.sale,
+        "stock_ledger": Changes(new_rows, base["stock_ledger"]) if "stock_ledger" in base else stock_ledger.unionByName(new_rows),
+        "adjustment": Changes(run.adjustments, base.get("adjustment", [])),
+        "adjustment_line": Changes(run.adjustment_lines, base.get("adjustment_line", [])),
         "consumption": run.consumption, "rejects": run.rejects,
     }, root, "sales_capture")

@@ -287,6 +287,26 @@ def ledger_balance_audit(branch_stock: DataFrame, stock_ledger: DataFrame) -> Da
         F.when(has_stock, F.lit("mismatch")).otherwise(F.lit("no_stock_row")).alias("reason"))
 
 
+def moved_stock(branch_stock: DataFrame, ledger_rows: DataFrame, add: bool = False) -> DataFrame:
+    """The stock rows of all keys that the new ledger rows touch, with their last ledger number and balance; with ``add``, what was
+    moved is added to the stock that the row had.  A key without a stock row gets one that begins the day before its first row."""
+    moved = ledger_rows.groupBy(*KEY).agg(F.sum(_net()).alias("_moved"), F.max_by("on_hand", "ledger_no").alias("_balance"),
+                                          F.max("ledger_no").alias("_last_no"), F.min("txn_date").alias("_first"))
+    rows = moved.join(branch_stock.withColumn("_known", F.lit(True)), KEY, "left")
+    new = {"acquired_on": F.col("_first"), "begin_date": F.date_sub("_first", 1)}
+    stock = F.coalesce("on_hand", F.lit(0)) + F.col("_moved") if add else F.col("_balance")
+    values = {"on_hand": stock, "ledger_no": F.col("_last_no"), **{
+        c: F.when(F.col("_known"), F.col(c)).otherwise(new.get(c, F.lit(0))) for c in branch_stock.columns if c not in (*KEY, "on_hand", "ledger_no")}}
+    return rows.select(*KEY, *[values[c].cast(branch_stock.schema[c].dataType).alias(c) for c in branch_stock.columns if c not in KEY]
+                       ).select(*branch_stock.columns)
+
+
+def changed_balances(branch_stock: DataFrame, stock_ledger: DataFrame) -> DataFrame:
+    """The counted ledger rows whose recomputed balance differs from the recorded one, with the new balance."""
+    rows = rebalanced_ledger(branch_stock, stock_ledger.withColumn("_recorded", F.col("on_hand")))
+    return rows.where(~F.col("on_hand").eqNullSafe(F.col("_recorded"))).select(*stock_ledger.columns)
+
+
 def ledger_to_stock(branch_stock: DataFrame, stock_ledger: DataFrame) -> DataFrame:
     """Next stock master: every ledger key's last row (by date, ledger number) sets on-hand and ledger number;
     keys only in the ledger are inserted, keys only in the stock master are unchanged."""

@@ -23,7 +23,7 @@ def highest_sequences(existing: DataFrame, number_col: str, year_code: str, pref
     pre = F.substring(number_col, 1, prefix_len)
     year = F.substring(number_col, prefix_len + 1, len(year_code))
     seq = F.expr(f"try_cast(substring({number_col}, {prefix_len + len(year_code) + 1}) AS BIGINT)")
-    return (existing.filter(year == year_code).groupBy(pre.alias("_prefix"))
+    return (existing.filter(year == year_code).groupBy(pre.alias("_issued_prefix"))
             .agg(F.max(seq).alias("_last")))
 
 
@@ -36,9 +36,9 @@ def assign_document_numbers(rows: DataFrame, prefix_col: str, order: list[str],
     numbered = global_row_number(rows, order, "_seq", keys=[prefix_col])
     if existing is not None:
         last = highest_sequences(existing, existing_col or number_col, year_code)
-        numbered = (numbered.join(last, numbered[prefix_col] == last["_prefix"], "left")
+        numbered = (numbered.join(last, numbered[prefix_col] == last["_issued_prefix"], "left")
                     .withColumn("_seq", F.col("_seq") + F.coalesce("_last", F.lit(0)))
-                    .drop("_prefix", "_last"))
+                    .drop("_issued_prefix", "_last"))
     return (numbered.withColumn(number_col, F.concat(F.col(prefix_col), F.lit(year_code),
                                                      pad_sequence(F.col("_seq"), width)))
             .drop("_seq"))

@@ -11,7 +11,7 @@ from storeledger.operators.capture import capture_sales, write_capture
 from storeledger.operators.numbering import assign_document_numbers
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
 from storeledger.session import new_run_folder
-from storeledger.sources.snapshots import read_snapshot_table
+from storeledger.sources.snapshots import Changes, read_layers, read_snapshot_table
 from storeledger.sources.tables import Tables, distinct_rows
 
 RUN_TIME = "2025-01-01 00:00:00"  # stamped on captured sales
@@ -60,32 +60,35 @@ def branch_item_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return C.branch_item_consumption(_open_basis(Tables(spark, folder)).consumption)
 
 
-def bom_adjustment_documents(spark: SparkSession, folder: str) -> DataFrame:
+def bom_adjustment_documents(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Lines of the closed recipe adjustments, one adjustment per uncaptured sale with components; writes the adjustments and
-    their lines with the numbers they get."""
-    lines = C.bom_adjustment_lines(_open_basis(Tables(spark, folder)).exploded)
+    their lines with the numbers they get, which continue after those of earlier runs in the same ``history`` folder."""
+    t = Tables(spark, folder, history)
+    adjustments, adjustment_lines = t.written("adjustment"), t.written("adjustment_line")
+    issued = read_layers(spark, adjustments) if adjustments else None
+    lines = C.bom_adjustment_lines(_open_basis(t).exploded)
     lines = lines.select("sale_no", "branch_code", "txn_date", "remark", "status", "source_code", "line_no",
                          "item_id", "credit_qty", "debit_qty")
 
     def tables(rows: DataFrame) -> dict[str, DataFrame]:
-        headers = _numbered(C.bom_adjustment_headers(rows))
+        headers = numbered_adjustments(C.bom_adjustment_headers(rows), issued)
         numbers = headers.select("sale_no", "adjustment_no")
-        return {"adjustment": headers, "adjustment_line": rows.join(numbers, "sale_no").select(
-            "adjustment_no", F.col("line_no").alias("entry_no"), "item_id", "credit_qty", "debit_qty")}
+        return {"adjustment": Changes(headers, adjustments), "adjustment_line": Changes(rows.join(numbers, "sale_no").select(
+            "adjustment_no", F.col("line_no").alias("entry_no"), "item_id", "credit_qty", "debit_qty"), adjustment_lines)}
 
-    return publish(lines, "recipe_adjustments", tables)
+    return publish(lines, "recipe_adjustments", tables, history)
 
 
-def _numbered(headers: DataFrame) -> DataFrame:
-    """Adjustment headers with ``adjustment_no``, counted per branch prefix by date and sale."""
-    return assign_document_numbers(headers.withColumn("prefix", F.substring("sale_no", 1, 4)), prefix_col="prefix",
-                                   order=["txn_date", "sale_no"], year_code=RUN_YEAR, number_col="adjustment_no").drop("prefix")
+def numbered_adjustments(headers: DataFrame, issued: DataFrame | None = None) -> DataFrame:
+    """Adjustment headers with ``adjustment_no``, counted per branch prefix by date and sale after the ``issued`` ones."""
+    return assign_document_numbers(headers.withColumn("prefix", F.substring("sale_no", 1, 4)), "prefix", ["txn_date", "sale_no"],
+                                   RUN_YEAR, "adjustment_no", existing=issued).drop("prefix")
 
 
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """Adjustment numbers for the new recipe adjustments: branch prefix, run year, 6-digit sequence."""
     lines = C.bom_adjustment_lines(_open_basis(Tables(spark, folder)).exploded)
-    return _numbered(C.bom_adjustment_headers(lines).select("sale_no", "txn_date")).select("sale_no", "adjustment_no")
+    return numbered_adjustments(C.bom_adjustment_headers(lines).select("sale_no", "txn_date")).select("sale_no", "adjustment_no")
 
 
 def _closed_basis(t: Tables) -> C.ConsumptionBasis:
@@ -99,13 +102,18 @@ def branch_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return C.branch_daily_consumption(_closed_basis(Tables(spark, folder)).consumption)
 
 
-def sales_consumption_capture(spark: SparkSession, folder: str) -> DataFrame:
+def sales_consumption_capture(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Capture all uncaptured sales: write adjustments, ledger, captured flags and rejects as one snapshot, and return the
-    consumption per sale, item and kind that was posted."""
-    t = Tables(spark, folder)
-    run = capture_sales(t.sale, t.sale_line, t.item, t.item_component, t.branch, t.stock_ledger, RUN_TIME, RUN_YEAR)
-    root = new_run_folder(spark, "sales_capture")
-    snapshot = write_capture(run, t.stock_ledger, root)
+    consumption per sale, item and kind that was posted.
+
+    Runs that share a ``history`` folder continue from each other: each starts from the tables as the last one left them."""
+    t = Tables(spark, folder, history)
+    adjustments = t.written("adjustment")
+    run = capture_sales(t.sale, t.sale_line, t.item, t.item_component, t.branch, t.stock_ledger, RUN_TIME, RUN_YEAR,
+                        read_layers(spark, adjustments) if adjustments else None)
+    root = history or new_run_folder(spark, "sales_capture")
+    base = {"stock_ledger": t.layers("stock_ledger"), "adjustment": adjustments, "adjustment_line": t.written("adjustment_line")}
+    snapshot = write_capture(run, t.stock_ledger, root, base)
     return read_snapshot_table(spark, root, snapshot, "consumption").select(
         "sale_no", "branch_code", "txn_date", "item_id", "kind", "quantity")
 
@@ -123,7 +131,7 @@ def movement_posting(spark: SparkSession, folder: str) -> DataFrame:
 
     def tables(rows: DataFrame) -> dict[str, DataFrame]:
         last = rows.groupBy(*L.KEY).agg(F.max_by("on_hand", "ledger_no").alias("on_hand"), F.max("ledger_no").alias("ledger_no"))
-        return {"stock_ledger": t.stock_ledger.unionByName(as_rows_of(rows, t.stock_ledger)),
+        return {"stock_ledger": Changes(as_rows_of(rows, t.stock_ledger), t.layers("stock_ledger")),
                 "branch_stock": with_changes(t.branch_stock, last, L.KEY, {"on_hand": "on_hand", "ledger_no": "ledger_no"}),
                 "rejects": movements.filter(F.col("branch_code").isNull()).withColumn("reason", F.lit("no_branch"))}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import ledger as L
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
+from storeledger.sources.snapshots import Changes
 from storeledger.sources.tables import Tables
 
 REALIGN_AS_OF = "2023-01-01"  # the day the restarted ledgers begin
@@ -15,9 +16,13 @@ PROVISION_AS_OF = "2025-01-01"  # acquisition and beginning date of provisioned
 
 
 def _with_new_on_hand(t: Tables, balances: DataFrame, job: str) -> DataFrame:
-    """Publish the stock master with the recomputed balances."""
-    return publish(balances, job, lambda rows: {
-        "branch_stock": with_changes(t.branch_stock, rows, L.KEY, {"on_hand": "new_on_hand"})})
+    """Publish the stock master and the ledger with the recomputed balances of the listed keys."""
+    def tables(rows: DataFrame) -> dict[str, DataFrame | Changes]:
+        stock, ledger = (table.join(rows.select(*L.KEY), L.KEY, "left_semi").select(*table.columns) for table in (t.branch_stock, t.stock_ledger))
+        return {"branch_stock": with_changes(t.branch_stock, rows, L.KEY, {"on_hand": "new_on_hand"}),
+                "stock_ledger": Changes(L.changed_balances(stock, ledger), t.layers("stock_ledger"), (*L.KEY, "ledger_no"))}
+
+    return publish(balances, job, tables)
 
 
 def on_hand_recalculation(spark: SparkSession, folder: str) -> DataFrame:

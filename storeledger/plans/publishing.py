@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.session import new_run_folder
-from storeledger.sources.snapshots import write_snapshot
+from storeledger.sources.snapshots import Changes, write_snapshot
 
 
-def publish(rows: DataFrame, job: str, tables: Callable[[DataFrame], dict[str, DataFrame]], root: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, job: str, tables: Callable[[DataFrame], dict[str, DataFrame | Changes]], root: str | None = None) -> DataFrame:
     """Write ``rows`` once, then the tables that ``tables`` derives from them as one snapshot, and return the rows as written.
 
     Readers see either all tables of the run or none.
     """
     spark = rows.sparkSession
     root = root or new_run_folder(spark, job)
-    path = os.path.join(root, "rows")
+    path = os.path.join(root, f"rows-{uuid.uuid4().hex[:8]}")
     rows.write.parquet(path)
     written = spark.read.parquet(path)
     write_snapshot(tables(written), root, job)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import transfers as T
-from storeledger.operators.ledger import KEY
+from storeledger.operators.ledger import KEY, moved_stock
 from storeledger.operators.numbering import assign_document_numbers
+from storeledger.operators.stock_close import RECEIVED
 from storeledger.plans.consumption import RUN_TIME, RUN_YEAR
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
+from storeledger.sources.snapshots import Changes
 from storeledger.sources.tables import Tables
 
 RECOST_SINCE = "2024-06-01"
@@ -55,10 +57,10 @@ def transfer_posting(spark: SparkSession, folder: str) -> DataFrame:
 
     def tables(posted: DataFrame) -> dict[str, DataFrame]:
         moved = T.post_transfers_to_ledger(posted, t.transfer_line, t.stock_ledger)
-        last = moved.groupBy(*KEY).agg(F.max_by("on_hand", "ledger_no").alias("on_hand"), F.max("ledger_no").alias("ledger_no"))
+        moved = moved.withColumn("source_code", F.lit(RECEIVED)).checkpoint()  # both tables below read these rows
         return {"transfer": with_changes(t.transfer, posted, ["transfer_no"], {"status": "new_status"}),
-                "stock_ledger": t.stock_ledger.unionByName(as_rows_of(moved, t.stock_ledger)),
-                "branch_stock": with_changes(t.branch_stock, last, KEY, {"on_hand": "on_hand", "ledger_no": "ledger_no"})}
+                "stock_ledger": Changes(as_rows_of(moved, t.stock_ledger), t.layers("stock_ledger")),
+                "branch_stock": Changes(moved_stock(t.branch_stock, moved, add=True), t.layers("branch_stock"), tuple(KEY))}
 
     return publish(T.post_pending_transfers(t.transfer, t.transfer_line), "transfer_posting", tables)
 
@@ -76,7 +78,8 @@ def transfer_recosting(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     sel = T.selected_for_recosting(t.transfer, t.branch, RECOST_SINCE, RECOST_ORIGINS)
     lines = publish(T.recost_transfer_lines(sel, t.transfer_line, t.item), "transfer_recosting", lambda rows: {
-        "transfer_line": with_changes(t.transfer_line, rows, ["transfer_no", "entry_no"], {"cost": "new_cost"}),
+        "transfer_line": with_changes(t.transfer_line, rows.where("recosted").withColumn("now", F.lit(RUN_TIME).cast("timestamp_ntz")),
+                                      ["transfer_no", "entry_no"], {"cost": "new_cost", "modified_at": "now"}),
         "transfer": with_changes(t.transfer, T.recost_transfer_totals(sel, rows), ["transfer_no"], {"total": "new_total"})})
     return lines.select("transfer_no", "entry_no", "item_id", "old_cost", "new_cost", "recosted")
 

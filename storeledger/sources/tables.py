@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeledger.sources.snapshots import Layer, latest_layers, read_layers
+
 # Tables replicated from the stores can arrive more than once; these key columns identify a copy (copies are
 # identical rows).  The head-office tables hold each row once and are read as they are.
 COPY_KEYS = {
@@ -48,15 +50,25 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, folder).sale``.
 
+    With ``history``, the folder that earlier runs committed their snapshots to, each table is read as the last of them left it.
     ``clean(name, *columns)`` returns the table without resent copies.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, history: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.history = history
+
+    def layers(self, name: str) -> list[Layer]:
+        """What makes up the table now; rows that a run changes are written on top of it."""
+        return self.written(name) or [Layer(table_path(self.folder, name))]
+
+    def written(self, name: str) -> list[Layer]:
+        """What earlier runs made of the table; nothing if none changed it."""
+        return (latest_layers(self.spark, self.history, name) or []) if self.history else []
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_layers(self.spark, self.layers(name))
 
     def clean(self, name: str, *columns: str) -> DataFrame:
         """The table without resent copies, projected first to ``columns`` plus the copy key (all columns

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 import pytest
@@ -22,8 +21,7 @@ SMALL = os.path.join(data_root(), "sf0.001")
 
 def published(spark, job, table):
     """``table`` as written by the latest run of ``job``."""
-    runs = glob.glob(os.path.join(shared_folder(spark).removeprefix("file:"), "runs", f"{job}-*", "*T*", table))
-    return spark.read.parquet(max(runs, key=os.path.getmtime))
+    return latest_version(spark, os.path.join(shared_folder(spark), "runs", f"{job}-*"), table)
 
 
 def test_capture_flags_every_selected_sale(spark, scratch_dir):
