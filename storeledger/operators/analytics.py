@@ -101,3 +101,28 @@ def multi_level_bom(item: DataFrame, item_component: DataFrame, max_levels: int
     return (out.join(flags, "top", "left")
             .select(F.col("top").alias("item_id"), "leaf_id", "quantity", "depth",
                     F.coalesce("cycle", F.lit(False)).alias("cycle")))
+
+
+def baskets(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The different items (sale_no, item_id) that guests bought together, written once to the shared folder."""
+    ensure_checkpoint_dir(sales.sparkSession)
+    return lines.join(sales.select("sale_no"), "sale_no", "left_semi").select("sale_no", "item_id").distinct().checkpoint()
+
+
+def item_affinity(basket: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Pairs of items that occur together in at least one of ``one_in`` baskets, and how much more often than by chance (lift).
+
+    A pair can't be more common than its rarer item, so rarer items leave the baskets before pairs are formed.  At most ``one_in``
+    times the average basket's items remain, however large the catalog is.
+    """
+    total = basket.select(F.count_distinct("sale_no").alias("n")).first().n
+    common = basket.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * one_in >= total)
+    kept = basket.join(F.broadcast(common.select("item_id")), "item_id", "left_semi")
+    items = kept.groupBy("sale_no").agg(F.array_sort(F.collect_list("item_id")).alias("items"))
+    firsts = items.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    together = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") * one_in >= total)
+    for side in ("a", "b"):
+        together = together.join(F.broadcast(common.select(F.col("item_id").alias(f"item_{side}"), F.col("n").alias(f"baskets_{side}"))), f"item_{side}")
+    lift = (F.col("baskets") * F.lit(total)).cast("double") / (F.col("baskets_a") * F.col("baskets_b"))
+    return together.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

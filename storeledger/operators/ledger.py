@@ -287,6 +287,27 @@ def ledger_balance_audit(branch_stock: DataFrame, stock_ledger: DataFrame) -> Da
         F.when(has_stock, F.lit("mismatch")).otherwise(F.lit("no_stock_row")).alias("reason"))
 
 
+def stock_layers(branch_stock: DataFrame, stock_ledger: DataFrame) -> DataFrame:
+    """The incoming ledger rows that each branch's stock consists of, with the ``quantity`` of each that is still held.
+
+    Stock is used oldest first, so what is left came in last.  How much came in after a row is the key's total less the running sum up
+    to it, so the running sum of a busy key is split by day like every other."""
+    stock = branch_stock.where("on_hand > 0").select(*KEY, F.col("on_hand").alias("_held"))
+    incoming = stock_ledger.where("qty_in > 0").join(stock, KEY)
+    total = incoming.groupBy(*KEY).agg(F.sum("qty_in").alias("_total"))
+    layers = running_totals(incoming, KEY, ["txn_date", "ledger_no"], "qty_in", total_col="_until").drop("seq").join(total, KEY)
+    quantity = F.least(F.col("qty_in"), F.col("_held") - (F.col("_total") - F.col("_until"))).cast(Q18)
+    return layers.withColumn("quantity", quantity).where("quantity > 0").drop("_held", "_total", "_until")
+
+
+def expiring_stock(branch_stock: DataFrame, stock_ledger: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Held stock that has expired on ``as_of`` or will within ``days``, with its cost."""
+    day = F.lit(as_of).cast("date")
+    value = F.round(F.col("quantity") * F.col("purchase_price"), 2).cast("decimal(28,2)")
+    return stock_layers(branch_stock, stock_ledger).where(F.col("expires_on") <= F.date_add(day, days)).select(
+        *KEY, "ledger_no", "expires_on", "quantity", (F.col("expires_on") < day).alias("expired"), value.alias("value"))
+
+
 def moved_stock(branch_stock: DataFrame, ledger_rows: DataFrame, add: bool = False) -> DataFrame:
     """The stock rows of all keys that the new ledger rows touch, with their last ledger number and balance; with ``add``, what was
     moved is added to the stock that the row had.  A key without a stock row gets one that begins the day before its first row."""

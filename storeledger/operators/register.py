@@ -236,3 +236,25 @@ def register_sales_reconciliation(shift_summary: DataFrame, sales: DataFrame) ->
         (F.coalesce("register_sales", zero) - F.coalesce("pos_sales", zero)).cast("decimal(28,2)")
         .alias("difference"),
         present.alias("present_in"))
+
+
+# What is measured of each cashier, and the column that holds its amount.
+EXCEPTION_MEASURES = {"void": "void_amount", "return": "returns", "cancel": "cancelled_amount", "reprint": "reprint_amount", "discount": "discount"}
+
+
+def cashier_exceptions(shift_summary: DataFrame, terminal: DataFrame, limit: float = 2.0) -> DataFrame:
+    """How far each cashier's voids, returns, cancellations, reprints and discounts per month, as shares of sales, lie from those of
+    all cashiers, in standard deviations; those above ``limit`` are flagged.
+
+    Shifts are summed per cashier and month first.  What all cashiers have in common is one row per month and measure."""
+    branches = bounded_broadcast(terminal.select("terminal_id", "branch_code"))
+    cashier = [F.trunc("business_date", "month").alias("month"), "branch_code", "cashier"]
+    sums = closed_shifts(shift_summary).join(branches, "terminal_id", "left").groupBy(*cashier).agg(
+        F.sum("sales").alias("total"), *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(m) for m, c in EXCEPTION_MEASURES.items()])
+    rates = (sums.where("total > 0").unpivot(["month", "branch_code", "cashier", "total"], list(EXCEPTION_MEASURES), "measure", "amount")
+             .withColumn("rate", F.col("amount").cast("double") / F.col("total").cast("double")))
+    common = rates.groupBy("month", "measure").agg(F.avg("rate").alias("mean"), F.stddev_pop("rate").alias("spread"),
+                                                  (F.min("rate") == F.max("rate")).alias("equal"))
+    score = F.when(F.col("equal"), F.lit(0.0)).otherwise((F.col("rate") - F.col("mean")) / F.col("spread"))
+    return (rates.join(common, ["month", "measure"]).withColumn("score", score)
+            .select("month", "branch_code", "cashier", "measure", "amount", "rate", "score", (F.col("score") > limit).alias("flagged")))

@@ -37,6 +37,13 @@ def multi_level_bom_explosion(spark: SparkSession, folder: str) -> DataFrame:
     return A.multi_level_bom(t.item, t.item_component)
 
 
+def menu_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that guests buy together in at least 0.1 % of all completed sales, for combo meals and promotions."""
+    t = Tables(spark, folder)
+    sales = C.closed_sales(t.sale.select("sale_no", "status"))
+    return A.item_affinity(A.baskets(sales, C.forward_lines(t.sale_line)))
+
+
 def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sold quantity per branch and item forecast for the last four weeks from the earlier history."""
     actuals = FC.daily_actuals(closed_totals(Tables(spark, folder)))
@@ -80,3 +87,19 @@ SELECT p.top AS item_id, p.node AS leaf_id, round(sum(p.qty), 8) AS quantity, ma
 FROM p WHERE p.node NOT IN (SELECT item_id FROM r)
 GROUP BY p.top, p.node
 """
+
+MENU_AFFINITY_SQL = """
+WITH basket AS (
+  SELECT DISTINCT l.sale_no, l.item_id FROM sale_line l JOIN sale s ON s.sale_no = l.sale_no
+  WHERE s.status = '2' AND l.sign = '+' AND l.item_id <> ''
+),
+total AS (SELECT count(DISTINCT sale_no) AS n FROM basket),
+single AS (SELECT item_id, count(*) AS n FROM basket GROUP BY item_id),
+pair AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets FROM basket a JOIN basket b ON b.sale_no = a.sale_no AND a.item_id < b.item_id
+  GROUP BY 1, 2
+)
+SELECT item_a, item_b, baskets, a.n AS baskets_a, b.n AS baskets_b, (baskets * total.n)::DOUBLE / (a.n * b.n) AS lift
+FROM pair JOIN single a ON a.item_id = item_a JOIN single b ON b.item_id = item_b CROSS JOIN total
+WHERE baskets * 1000 >= total.n
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import catalog as K
+from storeledger.operators.similar_items import suggest_items
 from storeledger.plans.publishing import publish
 from storeledger.session import new_run_folder
 from storeledger.sources.tables import Tables
@@ -91,6 +92,13 @@ def temp_item_deactivation(spark: SparkSession, folder: str) -> DataFrame:
     return publish(found, "temp_item_deactivation", lambda rows: {"item": K.deactivate(item, rows)})
 
 
+def temp_item_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The canonical item that each active temporary item probably duplicates, for the review of the catalog."""
+    item = Tables(spark, folder).item.select("item_id", "description", "selling_price", "active")
+    marked = F.substring("item_id", 7, 1) == "X"
+    return suggest_items(item.where(F.col("active") & (F.length("item_id") == 12) & marked), item.where(F.col("item_id").startswith("POS") & ~marked))
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -154,3 +162,21 @@ SELECT row_number() OVER (ORDER BY description, sale_lines, item_id) AS row_no,
 TEMP_ITEM_DEACTIVATION_SQL = """
 SELECT item_id, false AS new_active FROM item WHERE active AND length(item_id) = 12 AND substr(item_id, 7, 1) = 'X'
 """
+
+TEMP_ITEM_SUGGESTIONS_SQL = r"""
+WITH w AS (
+  SELECT item_id, selling_price, active, list_distinct([x FOR x IN regexp_split_to_array(lower(description), '\s+') IF x <> '']) AS words FROM item
+),
+pairs AS (
+  SELECT a.item_id, b.item_id AS suggested_id, abs(a.selling_price - b.selling_price) AS away,
+         len(list_intersect(a.words, b.words)) / len(list_distinct(list_concat(a.words, b.words))) AS similarity
+  FROM w a JOIN w b ON b.item_id LIKE 'POS%' AND substr(b.item_id, 7, 1) <> 'X' AND len(a.words) > 0 AND len(b.words) > 0
+  WHERE a.active AND length(a.item_id) = 12 AND substr(a.item_id, 7, 1) = 'X'
+),
+best AS (
+  SELECT * FROM pairs WHERE similarity >= 0.75
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, away, suggested_id) = 1
+)
+SELECT w.item_id, best.suggested_id, best.similarity FROM w LEFT JOIN best ON best.item_id = w.item_id
+WHERE w.active AND length(w.item_id) = 12 AND substr(w.item_id, 7, 1) = 'X'
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import consumption as C
@@ -91,12 +91,19 @@ def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_adjustments(C.bom_adjustment_headers(lines).select("sale_no", "txn_date")).select("sale_no", "adjustment_no")
 
 
-def _closed_basis(t: Tables) -> C.ConsumptionBasis:
-    sales = distinct_rows(C.closed_sales(t.sale.select("sale_no", "txn_date", "status")), "sale")
+def _closed_basis(t: Tables, days: Column | None = None) -> C.ConsumptionBasis:
+    sales = t.sale if days is None else t.sale.where(days)
+    sales = distinct_rows(C.closed_sales(sales.select("sale_no", "txn_date", "status")), "sale")
     sales = sales.select("sale_no", "txn_date", F.substring("sale_no", 1, 4).alias("branch_code"))
     return C.consumption_basis(sales, t.sale_line, t.item, t.item_component)
 
 
+def closed_consumption(t: Tables, first_day: str, last_day: str) -> DataFrame:
+    """What the completed sales of a period consumed (branch_code, item_id and exact quantity)."""
+    days = F.col("txn_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    return _closed_basis(t, days).consumption
+
+
 def branch_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Daily consumption per branch and item over all completed sales, recipe components included."""
     return C.branch_daily_consumption(_closed_basis(Tables(spark, folder)).consumption)

@@ -12,6 +12,7 @@ from storeledger.sources.tables import Tables
 
 REALIGN_AS_OF = "2023-01-01"  # the day the restarted ledgers begin
 REPAIR_AFTER = "2023-06-30"  # beginning dates later than this are checked against the first receipt
+EXPIRY_AS_OF, EXPIRY_DAYS = "2024-12-31", 30
 PROVISION_AS_OF = "2025-01-01"  # acquisition and beginning date of provisioned stock rows
 
 
@@ -106,6 +107,12 @@ def ledger_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
     return L.ledger_balance_audit(t.branch_stock, t.stock_ledger)
 
 
+def expiring_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock that has expired or will within 30 days, by the delivery it came from, to use it up or write it off."""
+    t = Tables(spark, folder)
+    return L.expiring_stock(t.branch_stock, t.stock_ledger, EXPIRY_AS_OF, EXPIRY_DAYS)
+
+
 def ledger_to_stock_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stock master merged with the latest ledger position of every key."""
     t = Tables(spark, folder)
@@ -128,6 +135,19 @@ SELECT bs.branch_code, bs.item_id, bs.on_hand AS old_on_hand,
 FROM branch_stock bs
 """
 
+EXPIRING_STOCK_SQL = """
+WITH layers AS (
+  SELECT sl.*, bs.on_hand - coalesce(sum(sl.qty_in) OVER (
+           PARTITION BY sl.branch_code, sl.item_id ORDER BY sl.txn_date DESC, sl.ledger_no DESC
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS room
+  FROM stock_ledger sl JOIN branch_stock bs ON bs.branch_code = sl.branch_code AND bs.item_id = sl.item_id
+  WHERE sl.qty_in > 0
+)
+SELECT branch_code, item_id, ledger_no, expires_on, least(qty_in, room) AS quantity, expires_on < DATE '2024-12-31' AS expired,
+       round(least(qty_in, room) * purchase_price, 2) AS value
+FROM layers WHERE room > 0 AND expires_on <= DATE '2025-01-30'
+"""
+
 RUNNING_BALANCES_SQL = """
 SELECT sl.branch_code, sl.item_id, sl.ledger_no, sl.txn_date, sl.source_no, sl.qty_in, sl.qty_out,
        sl.on_hand AS old_on_hand,

@@ -31,6 +31,12 @@ def end_of_day_counters(spark: SparkSession, folder: str) -> DataFrame:
     return Z.end_of_day_counters(t.shift_summary, t.terminal)
 
 
+def cashier_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cashiers whose voids, returns, cancellations, reprints or discounts stand out in a month, for loss prevention."""
+    t = Tables(spark, folder)
+    return Z.cashier_exceptions(t.shift_summary, t.terminal)
+
+
 def z_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Daily register report values for registered terminals and closed days in the report range."""
     t = Tables(spark, folder)
@@ -163,3 +169,21 @@ SELECT coalesce(r.terminal_id, p.terminal_id) AS terminal_id, coalesce(r.busines
             WHEN r.terminal_id IS NOT NULL THEN 'register' ELSE 'sales' END AS present_in
 FROM r FULL OUTER JOIN p ON r.terminal_id = p.terminal_id AND r.business_date = p.business_date
 """
+
+CASHIER_EXCEPTIONS_SQL = """
+WITH sums AS (
+  SELECT date_trunc('month', s.business_date)::DATE AS month, t.branch_code, s.cashier, sum(s.sales) AS total, coalesce(sum(s.void_amount), 0) AS void,
+         coalesce(sum(s.returns), 0) AS return, coalesce(sum(s.cancelled_amount), 0) AS cancel, coalesce(sum(s.reprint_amount), 0) AS reprint,
+         coalesce(sum(s.discount), 0) AS discount
+  FROM shift_summary s LEFT JOIN terminal t ON t.terminal_id = s.terminal_id WHERE s.status = '2' GROUP BY 1, 2, 3
+),
+rates AS (
+  SELECT month, branch_code, cashier, measure, amount, amount::DOUBLE / total::DOUBLE AS rate
+  FROM (UNPIVOT (SELECT * FROM sums WHERE total > 0) ON void, return, cancel, reprint, discount INTO NAME measure VALUE amount)
+),
+scored AS (
+  SELECT *, CASE WHEN min(rate) OVER w = max(rate) OVER w THEN 0.0::DOUBLE ELSE (rate - avg(rate) OVER w) / stddev_pop(rate) OVER w END AS score
+  FROM rates WINDOW w AS (PARTITION BY month, measure)
+)
+SELECT *, score > 2 AS flagged FROM scored
+"""

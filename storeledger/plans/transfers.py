@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeledger.operators import replenishment as R
 from storeledger.operators import transfers as T
 from storeledger.operators.ledger import KEY, moved_stock
 from storeledger.operators.numbering import assign_document_numbers
 from storeledger.operators.stock_close import RECEIVED
-from storeledger.plans.consumption import RUN_TIME, RUN_YEAR
+from storeledger.plans.consumption import RUN_TIME, RUN_YEAR, closed_consumption
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
 from storeledger.sources.snapshots import Changes
 from storeledger.sources.tables import Tables
 
+REFILL_FROM, REFILL_TO = "2024-12-04", "2024-12-31"  # the four weeks whose use stores are refilled for
 RECOST_SINCE = "2024-06-01"
 RECOST_ORIGINS = ["W"]  # transfer-number prefixes of the warehouses whose transfers are recosted
 
@@ -51,6 +53,30 @@ def stale_orders(orders: DataFrame, receipts: DataFrame, as_of: str, days: int)
         "purchase_order": with_changes(orders, rows, ["order_no"], {"status": "new_status", "remark": "new_remark"})})
 
 
+def store_replenishment(spark: SparkSession, folder: str) -> DataFrame:
+    """What every store gets from which warehouse to last another four weeks, and what must be bought.  Writes one open transfer
+    per origin and destination with its lines, and the purchase list."""
+    t = Tables(spark, folder)
+    stores = t.branch.where("active and branch_code like 'B%'").select("branch_code")
+    used = closed_consumption(t, REFILL_FROM, REFILL_TO)
+    needs = R.store_needs(used, stores, t.branch_stock, t.transfer, t.transfer_line)
+    offers = R.warehouse_offers(t.branch_stock, t.branch.where("branch_code like 'W%'").select("branch_code"))
+
+    def tables(rows: DataFrame) -> dict[str, DataFrame | Changes]:
+        sent = rows.where("origin is not null")
+        heads = assign_document_numbers(sent.select("origin", "destination").distinct(), "origin", ["destination"], RUN_YEAR, "transfer_no", existing=t.transfer)
+        now = F.lit(RUN_TIME).cast("timestamp_ntz")
+        heads = heads.select("transfer_no", F.col("origin").alias("branch_code"), "destination", F.lit(T.OPEN).alias("status"),
+                             now.cast("date").alias("txn_date"), now.alias("modified_at"))
+        lines = sent.join(heads.select("transfer_no", F.col("branch_code").alias("origin"), "destination", "modified_at"), ["origin", "destination"])
+        lines = lines.withColumn("entry_no", F.row_number().over(Window.partitionBy("transfer_no").orderBy("item_id")))
+        return {"transfer": Changes(as_rows_of(heads, t.transfer), t.layers("transfer")),
+                "transfer_line": Changes(as_rows_of(lines, t.transfer_line), t.layers("transfer_line")),
+                "purchase_list": rows.where("origin is null").drop("origin")}
+
+    return publish(R.allocate(needs, offers), "store_replenishment", tables)
+
+
 def transfer_posting(spark: SparkSession, folder: str) -> DataFrame:
     """Pending transfers posted on their own date, or voided when they have no lines."""
     t = Tables(spark, folder)
@@ -120,6 +146,48 @@ WHERE t.status NOT IN ('2', '3', '4')
 GROUP BY t.transfer_no, t.destination, t.txn_date
 """
 
+STORE_REPLENISHMENT_SQL = """
+WITH s AS (SELECT DISTINCT sale_no FROM sale WHERE status = '2' AND txn_date BETWEEN DATE '2024-12-04' AND DATE '2024-12-31'),
+l AS (SELECT DISTINCT * FROM sale_line),
+t AS (
+  SELECT l.sale_no, l.item_id, sum(l.quantity)::DECIMAL(18,4) AS quantity, coalesce(max(i.has_bom::INTEGER), 0) = 1 AS has_bom
+  FROM l JOIN s ON s.sale_no = l.sale_no LEFT JOIN item i ON i.item_id = l.item_id
+  WHERE l.sign = '+' AND l.item_id IS NOT NULL AND l.item_id <> '' GROUP BY l.sale_no, l.item_id
+),
+cons AS (
+  SELECT substr(sale_no, 1, 4) AS branch_code, item_id, quantity::DECIMAL(38,8) AS q FROM t WHERE NOT has_bom
+  UNION ALL
+  SELECT substr(t.sale_no, 1, 4), ic.component_id, t.quantity * ic.quantity FROM t JOIN item_component ic ON ic.item_id = t.item_id
+  WHERE t.has_bom AND ic.quantity IS NOT NULL AND ic.component_id IN (SELECT item_id FROM item)
+),
+used AS (SELECT branch_code, item_id, round(sum(q), 4) AS q FROM cons GROUP BY 1, 2),
+coming AS (
+  SELECT tr.destination AS branch_code, tl.item_id, sum(tl.quantity) AS q FROM transfer tr JOIN transfer_line tl ON tl.transfer_no = tr.transfer_no
+  WHERE tr.status NOT IN ('2', '3', '4') GROUP BY 1, 2
+),
+need AS (
+  SELECT u.branch_code, u.item_id, u.q - coalesce(bs.on_hand, 0) - coalesce(c.q, 0) AS need FROM used u
+  JOIN branch b ON b.branch_code = u.branch_code AND b.active AND b.branch_code LIKE 'B%'
+  LEFT JOIN branch_stock bs ON bs.branch_code = u.branch_code AND bs.item_id = u.item_id
+  LEFT JOIN coming c ON c.branch_code = u.branch_code AND c.item_id = u.item_id
+),
+n AS (SELECT *, sum(need) OVER (PARTITION BY item_id ORDER BY need DESC, branch_code) AS high FROM need WHERE need > 0),
+o AS (
+  SELECT bs.branch_code, bs.item_id, bs.on_hand - bs.reserved AS offer,
+         sum(bs.on_hand - bs.reserved) OVER (PARTITION BY bs.item_id ORDER BY bs.branch_code) AS high
+  FROM branch_stock bs JOIN branch b ON b.branch_code = bs.branch_code AND b.branch_code LIKE 'W%' WHERE bs.on_hand - bs.reserved > 0
+),
+served AS (
+  SELECT o.branch_code AS origin, n.branch_code AS destination, n.item_id, least(n.high, o.high) - greatest(n.high - n.need, o.high - o.offer) AS quantity, n.need
+  FROM n JOIN o ON o.item_id = n.item_id AND o.high - o.offer < n.high AND n.high - n.need < o.high
+)
+SELECT * FROM served
+UNION ALL
+SELECT NULL, n.branch_code, n.item_id, n.need - coalesce(sum(s.quantity), 0), n.need
+FROM n LEFT JOIN served s ON s.destination = n.branch_code AND s.item_id = n.item_id
+GROUP BY n.branch_code, n.item_id, n.need HAVING n.need > coalesce(sum(s.quantity), 0)
+"""
+
 TRANSFER_LEDGER_POSTING_SQL = """
 WITH posted AS (
   SELECT t.transfer_no, t.destination, t.txn_date FROM transfer t

@@ -239,3 +239,16 @@ def test_negative_and_overlong_values_in_lines(spark, schemas):
     assert [x.terminal_id for x in rejects.collect()] == ["T2"]
     with pytest.raises(ValueError):
         Z.z_reading_backfill(readings, readings, "2024-07-04", "2024-07-03")
+
+
+def test_cashiers_are_compared_with_their_colleagues(spark):
+    from storeledger.operators.register import cashier_exceptions
+
+    # Made-up shifts: all cashiers give the same share of discounts, and the last one voids far more than the others.
+    rows = [("T1", f"c{i}", "2", 200, 20, 90 if i == 9 else 1) for i in range(10)] + [("T1", "c9", "1", 1, 0, 999), ("T2", "idle", "2", 0, 5, 5)]
+    shifts = spark.createDataFrame(rows, "terminal_id string, cashier string, status string, sales int, discount int, void_amount int")
+    shifts = shifts.selectExpr("*", "date'2024-05-06' business_date", "null returns", "null cancelled_amount", "null reprint_amount")
+    terminals = spark.createDataFrame([("T1", "B001")], "terminal_id string, branch_code string")
+    found = cashier_exceptions(shifts, terminals).collect()
+    assert len(found) == 50 and all(r.score == 0 for r in found if r.measure != "void")
+    assert [(r.cashier, r.measure) for r in found if r.flagged] == [("c9", "void")]
