@@ -4,7 +4,7 @@ Learned filters slide over every byte of the text, which is read in overlapping
 ``width - 1`` bytes, so no position is left out.  Each filter keeps its largest response in each chunk; the means of those over all
 chunks, and their largest ones, are combined into one probability.
 
-The network is small (``FILTERS * WIDTH * 256`` numbers) and is fitted on the driver, on a bounded sample of labelled rows.  It reads nothing but the text.
+The network is small (``FILTERS * WIDTH * 256`` numbers) and is fitted in one task, on a bounded sample of labelled rows.  It reads nothing but the text.
 
 Defined cases: a null or empty text is scored like a chunk without any response.  Repeated rows get equal scores; an empty
 table or one without labels gives a model that scores everything 0.5.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.labelled import labelled_sample
+from storeledger.llm.labelled import fit_on_sample
 from storeledger.llm.words import slices, text_bytes
 
 FILTERS = 16
@@ -133,7 +133,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, seed: int = 7) ->
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Network:
     """A network fitted on up to ``rows`` labelled documents (``labels`` holds doc_id and quality)."""
-    return fit(*labelled_sample(docs, labels, "quality", rows))
+    return fit_on_sample(docs, labels, "quality", rows, fit)
 
 
 def scores(net: Network, texts: pa.Array) -> np.ndarray:

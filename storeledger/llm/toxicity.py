@@ -22,13 +22,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.labelled import labelled_sample
+from storeledger.llm.labelled import fit_on_sample
 from storeledger.llm.words import mix, slices, text_bytes
 
 SAMPLE_ROWS = 12_000
@@ -301,6 +302,7 @@ def fit(model: np.ndarray, texts: pa.Array, labels: np.ndarray) -> Scorer:
         for at, size, *words in told:
             evidence[at:at + size] = passages(*words, scorer.ordinary, size)
     scorer.odds = _odds(np.log1p(evidence), toxic)
+    scorer.known.clear()
     return scorer
 
 
@@ -326,7 +328,7 @@ def _odds(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Scorer:
     """A scorer with the character model of all ``docs`` and the telling words of up to ``rows`` labelled ones
     (``labels`` holds doc_id and toxic)."""
-    return fit(character_model(character_counts(docs)), *labelled_sample(docs, labels, "toxic", rows))
+    return fit_on_sample(docs, labels, "toxic", rows, partial(fit, character_model(character_counts(docs))))
 
 
 def toxicity(scorer: Scorer, text: Column) -> Column:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.llm import chat, quality, toxicity, vector_search, web_archive
-from storeledger.llm.labelled import labelled_sample
+from storeledger.llm.labelled import fit_on_sample
 from tests.llm.samples import sentence
 
 
@@ -136,7 +136,7 @@ def test_toxicity_adds_up_words_that_clean_texts_also_use():
 def test_labelled_sample_reaches_the_whole_table(spark):
     rows = [(0, "x" * 5000, 1)] + [(i, "y" * 100, int(i >= 100)) for i in range(1, 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
-    texts, labels = labelled_sample(docs, docs, "toxic", 200, most_bytes=4000)
+    texts, labels = fit_on_sample(docs, docs, "toxic", 200, lambda *sample: sample, most_bytes=4000)
     assert len(texts) == len(labels) == 40 and set(labels) == {0, 1} and max(map(len, texts.to_pylist())) == 100
 
 
