@@ -67,7 +67,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     component, rounded down)."""
     vectors = read_table(spark, folder, "embeddings").where(
         ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("int")).alias("vector"))
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20, others_only=True)
 
 

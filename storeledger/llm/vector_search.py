@@ -74,10 +74,18 @@ def _best(queries: np.ndarray, candidates: np.ndarray, stats: list[np.ndarray],
     return q, c, product[q, c].astype(np.int64)
 
 
+def _best_of_large(queries: np.ndarray, candidates: np.ndarray, k: int):
+    """As ``_best``, for whole numbers whose products are too large for floats to hold exactly."""
+    product = queries @ candidates.T
+    k = min(k, len(candidates))
+    q, c = np.nonzero(product >= -np.partition(-product, k - 1, axis=1)[:, [k - 1]])
+    return q, c, product[q, c]
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, others_only: bool = False) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query row.
 
-    ``queries`` and ``candidates`` hold ``vec_id`` (long) and ``vector`` (array<int>); the result holds query_id, rank (from 1),
+    ``queries`` and ``candidates`` hold ``vec_id`` (long) and ``vector`` (array<long>); the result holds query_id, rank (from 1),
     vec_id and score.
     """
     spark = queries.sparkSession
@@ -106,14 +114,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, others_only: bool =
             rows = pa.Table.from_batches(held).combine_chunks()
             ids = rows["vec_id"].to_numpy()
             order = np.argsort(ids, kind="stable")  # then a smaller position is a smaller id
-            ids, vectors = ids[order], _matrix(rows["vector"].combine_chunks(), width)[order]
-            vectors = vectors.astype(np.float64)
+            ids, whole = ids[order], _matrix(rows["vector"].combine_chunks(), width)[order]
+            vectors = whole.astype(np.float64)
+            largest = np.abs(vectors).max(initial=0)
             stats = [_statistics(vectors, n) for n in LEVELS]
             for block in range(blocks):
                 stored = shared_arrays.open_shard(folder, block)
                 for at in range(0, len(stored.get("key", ())), QUERIES_AT_ONCE):
-                    asked = stored["vector"][at:at + QUERIES_AT_ONCE].astype(np.float64)
-                    q, c, score = _best(asked, vectors, stats, k + 1)
+                    asked = np.array(stored["vector"][at:at + QUERIES_AT_ONCE])
+                    floats = asked.astype(np.float64)
+                    exact = np.abs(floats).max(initial=0) * largest * width < 2**53
+                    q, c, score = _best(floats, vectors, stats, k + 1) if exact else _best_of_large(asked, whole, k + 1)
                     order = np.lexsort((c, -score, q))
                     q, c, score = q[order], c[order], score[order]
                     kept = np.arange(len(q)) - np.searchsorted(q, q) <= k

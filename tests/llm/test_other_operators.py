@@ -50,6 +50,18 @@ def test_vector_search_equals_all_products(spark):
     assert vector_search.top_k(few, vectors.limit(0), 5).count() == 0
 
 
+def test_vector_search_with_products_beyond_floats(spark):
+    draw = random.Random(7)
+    rows = [(i, [draw.choice([1, -1]) * (10**9 + draw.randint(0, 3)) for _ in range(4)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = [tuple(r) for r in vector_search.top_k(vectors.where("vec_id < 5"), vectors, 6, others_only=True).collect()]
+    want = []
+    for query, q in rows[:5]:
+        best = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in rows if i != query)[:6]
+        want += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(found) == want
+
+
 def test_vector_search_where_segments_tell_most_pairs_apart(spark):
     draw = np.random.default_rng(4)
     steps = np.repeat(draw.integers(-50, 50, (800, 4)), 16, axis=1) + draw.integers(-1, 2, (800, 64))
