@@ -8,6 +8,8 @@ usage counts are one ``groupBy`` over a tagged union, never a product of joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,56 +45,55 @@ def is_temporary(c: str = "item_id"):
     return char_at(c, MARK_POSITION) == TEMP_MARK
 
 
-def quarantine_keys(item: DataFrame) -> DataFrame:
+def quarantine_keys(item: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Legacy ids (neither canonical nor temporary) with the id and barcode they move to: the 7th character
     set to 'X' when at least 7 long.  ``status`` is 'collision' when the new id differs from the id and equals
-    another item's id or another selected item's new id; otherwise 'ok'."""
+    another item's id or another selected item's new id; otherwise 'ok'.
+
+    ``scope`` names columns that tell separate catalogs apart: ids collide only within one."""
     sel = item.filter(~F.col("item_id").startswith(CANONICAL_PREFIX) & ~is_temporary()).select(
-        "item_id", set_char("item_id", MARK_POSITION, TEMP_MARK).alias("new_id"),
+        *scope, "item_id", set_char("item_id", MARK_POSITION, TEMP_MARK).alias("new_id"),
         set_char("barcode", MARK_POSITION, TEMP_MARK).alias("new_barcode"))
-    taken = bounded_broadcast(item.select(F.col("item_id").alias("_taken")))
-    shared = sel.groupBy("new_id").agg(F.count(F.lit(1)).alias("_n"))
-    out = sel.join(taken, sel["new_id"] == taken["_taken"], "left").join(shared, "new_id", "left")
+    taken = bounded_broadcast(item.select(*scope, F.col("item_id").alias("new_id"), F.lit(True).alias("_taken")))
+    shared = sel.groupBy(*scope, "new_id").agg(F.count(F.lit(1)).alias("_n"))
+    out = sel.join(taken, [*scope, "new_id"], "left").join(shared, [*scope, "new_id"], "left")
     moved = F.col("new_id") != F.col("item_id")
     collide = moved & (F.col("_taken").isNotNull() | (F.col("_n") > 1))
-    return out.select("item_id", "new_id", "new_barcode",
+    return out.select(*scope, "item_id", "new_id", "new_barcode",
                       F.when(collide, F.lit("collision")).otherwise(F.lit("ok")).alias("status"))
 
 
-def key_map(quarantined: DataFrame) -> DataFrame:
-    """Old id -> new id for the accepted moves."""
+def key_map(quarantined: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Old id -> new id for the accepted moves, per ``scope``."""
     return quarantined.filter((F.col("status") == "ok") & (F.col("new_id") != F.col("item_id"))).select(
-        F.col("item_id").alias("old_id"), "new_id")
+        *scope, F.col("item_id").alias("old_id"), "new_id")
 
 
-def apply_quarantine(item: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Catalog with accepted moves applied: new id and barcode, and the item reactivated."""
+def apply_quarantine(item: DataFrame, quarantined: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Catalog with accepted moves applied: new id and barcode, and the item reactivated; per ``scope``."""
     ok = quarantined.filter(F.col("status") == "ok").select(
-        F.col("item_id").alias("_old"), F.col("new_id").alias("_new"), F.col("new_barcode").alias("_bc"))
-    out = item.join(bounded_broadcast(ok), item["item_id"] == F.col("_old"), "left")
-    hit = F.col("_old").isNotNull()
-    return (out.withColumn("item_id", F.when(hit, F.col("_new")).otherwise(F.col("item_id")))
-            .withColumn("barcode", F.when(hit, F.col("_bc")).otherwise(F.col("barcode")))
-            .withColumn("active", F.when(hit, F.lit(True)).otherwise(F.col("active")))
-            .select(*item.columns))
+        *scope, "item_id", F.struct("new_id", "new_barcode").alias("_move"))
+    hit = F.col("_move").isNotNull()
+    new = {"item_id": F.when(hit, F.col("_move.new_id")).otherwise(F.col("item_id")),
+           "barcode": F.when(hit, F.col("_move.new_barcode")).otherwise(F.col("barcode")), "active": hit | F.col("active")}
+    return item.join(bounded_broadcast(ok), [*scope, "item_id"], "left").select(*[new[c].alias(c) if c in new else c for c in item.columns])
 
 
-def rekey(df: DataFrame, mapping: DataFrame, col: str = "item_id") -> DataFrame:
-    """``df`` with ``col`` replaced by the mapped new id where it names an old one; other rows unchanged.  The
-    map is bounded by the catalog and broadcast after a size check; the dependent table is only scanned."""
-    m = bounded_broadcast(mapping.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new")))
-    out = df.join(m, df[col] == F.col("_old"), "left")
-    return out.withColumn(col, F.coalesce(F.col("_new"), F.col(col))).select(*df.columns)
+def rekey(df: DataFrame, mapping: DataFrame, col: str = "item_id", scope: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``col`` replaced by the mapped new id where it names an old one of the same ``scope``; other rows unchanged.
+    The map is bounded by the catalog and broadcast after a size check; the dependent table is only scanned."""
+    m = bounded_broadcast(mapping.select(*scope, F.col("old_id").alias(col), F.col("new_id").alias("_new")))
+    return df.join(m, [*scope, col], "left").withColumn(col, F.coalesce(F.col("_new"), F.col(col))).select(*df.columns)
 
 
-def rekey_counts(dependents: dict[str, DataFrame], mapping: DataFrame) -> DataFrame:
-    """Rows each dependent table would change, per (table, old id)."""
-    m = bounded_broadcast(mapping.select(F.col("old_id").alias("item_id"), "new_id"))
+def rekey_counts(dependents: dict[str, DataFrame], mapping: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rows each dependent table would change, per (table, ``scope``, old id)."""
+    key = [*scope, "item_id"]
+    m = bounded_broadcast(mapping.withColumnRenamed("old_id", "item_id").select(*key, "new_id"))
     parts = None
     for name, df in dependents.items():
-        part = (df.select("item_id").join(m, "item_id", "inner").groupBy("item_id", "new_id")
-                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "item_id",
-                                                            "new_id", "rows"))
+        part = (df.select(*key).join(m, key, "inner").groupBy(*key, "new_id")
+                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), *key, "new_id", "rows"))
         parts = part if parts is None else parts.unionByName(part)
     return parts
 

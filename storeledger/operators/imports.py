@@ -1,4 +1,4 @@
-"""Stock adjustments and unit conversions imported from folders of workbooks."""
+"""Stock adjustments, unit conversions and price lists imported from folders of workbooks."""
 
 from __future__ import annotations
 
@@ -82,3 +82,25 @@ def load_unit_conversions(rows: DataFrame) -> DataFrame:
         F.expr("try_cast(trim(get(cells, 2)) AS DECIMAL(18,4))").alias("factor"),
         cells[3].alias("child_id"),
         F.expr("try_cast(trim(get(cells, 4)) AS DECIMAL(18,4))").alias("child_qty"))
+
+
+def import_prices(rows: DataFrame, item: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(prices, rejects) from price list rows ``(path, row_no, cells)``: item id, date and price below a header row.
+
+    A row without a price or a date, or whose id is not in the catalog (compared exactly), is rejected with a reason.
+    """
+    known = bounded_broadcast(item.select("item_id", F.lit(True).alias("_known")))
+    read = rows.where("row_no > 1").select(
+        "path", "row_no", F.get("cells", F.lit(0)).alias("item_id"), F.expr("try_cast(get(cells, 1) AS DATE)").alias("dated"),
+        F.expr("try_cast(trim(get(cells, 2)) AS DECIMAL(18,2))").alias("price")).join(known, "item_id", "left")
+    reason = F.when(F.col("price").isNull(), "no_price").when(F.col("_known").isNull(), "unknown_item").when(F.col("dated").isNull(), "no_date")
+    read = read.withColumn("reason", reason).drop("_known")
+    rejects = read.where("reason is not null").select(file_name().alias("workbook"), "row_no", "item_id", "dated", "price", "reason")
+    return read.where("reason is null").drop("reason"), rejects
+
+
+def latest_prices(prices: DataFrame, item: DataFrame) -> DataFrame:
+    """Each priced item's latest price, the highest of its day, with the price it had and how many prices were read."""
+    latest = prices.groupBy("item_id").agg(F.max(F.struct("dated", "price")).alias("_latest"), F.count(F.lit(1)).alias("prices"))
+    return latest.join(item.select("item_id", "unit_price"), "item_id").select(
+        "item_id", F.col("_latest.dated").alias("effective_on"), F.col("unit_price").alias("old_price"), F.col("_latest.price").alias("new_price"), "prices")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.functions import bounded_broadcast, branch_of
 from storeledger.operators import catalog as K
+from storeledger.operators.imports import import_prices, latest_prices
 from storeledger.operators.similar_items import suggest_items
-from storeledger.plans.publishing import publish
+from storeledger.plans.publishing import publish, with_changes
 from storeledger.session import new_run_folder
 from storeledger.sources.tables import Tables
 
@@ -66,6 +68,40 @@ def temp_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         name: K.rekey(t.raw(name), K.key_map(moves)) for name in ("sale_line", "branch_stock")})
 
 
+STORE = ["branch_code"]
+
+
+def store_catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine outcome per store and legacy item, where every store has a catalog of its own: the items it stocks.
+
+    Ids collide only within a store, so an id may move in one and stay in another.  Writes all catalogs, the stock rows and the sale
+    lines with the new ids, and the rejected items, as one snapshot.
+    """
+    t = Tables(spark, folder)
+    catalogs = t.branch_stock.select("branch_code", "item_id").join(bounded_broadcast(t.item), "item_id")
+    moves = K.quarantine_keys(catalogs, STORE)
+    sold = t.clean("sale_line", "item_id").select(branch_of("sale_no").alias("branch_code"), "item_id")
+    lines = K.rekey_counts({"sale_lines": sold}, K.key_map(moves, STORE), STORE).select("branch_code", "item_id", "rows")
+    out = moves.join(lines, ["branch_code", "item_id"], "left").withColumn("sale_lines", F.coalesce("rows", F.lit(0))).drop("rows")
+
+    def tables(rows: DataFrame) -> dict[str, DataFrame]:
+        new_ids = K.key_map(rows, STORE)
+        sale_line = t.sale_line.withColumn("branch_code", branch_of("sale_no"))
+        return {"item": K.apply_quarantine(catalogs, rows, STORE), "branch_stock": K.rekey(t.branch_stock, new_ids, scope=STORE),
+                "sale_line": K.rekey(sale_line, new_ids, scope=STORE).drop("branch_code"),
+                "rejects": rows.where("status = 'collision'").select("branch_code", "item_id", "new_id", F.lit("new_id_taken").alias("reason"))}
+
+    return publish(out, "store_catalog_quarantine", tables)
+
+
+def import_price_lists(rows: DataFrame, item: DataFrame) -> DataFrame:
+    """Set every item's cost to its latest price in the workbook ``rows``; writes the catalog and the rejected rows, and returns the
+    priced items with their old and new cost."""
+    prices, rejects = import_prices(rows, item)
+    return publish(latest_prices(prices, item), "price_list_import", lambda priced: {
+        "item": with_changes(item, priced, ["item_id"], {"unit_price": "new_price"}), "rejects": rejects})
+
+
 def temp_item_report(spark: SparkSession, folder: str) -> DataFrame:
     """Active temporary items with usage counts, numbered for manual review."""
     t = Tables(spark, folder)
@@ -147,6 +183,26 @@ SELECT q.item_id, q.new_id, q.new_barcode, q.status,
 FROM q
 """
 
+STORE_QUARANTINE_SQL = """
+WITH cat AS (SELECT bs.branch_code, i.* FROM branch_stock bs JOIN item i ON i.item_id = bs.item_id),
+sel AS (
+  SELECT branch_code, item_id,
+         CASE WHEN length(item_id) >= 7 THEN substr(item_id, 1, 6) || 'X' || substr(item_id, 8) ELSE item_id END AS new_id,
+         CASE WHEN length(barcode) >= 7 THEN substr(barcode, 1, 6) || 'X' || substr(barcode, 8) ELSE barcode END AS new_barcode
+  FROM cat WHERE item_id NOT LIKE 'POS%' AND coalesce(substr(item_id, 7, 1), '') <> 'X'
+),
+q AS (
+  SELECT s.*, s.new_id <> s.item_id AND (
+           EXISTS (SELECT 1 FROM cat c WHERE c.branch_code = s.branch_code AND c.item_id = s.new_id)
+           OR EXISTS (SELECT 1 FROM sel o WHERE o.branch_code = s.branch_code AND o.new_id = s.new_id AND o.item_id <> s.item_id)) AS taken
+  FROM sel s
+),
+sold AS (SELECT substr(sale_no, 1, 4) AS branch_code, item_id, count(*) AS n FROM (SELECT DISTINCT * FROM sale_line) GROUP BY 1, 2)
+SELECT q.branch_code, q.item_id, q.new_id, q.new_barcode, CASE WHEN q.taken THEN 'collision' ELSE 'ok' END AS status,
+       CASE WHEN NOT q.taken AND q.new_id <> q.item_id THEN coalesce(sold.n, 0) ELSE 0 END AS sale_lines
+FROM q LEFT JOIN sold ON sold.branch_code = q.branch_code AND sold.item_id = q.item_id
+"""
+
 TEMP_ITEM_REPORT_SQL = """
 WITH c AS (""" + REFERENCE_COUNTS_SQL + """),
 sel AS (

@@ -13,13 +13,29 @@ same workbook, written by an earlier attempt of the task, and is kept, so a retr
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from storeledger.sources import xlsx
 from storeledger.sources.files import mounted
@@ -77,23 +93,37 @@ def _publish(folder: str, name: str, data: bytes) -> str:
         os.unlink(part)
 
 
+def _parser(kind: DataType) -> Callable[[str], object]:
+    """What turns a column's text into the value of its cell."""
+    if isinstance(kind, DateType):
+        return dt.date.fromisoformat
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return dt.datetime.fromisoformat
+    if isinstance(kind, BooleanType):
+        return "true".__eq__
+    return Decimal if isinstance(kind, NumericType) else str
+
+
 def write_workbooks(rows: DataFrame, by: str, order: list[str], header: list[str], folder: str,
                     sheet_name: str = "Sheet1", with_header: bool = True) -> DataFrame:
     """One workbook per value of ``by`` (named ``<value>.xlsx``): a header row (unless ``with_header`` is
-    false), then the group's rows in ``order`` with the columns of ``header``.  Returns a manifest
-    (workbook, path, rows)."""
+    false), then the group's rows in ``order`` with the columns of ``header``.  Numbers, booleans, dates and times (to the
+    second) become cells of their kind, nulls empty cells.  Returns a manifest (workbook, path, rows)."""
     folder = mounted(folder)
+    parsers = [_parser(rows.schema[c].dataType) for c in header]
+    keys, cells = [f"order_{i}" for i in range(len(order))], [f"cell_{i}" for i in range(len(header))]
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         os.makedirs(folder, exist_ok=True)
-        pdf = pdf.sort_values(order, kind="mergesort")
-        body = [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in r]
-                for r in pdf[header].astype(object).itertuples(index=False, name=None)]
+        pdf = pdf.sort_values(keys, kind="mergesort")
+        body = [[None if pd.isna(text) else parse(text) for parse, text in zip(parsers, row)]
+                for row in pdf[cells].itertuples(index=False, name=None)]
         data = xlsx.write_workbook([(sheet_name, ([list(header)] if with_header else []) + body)])
-        key = str(pdf[by].iloc[0])
+        key = str(pdf["book"].iloc[0])
         path = _publish(folder, f"{key}.xlsx", data)
         return pd.DataFrame({"workbook": [key], "path": [path], "rows": [len(pdf)]})
 
-    cols = list(dict.fromkeys([by, *order, *header]))
-    text = rows.select(*[F.col(c).cast("string").alias(c) if c in header else F.col(c) for c in cols])
-    return text.groupBy(by).applyInPandas(write, MANIFEST)
+    # Cells travel as text, so that whole numbers beside nulls and long decimals arrive unchanged.
+    text = rows.select(F.col(by).alias("book"), *[F.col(c).alias(key) for c, key in zip(order, keys)],
+                       *[F.col(c).cast("string").alias(cell) for c, cell in zip(header, cells)])
+    return text.groupBy("book").applyInPandas(write, MANIFEST)

@@ -1,5 +1,5 @@
 """A minimal Office Open XML workbook codec for tabular sheets: text, numbers, dates, booleans and
-stored formula results.  It runs inside Spark tasks on one workbook at a time; styling is not read or written."""
+stored formula results.  It runs inside Spark tasks on one workbook at a time.  Of the styling only date formats are read and written."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -14,6 +15,8 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)(\d+)")
+DAY_ZERO = dt.datetime(1899, 12, 30)
+FIRST_DAY = dt.datetime(1900, 3, 1)  # spreadsheets count a 29 February 1900, so earlier days have no certain number
 DATE_FORMATS = {*range(14, 23), 45, 46, 47}  # ids of the built-in number formats for dates and times
 
 
@@ -59,7 +62,7 @@ def _date_styles(styles: bytes) -> set[int]:
 def _date_text(days: str, since_1904: bool) -> str:
     """A day number as ISO date, with the time if there is one."""
     try:
-        at = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+        at = dt.datetime(1904, 1, 1) if since_1904 else DAY_ZERO
         at += dt.timedelta(seconds=round(float(days) * 86400))
     except (ValueError, OverflowError):
         return days
@@ -115,14 +118,32 @@ def read_sheets(data: bytes) -> list[tuple[str, list[tuple[int, list[str | None]
         return out
 
 
+DATE_STYLE, TIME_STYLE = 1, 2  # positions in the cell formats below
+STYLES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    f'<styleSheet xmlns="{NS["m"]}"><fonts count="1"><font/></fonts>'
+    '<fills count="2"><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill></fills>'
+    '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs>'
+    '</styleSheet>')
+
+
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
+    if isinstance(value, Decimal) and value.is_finite():
+        return f'<c r="{ref}"><v>{value:f}</v></c>'
+    if isinstance(value, (int, float)):
         return f'<c r="{ref}"><v>{value}</v></c>'
-    text = escape(str(value))
+    if isinstance(value, dt.date):
+        timed = isinstance(value, dt.datetime)
+        at = value if timed else dt.datetime(value.year, value.month, value.day)
+        if at >= FIRST_DAY:
+            days = (at - DAY_ZERO) / dt.timedelta(days=1)
+            return f'<c r="{ref}" s="{TIME_STYLE if timed else DATE_STYLE}"><v>{days if timed else int(days)}</v></c>'
+    text = escape(str(value), {"\r": "&#13;"})
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -136,8 +157,8 @@ class _FixedTimeZip(zipfile.ZipFile):
 
 
 def write_workbook(sheets: list[tuple[str, list[list]]]) -> bytes:
-    """A workbook with one sheet per (name, rows); strings are written inline.  The bytes depend only on the
-    sheets, so a retried task writes the same file."""
+    """A workbook with one sheet per (name, rows).  Numbers, booleans, dates and times become cells of their kind, days before
+    March 1900 and all else text, written inline.  The bytes depend only on the sheets, so a retried task writes the same file."""
     buf = io.BytesIO()
     with _FixedTimeZip(buf, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
@@ -149,7 +170,10 @@ def write_workbook(sheets: list[tuple[str, list[list]]]) -> bytes:
             '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
             '<Default Extension="xml" ContentType="application/xml"/>'
             '<Override PartName="/xl/workbook.xml" ContentType="application/'
-            'vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>' + overrides + '</Types>'))
+            'vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+            '<Override PartName="/xl/styles.xml" ContentType="application/'
+            'vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>' + overrides + '</Types>'))
+        z.writestr("xl/styles.xml", STYLES)
         z.writestr("_rels/.rels", (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             f'<Relationships xmlns="{NS["rel"]}"><Relationship Id="rId1" Type="http://schemas.openxmlformats.org/'
@@ -162,6 +186,8 @@ def write_workbook(sheets: list[tuple[str, list[list]]]) -> bytes:
         rel_xml = "".join(
             f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
             f'relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>' for i in range(len(sheets)))
+        rel_xml += (f'<Relationship Id="rId{len(sheets) + 1}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+                    'relationships/styles" Target="styles.xml"/>')
         z.writestr("xl/_rels/workbook.xml.rels", (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             f'<Relationships xmlns="{NS["rel"]}">{rel_xml}</Relationships>'))
