@@ -19,6 +19,8 @@ from storeledger.operators.transfers import POSTED
 
 RECEIVED, SOLD, USED = "TRIN", "SOLD", "ADJS"  # ledger source codes of received, sold and used quantities
 
+RETURN_MARK = " cancelled"  # follows the sale number in the ledger and in the remark of the adjustment
+
 
 class Movements(NamedTuple):
     """Movements that the ledger can take, and those that it can't, with a reason."""
@@ -27,6 +29,23 @@ class Movements(NamedTuple):
     rejected: DataFrame
 
 
+def _consumed(totals: DataFrame, recipe_lines: DataFrame) -> DataFrame:
+    """What the sales consumed: sold items without a recipe, and recipe components."""
+    sold, used = (rows.select("branch_code", F.col("sale_no").alias("source_no"), F.lit(code).alias("source_code"), F.col(item).alias("item_id"),
+                              "txn_date", "quantity")
+                  for rows, code, item in ((totals.where("not has_bom"), SOLD, "item_id"), (recipe_lines, USED, "component_id")))
+    return sold.unionByName(used)
+
+
+def returned_movements(totals: DataFrame, recipe_lines: DataFrame, day: str) -> DataFrame:
+    """Movements that on ``day`` bring back what the sales had consumed.  They carry the source codes of what they undo, so usage by source
+    code nets out, and a source number of their own, as the sale's is taken.  ``sold_on`` orders them."""
+    back = _consumed(totals, recipe_lines).groupBy(*KEY, "source_no", "source_code", F.col("txn_date").alias("sold_on")).agg(
+        F.sum("quantity").cast(Q18).alias("qty_in"))
+    return back.withColumns({"source_no": F.concat("source_no", F.lit(RETURN_MARK)), "txn_date": F.lit(day).cast("date"),
+                             "qty_out": F.lit(0).cast(Q18)})
+
+
 def stock_movements(transfers: DataFrame, transfer_line: DataFrame, totals: DataFrame, recipe_lines: DataFrame) -> DataFrame:
     """One movement per document, branch, item and kind.
 
@@ -35,10 +54,8 @@ def stock_movements(transfers: DataFrame, transfer_line: DataFrame, totals: Data
     """
     lines = transfers.where(F.col("new_status") == POSTED).select("transfer_no", "destination", "txn_date").join(
         transfer_line.select("transfer_no", "item_id", "quantity"), "transfer_no")
-    columns = ["item_id", "txn_date", "quantity"]
-    moved = lines.select(F.col("destination").alias("branch_code"), F.col("transfer_no").alias("source_no"), F.lit(RECEIVED).alias("source_code"), *columns)
-    for rows, code in ((totals.where("not has_bom"), SOLD), (recipe_lines.withColumnRenamed("item_id", "recipe").withColumnRenamed("component_id", "item_id"), USED)):
-        moved = moved.unionByName(rows.select("branch_code", F.col("sale_no").alias("source_no"), F.lit(code).alias("source_code"), *columns))
+    moved = lines.select(F.col("destination").alias("branch_code"), F.col("transfer_no").alias("source_no"), F.lit(RECEIVED).alias("source_code"),
+                         "item_id", "txn_date", "quantity").unionByName(_consumed(totals, recipe_lines))
     moved = moved.groupBy(*KEY, "txn_date", "source_no", "source_code").agg(F.sum("quantity").cast(Q18).alias("quantity"))
     inbound = F.col("source_code") == RECEIVED
     zero = F.lit(0).cast(Q18)
@@ -68,3 +85,11 @@ def closing_balances(ledger_rows: DataFrame) -> DataFrame:
     return ledger_rows.groupBy(*KEY).agg(
         F.min_by(before, "ledger_no").cast(Q18).alias("opening"), moved(RECEIVED, "qty_in").alias("received"), moved(SOLD, "qty_out").alias("sold"),
         moved(USED, "qty_out").alias("used"), F.max_by("on_hand", "ledger_no").cast(Q18).alias("closing"))
+
+
+def returned_balances(ledger_rows: DataFrame) -> DataFrame:
+    """What each branch got back of each item, from how many sales, and its stock before and after."""
+    return ledger_rows.groupBy(*KEY).agg(
+        F.sum("qty_in").cast("decimal(28,4)").alias("returned"), F.count_distinct("source_no").alias("sales"),
+        F.min_by(F.col("on_hand") - F.col("qty_in"), "ledger_no").cast(Q18).alias("opening"),
+        F.max_by("on_hand", "ledger_no").cast("decimal(28,4)").alias("closing"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import ledger as L
+from storeledger.operators.costing import cost_of_sales
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
-from storeledger.sources.snapshots import Changes
+from storeledger.session import ensure_checkpoint_dir
+from storeledger.sources.snapshots import Changes, read_layers
 from storeledger.sources.tables import Tables
 
 REALIGN_AS_OF = "2023-01-01"  # the day the restarted ledgers begin
@@ -113,6 +115,34 @@ def expiring_stock(spark: SparkSession, folder: str) -> DataFrame:
     return L.expiring_stock(t.branch_stock, t.stock_ledger, EXPIRY_AS_OF, EXPIRY_DAYS)
 
 
+def fifo_cost_of_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost of what each branch sold, at the prices of the deliveries it came from, and how much of it had expired."""
+    return cost_of_sales(Tables(spark, folder).stock_ledger)
+
+
+def stock_ledger_cutover(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Correct beginning dates, move the ledger rows up to them to the history ledger, and recompute all stock from what remains: one
+    row per stock row.  Writes the stock master and both ledgers together; runs that share a ``history`` folder continue from each other."""
+    t = Tables(spark, folder, history)
+    ensure_checkpoint_dir(spark)
+    stock = L.apply_new_dates(t.branch_stock, L.fix_beginning_dates(t.branch_stock, t.stock_ledger, REPAIR_AFTER))
+    stock = L.apply_new_dates(stock, L.fill_beginning_dates(stock, t.stock_ledger)).checkpoint()
+    moved = t.written("stock_ledger_history")
+    archived, live = L.archive_ledger(stock, t.stock_ledger, read_layers(spark, moved) if moved else None)
+    archived = archived.checkpoint()
+    rows = L.recalculated_on_hand(stock, live).withColumnRenamed("rows", "live").join(
+        archived.groupBy(*L.KEY).agg(F.count(F.lit(1)).alias("archived")), L.KEY, "left").join(stock.select(*L.KEY, "begin_date"), L.KEY)
+
+    def tables(balances: DataFrame) -> dict[str, DataFrame | Changes]:
+        unstocked = live.join(stock.select(*L.KEY), L.KEY, "left_anti").select(*t.stock_ledger.columns)
+        return {"branch_stock": with_changes(stock, balances, L.KEY, {"on_hand": "new_on_hand"}),
+                "stock_ledger": L.rebalanced_ledger(stock, live).select(*t.stock_ledger.columns).unionByName(unstocked),
+                "stock_ledger_history": Changes(archived, moved)}
+
+    return publish(rows.select(*L.KEY, "begin_date", F.coalesce("archived", F.lit(0)).alias("archived"), "live", "old_on_hand", "new_on_hand"),
+                   "stock_ledger_cutover", tables, history)
+
+
 def ledger_to_stock_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stock master merged with the latest ledger position of every key."""
     t = Tables(spark, folder)
@@ -148,6 +178,50 @@ SELECT branch_code, item_id, ledger_no, expires_on, least(qty_in, room) AS quant
 FROM layers WHERE room > 0 AND expires_on <= DATE '2025-01-30'
 """
 
+COST_OF_SALES_SQL = """
+WITH brought AS (
+  SELECT *, sum(qty_in) OVER (PARTITION BY branch_code, item_id ORDER BY txn_date, ledger_no ROWS UNBOUNDED PRECEDING) AS until
+  FROM stock_ledger WHERE qty_in > 0
+),
+taken AS (
+  SELECT *, sum(qty_out) OVER (PARTITION BY branch_code, item_id ORDER BY txn_date, ledger_no ROWS UNBOUNDED PRECEDING) AS until
+  FROM stock_ledger WHERE qty_out > 0
+),
+parts AS (
+  SELECT t.branch_code, t.item_id, t.ledger_no, b.purchase_price AS price, b.expires_on < t.txn_date AS expired,
+         least(t.until, b.until) - greatest(t.until - t.qty_out, b.until - b.qty_in) AS quantity
+  FROM taken t JOIN brought b ON b.branch_code = t.branch_code AND b.item_id = t.item_id
+    AND b.until > t.until - t.qty_out AND t.until > b.until - b.qty_in
+),
+sale_parts AS (
+  SELECT branch_code, item_id, ledger_no, coalesce(sum(quantity) FILTER (price IS NOT NULL), 0) AS costed, sum(quantity * price) AS cost,
+         coalesce(sum(quantity) FILTER (expired), 0) AS expired
+  FROM parts GROUP BY ALL
+)
+SELECT t.branch_code, t.item_id, date_trunc('month', t.txn_date)::DATE AS month, sum(t.qty_out) AS sold, sum(t.qty_out - coalesce(p.costed, 0)) AS uncosted,
+       round(coalesce(sum(p.cost), 0), 2) AS cost, coalesce(sum(p.expired), 0) AS expired
+FROM taken t LEFT JOIN sale_parts p ON p.branch_code = t.branch_code AND p.item_id = t.item_id AND p.ledger_no = t.ledger_no
+WHERE lower(trim(t.source_code)) = 'sold' GROUP BY ALL
+"""
+
+LEDGER_CUTOVER_SQL = """
+WITH first AS (
+  SELECT branch_code, item_id, arg_min(txn_date, (txn_date, ledger_no)) AS day, arg_min(lower(source_code), (txn_date, ledger_no)) = 'pcrc' AS receipt
+  FROM stock_ledger GROUP BY 1, 2
+),
+stock AS (
+  SELECT bs.branch_code, bs.item_id, bs.begin_qty, bs.on_hand,
+         CASE WHEN receipt AND (begin_date IS NULL AND bs.item_id <> '' OR begin_date > DATE '2023-06-30' AND day <= begin_date)
+              THEN day - 1 ELSE begin_date END AS begin_date
+  FROM branch_stock bs LEFT JOIN first ON first.branch_code = bs.branch_code AND first.item_id = bs.item_id
+)
+SELECT s.branch_code, s.item_id, s.begin_date, count(l.item_id) FILTER (l.txn_date <= s.begin_date) AS archived,
+       count(l.item_id) FILTER (s.begin_date IS NULL OR l.txn_date > s.begin_date) AS live, s.on_hand AS old_on_hand,
+       s.begin_qty + coalesce(sum(coalesce(l.qty_in, 0) - coalesce(l.qty_out, 0)) FILTER (s.begin_date IS NULL OR l.txn_date > s.begin_date), 0) AS new_on_hand
+FROM stock s LEFT JOIN stock_ledger l ON l.branch_code = s.branch_code AND l.item_id = s.item_id
+GROUP BY s.branch_code, s.item_id, s.begin_date, s.begin_qty, s.on_hand
+"""
+
 RUNNING_BALANCES_SQL = """
 SELECT sl.branch_code, sl.item_id, sl.ledger_no, sl.txn_date, sl.source_no, sl.qty_in, sl.qty_out,
        sl.on_hand AS old_on_hand,
