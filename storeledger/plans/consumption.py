@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import consumption as C
 from storeledger.operators import ledger as L
+from storeledger.operators import margins as M
 from storeledger.operators.capture import capture_sales, write_capture
 from storeledger.operators.numbering import assign_document_numbers
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
@@ -109,6 +110,20 @@ def branch_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return C.branch_daily_consumption(_closed_basis(Tables(spark, folder)).consumption)
 
 
+def usage_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """What each branch's sales should have used of every item in a month, and what its stock ledger says left: waste, theft, wrong recipes."""
+    t = Tables(spark, folder)
+    return M.usage_variance(_closed_basis(t).consumption, t.stock_ledger, t.item)
+
+
+def menu_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, ingredient cost and margin of every item that each branch sold, to price and prune the menu."""
+    t = Tables(spark, folder)
+    sales = distinct_rows(C.closed_sales(t.sale.select("sale_no", "txn_date", "status")), "sale").drop("status")
+    lines = t.clean("sale_line", "item_id", "sign", "quantity", "unit_price").where((F.col("sign") == C.SOLD_SIGN) & (F.col("item_id") != ""))
+    return M.menu_margins(sales, lines, M.unit_costs(t.item, t.item_component))
+
+
 def sales_consumption_capture(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Capture all uncaptured sales: write adjustments, ledger, captured flags and rejects as one snapshot, and return the
     consumption per sale, item and kind that was posted.
@@ -240,7 +255,7 @@ SELECT sale_no, substr(sale_no, 1, 4) || '25' ||
 FROM h
 """
 
-BRANCH_DAILY_CONSUMPTION_SQL = """
+CLOSED_CONSUMPTION_SQL = """
 WITH s AS (SELECT DISTINCT sale_no, txn_date FROM sale WHERE status = '2'),
 l AS (SELECT DISTINCT * FROM sale_line),
 t AS (
@@ -257,6 +272,9 @@ cons AS (
   FROM t JOIN item_component ic ON ic.item_id = t.item_id
   WHERE t.has_bom AND ic.quantity IS NOT NULL AND ic.component_id IN (SELECT item_id FROM item)
 )
+"""
+
+BRANCH_DAILY_CONSUMPTION_SQL = CLOSED_CONSUMPTION_SQL + """
 SELECT substr(cons.sale_no, 1, 4) AS branch_code, s.txn_date, cons.item_id,
        round(sum(cons.q), 4) AS quantity,
        round(sum(CASE WHEN cons.direct THEN cons.q ELSE 0 END), 4) AS direct_quantity,
@@ -289,3 +307,38 @@ SELECT f.branch_code, f.item_id,
 FROM fresh f LEFT JOIN last ON last.branch_code = f.branch_code AND last.item_id = f.item_id
 WINDOW w AS (PARTITION BY f.branch_code, f.item_id ORDER BY f.txn_date, f.sale_no)
 """
+
+USAGE_VARIANCE_SQL = CLOSED_CONSUMPTION_SQL + """
+, expected AS (
+  SELECT substr(cons.sale_no, 1, 4) AS branch_code, date_trunc('month', s.txn_date)::DATE AS month, cons.item_id, round(sum(cons.q), 4) AS q
+  FROM cons JOIN s ON s.sale_no = cons.sale_no GROUP BY 1, 2, 3
+),
+actual AS (
+  SELECT branch_code, date_trunc('month', txn_date)::DATE AS month, item_id, sum(qty_out - qty_in) AS q
+  FROM stock_ledger WHERE lower(trim(source_code)) IN ('sold', 'adjs') GROUP BY 1, 2, 3
+),
+both_sides AS (
+  SELECT branch_code, month, item_id, coalesce(e.q, 0)::DECIMAL(28,4) AS expected, coalesce(a.q, 0)::DECIMAL(28,4) AS actual
+  FROM expected e FULL JOIN actual a USING (branch_code, month, item_id)
+)
+SELECT b.*, actual - expected AS variance, round((actual - expected)::DECIMAL(20,4) * i.unit_price, 2) AS value
+FROM both_sides b LEFT JOIN item i ON i.item_id = b.item_id
+"""
+
+MENU_PROFITABILITY_SQL = """
+WITH cost AS (
+  SELECT i.item_id, CASE WHEN i.has_bom THEN coalesce((
+           SELECT sum(ic.quantity * c.unit_price) FROM item_component ic JOIN item c ON c.item_id = ic.component_id WHERE ic.item_id = i.item_id
+         ), i.unit_price) ELSE i.unit_price END AS unit_cost
+  FROM item i
+),
+sold AS (
+  SELECT substr(l.sale_no, 1, 4) AS branch_code, date_trunc('month', s.txn_date)::DATE AS month, l.item_id, sum(l.quantity) AS quantity,
+         round(sum(l.quantity * l.unit_price), 2) AS revenue
+  FROM (SELECT DISTINCT * FROM sale_line) l JOIN (SELECT DISTINCT sale_no, txn_date FROM sale WHERE status = '2') s ON s.sale_no = l.sale_no
+  WHERE l.sign = '+' AND l.item_id <> '' GROUP BY 1, 2, 3
+)
+SELECT sold.*, round(quantity::DECIMAL(17,4) * unit_cost::DECIMAL(20,6), 2) AS cost,
+       revenue - round(quantity::DECIMAL(17,4) * unit_cost::DECIMAL(20,6), 2) AS margin
+FROM sold LEFT JOIN cost ON cost.item_id = sold.item_id
+"""

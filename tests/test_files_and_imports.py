@@ -75,7 +75,7 @@ def test_date_cells_are_read_as_dates():
               '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
     styled = io.BytesIO()
     with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(styled, "w") as new:
-        for name in old.namelist():
+        for name in set(old.namelist()) - {"xl/styles.xml"}:
             text = old.read(name).decode()
             for ref, style in (("A1", 1), ("B1", 2), ("C1", 3)):
                 text = text.replace(f'<c r="{ref}">', f'<c r="{ref}" s="{style}">')
