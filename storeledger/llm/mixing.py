@@ -11,7 +11,7 @@ block in which the sum is reached gives the slice, and only that slice's documen
 of it is the last key that is taken.
 
 Defined cases: a null text has no words and is taken as often as the others that its key lets in.  A null source is a source.
-Repeated rows have equal keys and are taken or left together.  A source without words has the target 0.
+Repeated rows have equal keys and are taken or left together.  A source without words has the target 0 and gives nothing.
 Other columns may have any name.
 """
 
@@ -117,7 +117,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     plan = spark.read.parquet(f"{folder}/complete_plan")
 
     sampled = (F.col("_key") <= F.col("_last")) | (F.col("_key") == F.col("_filler"))
-    mixed = _keyed(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source"))
+    mixed = _keyed(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source"))
     return (mixed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc", F.col("_size").alias("size"), "source_size", "target",
                     (F.col("_epochs") + sampled.cast("int")).cast("int").alias("copies")))
