@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_duplicates(docs, shingle=5, threshold=NEAR_COPY, bands=48, rows=6)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    rows = kept.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("hash"))
+    rows = kept.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("hash"))
     return rows.dropDuplicates(["doc_id", "hash"]).select("doc.*")
 
 
