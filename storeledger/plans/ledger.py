@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import ledger as L
+from storeledger.operators import stockouts
 from storeledger.operators.costing import cost_of_sales
 from storeledger.plans.publishing import as_rows_of, publish, with_changes
 from storeledger.session import ensure_checkpoint_dir
@@ -15,6 +16,7 @@ from storeledger.sources.tables import Tables
 REALIGN_AS_OF = "2023-01-01"  # the day the restarted ledgers begin
 REPAIR_AFTER = "2023-06-30"  # beginning dates later than this are checked against the first receipt
 EXPIRY_AS_OF, EXPIRY_DAYS = "2024-12-31", 30
+STOCKOUTS_AS_OF = "2024-12-31"  # balances hold until this day at the latest
 PROVISION_AS_OF = "2025-01-01"  # acquisition and beginning date of provisioned stock rows
 
 
@@ -115,6 +117,12 @@ def expiring_stock(spark: SparkSession, folder: str) -> DataFrame:
     return L.expiring_stock(t.branch_stock, t.stock_ledger, EXPIRY_AS_OF, EXPIRY_DAYS)
 
 
+def stockout_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """When each branch had run out of an item, for how long, and the sales it probably lost, to set better stock levels."""
+    t = Tables(spark, folder)
+    return stockouts.stockout_losses(t.branch_stock, t.stock_ledger, t.item, STOCKOUTS_AS_OF)
+
+
 def fifo_cost_of_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cost of what each branch sold, at the prices of the deliveries it came from, and how much of it had expired."""
     return cost_of_sales(Tables(spark, folder).stock_ledger)
@@ -234,6 +242,42 @@ FROM stock_ledger sl JOIN branch_stock bs ON bs.branch_code = sl.branch_code AND
 WHERE bs.begin_date IS NULL OR sl.txn_date > bs.begin_date
 """
 
+# Lists every single day of every key with its balance and groups consecutive days.
+STOCKOUT_LOSSES_SQL = """
+WITH l AS (SELECT * FROM stock_ledger WHERE txn_date IS NULL OR txn_date <= DATE '2024-12-31'),
+counted AS (
+  SELECT l.branch_code, l.item_id, l.txn_date, coalesce(bs.begin_qty, 0) AS begin_qty, coalesce(l.qty_in, 0) - coalesce(l.qty_out, 0) AS net
+  FROM l JOIN branch_stock bs ON bs.branch_code = l.branch_code AND bs.item_id = l.item_id
+  WHERE bs.begin_date IS NULL OR l.txn_date > bs.begin_date
+),
+span AS (
+  SELECT branch_code, item_id, any_value(begin_qty) + coalesce(sum(net) FILTER (txn_date IS NULL), 0) AS opening, min(txn_date) AS first_day
+  FROM counted GROUP BY 1, 2
+),
+calendar AS (
+  SELECT branch_code, item_id, opening, unnest(generate_series(first_day, DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS day
+  FROM span WHERE first_day IS NOT NULL
+),
+moved AS (SELECT branch_code, item_id, txn_date AS day, sum(net) AS net FROM counted GROUP BY 1, 2, 3),
+balance AS (
+  SELECT c.branch_code, c.item_id, c.day, c.opening + sum(coalesce(m.net, 0)) OVER (PARTITION BY c.branch_code, c.item_id ORDER BY c.day) AS held
+  FROM calendar c LEFT JOIN moved m ON m.branch_code = c.branch_code AND m.item_id = c.item_id AND m.day = c.day
+),
+empty AS (
+  SELECT branch_code, item_id, day, day - row_number() OVER (PARTITION BY branch_code, item_id ORDER BY day)::INTEGER AS run
+  FROM balance WHERE held <= 0
+),
+runs AS (SELECT branch_code, item_id, min(day) AS started_on, max(day) AS ended_on, count(*) AS days FROM empty GROUP BY branch_code, item_id, run),
+lost AS (
+  SELECT r.branch_code, r.item_id, r.started_on, r.ended_on, r.days, r.days * coalesce(sum(l.qty_out), 0)::DOUBLE / 28 AS lost_quantity
+  FROM runs r LEFT JOIN l ON l.branch_code = r.branch_code AND l.item_id = r.item_id AND upper(trim(l.source_code)) = 'SOLD'
+    AND l.txn_date BETWEEN r.started_on - 28 AND r.started_on - 1
+  GROUP BY r.branch_code, r.item_id, r.started_on, r.ended_on, r.days
+)
+SELECT lost.*, ended_on = DATE '2024-12-31' AS open, lost_quantity * i.selling_price::DOUBLE AS lost_value
+FROM lost LEFT JOIN item i ON i.item_id = lost.item_id
+"""
+
 MONTH_END_VALUATION_SQL = """
 WITH counted AS (
   SELECT sl.branch_code, sl.item_id, date_trunc('month', sl.txn_date)::DATE AS month,
