@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storeledger.functions import bounded_broadcast, branch_of
 from storeledger.operators import catalog as K
 from storeledger.operators.imports import import_prices, latest_prices
+from storeledger.operators.recipes import recipe_faults
 from storeledger.operators.similar_items import suggest_items
 from storeledger.plans.publishing import publish, with_changes
 from storeledger.session import new_run_folder
@@ -128,6 +129,12 @@ def temp_item_deactivation(spark: SparkSession, folder: str) -> DataFrame:
     return publish(found, "temp_item_deactivation", lambda rows: {"item": K.deactivate(item, rows)})
 
 
+def recipe_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipes and pack sizes that are missing, incomplete or contain themselves, to be mended before stock is captured."""
+    t = Tables(spark, folder)
+    return recipe_faults(t.item, t.item_component)
+
+
 def temp_item_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The canonical item that each active temporary item probably duplicates, for the review of the catalog."""
     item = Tables(spark, folder).item.select("item_id", "description", "selling_price", "active")
@@ -219,6 +226,21 @@ TEMP_ITEM_DEACTIVATION_SQL = """
 SELECT item_id, false AS new_active FROM item WHERE active AND length(item_id) = 12 AND substr(item_id, 7, 1) = 'X'
 """
 
+RECIPE_FAULTS_SQL = """
+WITH RECURSIVE within(item_id, holder) AS (
+  SELECT component_id, item_id FROM item_component
+  UNION
+  SELECT w.item_id, c.item_id FROM within w JOIN item_component c ON c.component_id = w.holder
+),
+fault AS (
+  SELECT item_id, 'missing' AS problem FROM item WHERE has_bom AND item_id NOT IN (SELECT item_id FROM item_component)
+  UNION SELECT item_id, 'unknown_component' FROM item_component WHERE component_id NOT IN (SELECT item_id FROM item)
+  UNION SELECT item_id, 'no_quantity' FROM item_component WHERE quantity IS NULL OR quantity <= 0
+  UNION SELECT item_id, 'loop' FROM within WHERE item_id = holder
+)
+SELECT item_id, problem, (SELECT count(*) FROM within w WHERE w.item_id = fault.item_id AND w.holder <> w.item_id) AS reaches FROM fault
+"""
+
 TEMP_ITEM_SUGGESTIONS_SQL = r"""
 WITH w AS (
   SELECT item_id, selling_price, active, list_distinct([x FOR x IN regexp_split_to_array(lower(description), '\s+') IF x <> '']) AS words FROM item
