@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storeledger.llm import bpe, fingerprints, language_model, mixing
+from storeledger.llm import bpe, fingerprints, language_model, mixing, shared_arrays
 from storeledger.llm.near_duplicates import near_duplicates
 from storeledger.llm.queries import RANK_FILE
 from tests.llm.samples import documents, empty
@@ -42,6 +43,23 @@ def test_encoding_equals_the_reference_encoder(spark, docs):
     assert bpe.encode(empty(spark), ranks).count() == 0
 
 
+def test_putting_ids_in_order_takes_little_more_memory_than_the_ids(scratch_dir):
+    keys = np.arange(0, 2**64 - 2**50, 2**50, dtype=np.uint64)  # 16,383 words with one id each
+    for shard, part in enumerate(np.split(keys, [np.searchsorted(keys, np.uint64(2**63))])):
+        shared_arrays.save(scratch_dir, shard, {"key": part, "starts": np.arange(len(part)), "sizes": np.ones(len(part), np.int32),
+                                                "ids": (part >> np.uint64(50)).astype(np.int32)})
+    place = np.random.default_rng(1).integers(0, len(keys), 2_000_000)
+    words = pa.ListArray.from_arrays(pa.array(np.arange(0, 2_000_001, 400, dtype=np.int32)), pa.array(keys[place].view(np.int64)))
+    tracemalloc.start()
+    try:
+        ids = bpe.ids_in_order(scratch_dir, 1, words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (ids.flatten().to_numpy() == place).all() and ids.value_lengths().to_pylist() == [400] * 5000
+    assert peak < 5 * ids.nbytes
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark, docs):
     rows = [(r.doc_id, words(r.text)) for r in docs.collect()]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for _, w in rows]
