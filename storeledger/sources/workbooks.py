@@ -1,11 +1,11 @@
 """Folders of workbooks as DataFrames, and DataFrames as workbooks.
 
-Reading: ``binaryFile`` lists the folder and ships each file's bytes to a task, where ``mapInPandas`` decodes it
+Reading: ``binaryFile`` lists the folder and ships each file's bytes to a task, where ``mapInArrow`` decodes it
 into positional rows ``(path, sheet, row_no, cells)``; cells are text (or null) and are typed downstream with
-``try_cast``.  A workbook is decoded whole inside one task, since a zip archive cannot be split.
+``try_cast``.  A workbook is decoded inside one task, since a zip archive cannot be split, but a few rows at a time.
 
-Writing: rows are grouped by the caller's key and each group becomes one workbook, written by the task that
-holds the group into a folder every executor can reach.  A name that already holds a different workbook gets
+Writing: Spark brings the rows of each of the caller's keys together in order, and each key's rows stream into one
+workbook in a folder every executor can reach.  No task holds all rows of a workbook in memory.  A name that already holds a different workbook gets
 a ``-n`` suffix, and nothing is ever overwritten.  A workbook is written to a hidden part file and then linked
 under its name in one step, so readers never see half a file; a name that already holds the same bytes is the
 same workbook, written by an earlier attempt of the task, and is kept, so a retried task adds no copy.
@@ -14,12 +14,16 @@ same workbook, written by an earlier attempt of the task, and is kept, so a retr
 from __future__ import annotations
 
 import datetime as dt
+import filecmp
 import os
 import uuid
 from collections.abc import Callable
 from decimal import Decimal
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -45,6 +49,7 @@ ROW_SCHEMA = StructType([
     StructField("sheet_name", StringType()), StructField("row_no", IntegerType()),
     StructField("cells", ArrayType(StringType())),
 ])
+ROWS_AT_ONCE = 5_000
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: int | None = None,
@@ -54,29 +59,34 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: int | None = None,
                                                                                                   "content")
 
     def decode(batches):
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                for idx, (name, rows) in enumerate(xlsx.read_sheets(bytes(content))):
-                    if sheet is not None and idx != sheet:
-                        continue
-                    out.extend((path, idx, name, row_no, cells) for row_no, cells in rows)
-            yield pd.DataFrame(out, columns=ROW_SCHEMA.names)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for index, (name, rows) in enumerate(xlsx.stream_sheets(content.as_py())):
+                    while sheet in (None, index) and (some := list(islice(rows, ROWS_AT_ONCE))):
+                        numbers, cells = zip(*some)
+                        n = len(some)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([path.as_py()] * n, pa.string()), pa.array([index] * n, pa.int32()), pa.array([name] * n, pa.string()),
+                            pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))], ROW_SCHEMA.names)
 
-    return files.mapInPandas(decode, ROW_SCHEMA)
+    return files.mapInArrow(decode, ROW_SCHEMA)
 
 
 MANIFEST = StructType([StructField("workbook", StringType()), StructField("path", StringType()),
                        StructField("rows", LongType())])
 
 
-def _publish(folder: str, name: str, data: bytes) -> str:
-    """Store ``data`` as ``name`` (or ``name-1``, ``name-2`` ... when taken by other bytes) in ``folder`` and
-    return its path; a name already holding exactly ``data`` is returned as it is."""
+def _publish(folder: str, name: str, save: Callable[[BinaryIO], None]) -> str:
+    """Store what ``save`` writes as ``name`` (or ``name-1``, ``name-2`` ... when taken by other bytes) in ``folder`` and
+    return its path; a name already holding exactly the same bytes is returned as it is."""
     stem, ext = os.path.splitext(name)
     part = os.path.join(folder, f".{stem}.{uuid.uuid4().hex}.part")
     with open(part, "xb") as fh:
-        fh.write(data)
+        try:
+            save(fh)
+        except BaseException:
+            os.unlink(part)
+            raise
     try:
         n = 0
         while True:
@@ -85,9 +95,8 @@ def _publish(folder: str, name: str, data: bytes) -> str:
                 os.link(part, candidate)
                 return candidate
             except FileExistsError:
-                with open(candidate, "rb") as fh:
-                    if fh.read() == data:
-                        return candidate
+                if filecmp.cmp(part, candidate, shallow=False):
+                    return candidate
                 n += 1
     finally:
         os.unlink(part)
@@ -113,17 +122,21 @@ def write_workbooks(rows: DataFrame, by: str, order: list[str], header: list[str
     parsers = [_parser(rows.schema[c].dataType) for c in header]
     keys, cells = [f"order_{i}" for i in range(len(order))], [f"cell_{i}" for i in range(len(header))]
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(batches):
         os.makedirs(folder, exist_ok=True)
-        pdf = pdf.sort_values(keys, kind="mergesort")
-        body = [[None if pd.isna(text) else parse(text) for parse, text in zip(parsers, row)]
-                for row in pdf[cells].itertuples(index=False, name=None)]
-        data = xlsx.write_workbook([(sheet_name, ([list(header)] if with_header else []) + body)])
-        key = str(pdf["book"].iloc[0])
-        path = _publish(folder, f"{key}.xlsx", data)
-        return pd.DataFrame({"workbook": [key], "path": [path], "rows": [len(pdf)]})
+        texts = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for book, group in groupby(texts, key=itemgetter(0)):
+            written = count()
+            body = ([None if text is None else parse(text) for parse, text in zip(parsers, row[1:])]
+                    for row, _ in zip(group, written))
+            sheet = chain([header] if with_header else [], body)
+            path = _publish(folder, f"{book}.xlsx", lambda out: xlsx.save_workbook(out, [(sheet_name, sheet)]))
+            yield pa.RecordBatch.from_pydict({"workbook": [str(book)], "path": [path], "rows": pa.array([next(written)], pa.int64())})
 
     # Cells travel as text, so that whole numbers beside nulls and long decimals arrive unchanged.
-    text = rows.select(F.col(by).alias("book"), *[F.col(c).alias(key) for c, key in zip(order, keys)],
+    text = rows.select(F.col(by).cast("string").alias("book"), *[F.col(c).alias(key) for c, key in zip(order, keys)],
                        *[F.col(c).cast("string").alias(cell) for c, cell in zip(header, cells)])
-    return text.groupBy("book").applyInPandas(write, MANIFEST)
+    # With a fixed number of partitions small workbooks stay spread over the tasks; cells settle the order of equal keys.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = text.repartition(tasks, "book").sortWithinPartitions("book", *[F.col(key).asc_nulls_last() for key in keys], *cells)
+    return ordered.select("book", *cells).mapInArrow(write, MANIFEST)

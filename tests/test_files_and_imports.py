@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import os
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -85,6 +86,22 @@ def test_date_cells_are_read_as_dates():
     assert cells == ["2024-01-01", "2024-01-01 18:00:00", "45292", "45292"]
 
 
+def test_rows_of_a_workbook_pass_through_without_being_held(scratch_dir):
+    rows = ((f"48{i:011d}", None, Decimal(i)) for i in range(20_000))
+    tracemalloc.start()
+    try:
+        with open(os.path.join(scratch_dir, "large.xlsx"), "wb") as out:
+            xlsx.save_workbook(out, [("Cover", []), ("Count", rows)])
+        with open(os.path.join(scratch_dir, "large.xlsx"), "rb") as saved:
+            data = saved.read()
+        total = sum(int(cells[2]) for _, sheet in xlsx.stream_sheets(data) for _, cells in sheet)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == sum(range(20_000)) and [name for name, _ in xlsx.read_sheets(data)] == ["Cover", "Count"]
+    assert peak < 10_000_000  # the rows alone take more than that
+
+
 def test_report_files_and_resend_list(spark, scratch_dir):
     files = spark.createDataFrame(
         [("10001234", "T1", "2024-07-03", "12340703.011", "01x\n"), ("10001234", "T1", "2023-07-03", "12340703.011",
