@@ -11,7 +11,7 @@ from storeledger.functions.columns import (
     set_char,
     text_equals_ignore_case,
 )
-from storeledger.functions.joins import bounded_broadcast
+from storeledger.functions.joins import bounded_broadcast, spread
 
 __all__ = [
     "bounded_broadcast",
@@ -23,5 +23,6 @@ __all__ = [
     "round_money",
     "round_qty",
     "set_char",
+    "spread",
     "text_equals_ignore_case",
 ]

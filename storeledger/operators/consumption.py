@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from storeledger.functions import bounded_broadcast, branch_of, round_qty
+from storeledger.functions import bounded_broadcast, branch_of, round_qty, spread
 from storeledger.sources.tables import distinct_rows
 
 SOLD_SIGN = "+"
@@ -80,7 +80,7 @@ def sale_item_totals(sales: DataFrame, sale_line: DataFrame, item: DataFrame) ->
     ``quantity``, ``lines`` (entries summed) and ``has_bom`` (false for items missing from the catalog).
     """
     keep = [c for c in sales.columns if c != "sale_no"]
-    joined = forward_lines(sale_line).join(sales, "sale_no", "inner")
+    joined = spread(forward_lines(sale_line), "sale_no").join(sales, "sale_no", "inner")
     totals = (joined.groupBy("sale_no", "item_id", *keep)
               .agg(F.sum("quantity").cast(Q18).alias("quantity"), F.count(F.lit(1)).alias("lines")))
     return (totals.join(item_flags(item), "item_id", "left")
