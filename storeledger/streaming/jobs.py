@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from storeledger.functions import bounded_broadcast, branch_of
+from storeledger.functions import bounded_broadcast, branch_of, spread
 from storeledger.operators import consumption as C
 from storeledger.operators import replication as D
 from storeledger.sources.delivery import Transport, deliver_documents
@@ -79,6 +79,12 @@ def _arrivals(sales: DataFrame, lines: DataFrame) -> DataFrame:
     return s.unionByName(li)
 
 
+def arrived_pairs(new_lines: DataFrame, old_lines: DataFrame, new_sales: DataFrame, old_sales: DataFrame) -> DataFrame:
+    """Lines with their sales, for each pair of which at least one is new."""
+    return (spread(new_lines, "sale_no").join(old_sales.unionByName(new_sales), "sale_no", "inner")
+            .unionByName(spread(old_lines, "sale_no").join(new_sales, "sale_no", "inner")))
+
+
 def sales_consumption(sales: DataFrame, lines: DataFrame, item: DataFrame, item_component: DataFrame,
                       branch: DataFrame, work: str, checkpoint: str) -> None:
     """Consumption of arriving sales, counted once per sale.
@@ -114,8 +120,7 @@ def sales_consumption(sales: DataFrame, lines: DataFrame, item: DataFrame, item_
         write_batch(new_lines, lines_dir, batch_id)
         new_sales = spark.read.parquet(os.path.join(sales_dir, f"batch_id={batch_id}"))
         new_lines = spark.read.parquet(os.path.join(lines_dir, f"batch_id={batch_id}"))
-        pairs = (new_lines.join(old_sales.unionByName(new_sales), "sale_no", "inner")
-                 .unionByName(old_lines.join(new_sales, "sale_no", "inner")))
+        pairs = arrived_pairs(new_lines, old_lines, new_sales, old_sales)
         valid = pairs.filter(F.col("status").isNotNull() & (F.col("status") != C.CANCELLED)
                              & (F.col("sign") == C.SOLD_SIGN) & F.col("item_id").isNotNull()
                              & (F.col("item_id") != ""))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from storeledger.operators.consumption import sale_item_totals
+from storeledger.streaming.jobs import arrived_pairs
 
 
 def parts(df):
@@ -19,3 +20,12 @@ def test_sale_totals_stay_in_many_parts(spark):
     totals = sale_item_totals(sales, lines.unionByName(lines), item)
     assert totals.count() == 400 and totals.where("quantity = 2 and lines = 1").count() == 400
     assert parts(totals) == 8  # the session's shuffle partitions
+
+
+def test_arriving_lines_meet_their_sales_in_many_parts(spark):
+    sales = spark.range(0, 400, 1, 1).select(F.format_string("B001%06d", "id").alias("sale_no"), F.lit("2").alias("status"))
+    lines = sales.select("sale_no", F.lit(1).alias("entry_no"))
+    old, new = F.col("sale_no") < "B001000100", F.col("sale_no") >= "B001000100"
+    pairs = arrived_pairs(lines.where(new), lines.where(old), sales.where(new), sales.where(old))
+    assert pairs.count() == 300  # old lines met old sales before
+    assert parts(pairs) == 8
