@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import re
 import tracemalloc
@@ -43,6 +44,26 @@ def test_encoding_equals_the_reference_encoder(spark, docs):
     assert bpe.encode(empty(spark), ranks).count() == 0
 
 
+def test_merging_takes_the_first_of_equal_pairs_without_searching_for_it(spark):
+    ranks = {b"a": 0, b"b": 1, b"ab": 2, b"ba": 3, b"aba": 4, b"abab": 5, b"bb": 6, b"xy": 7, b"\xc3\xa9": 8, b"aabba": 9}
+
+    def merged(word):
+        pieces = [bytes([byte]) for byte in word.encode()]
+        while word.encode() not in ranks:
+            rank, i = min(((ranks.get(a + b, bpe.NO_MERGE), i) for i, (a, b) in enumerate(zip(pieces, pieces[1:]))), default=(bpe.NO_MERGE, 0))
+            if rank == bpe.NO_MERGE:
+                return [ranks.get(piece, bpe.NO_MERGE) for piece in pieces]
+            pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+        return [ranks[word.encode()]]
+
+    made = ["".join(letters) for n in range(1, 8) for letters in itertools.product("ab", repeat=n)] + ["xy", "axyb", "x", "é", "aéxyc"]
+    ids = bpe.encode_word(F.col("word"), ranks)
+    for row in spark.createDataFrame([(word,) for word in made], "word string").select("word", ids.alias("ids")).collect():
+        assert row.ids == merged(row.word), row.word
+    # Spark ends a search for a position by an exception, which took a third of the time of merging.
+    assert "array_position" not in str(ids)
+
+
 def test_putting_ids_in_order_takes_little_more_memory_than_the_ids(scratch_dir):
     keys = np.arange(0, 2**64 - 2**50, 2**50, dtype=np.uint64)  # 16,383 words with one id each
     for shard, part in enumerate(np.split(keys, [np.searchsorted(keys, np.uint64(2**63))])):
