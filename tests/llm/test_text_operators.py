@@ -64,6 +64,20 @@ def test_merging_takes_the_first_of_equal_pairs_without_searching_for_it(spark):
     assert "array_position" not in str(ids)
 
 
+def test_the_plan_of_encoding_does_not_show_the_vocabulary(spark, monkeypatch):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"qu": 256, b"quokka": 257}
+    plans, write = [], bpe._write_word_ids
+
+    def watch(words, *to):
+        plans.append(words._jdf.queryExecution().toString())
+        write(words, *to)
+
+    monkeypatch.setattr(bpe, "_write_word_ids", watch)
+    rows = bpe.encode(spark.createDataFrame([("quokka qu",)], "text string"), ranks).collect()
+    assert rows[0].ids == [257, 32, 256]
+    assert len(plans) == 1 and "quokka" not in plans[0]
+
+
 def test_putting_ids_in_order_takes_little_more_memory_than_the_ids(scratch_dir):
     keys = np.arange(0, 2**64 - 2**50, 2**50, dtype=np.uint64)  # 16,383 words with one id each
     for shard, part in enumerate(np.split(keys, [np.searchsorted(keys, np.uint64(2**63))])):
